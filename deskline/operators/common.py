@@ -94,3 +94,28 @@ def match_all_tokens(query_tokens: DataFrame, doc_tokens: DataFrame,
                .join(doc_tokens, [doc, "token"], "left_semi")
                .groupBy(query, doc, "_n").agg(F.count(F.lit(1)).alias("_hit")))
     return checked.where(F.col("_hit") == F.col("_n")).select(query, doc)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """(node, component): the smallest node of each node's connected
+    component.  ``nodes`` has a string column ``node``; ``edges`` has ``a``
+    and ``b`` and is read as undirected.
+
+    Labels spread by repeated min-label joins until none changes (one round
+    per step of the longest shortest path).  Every round is checkpointed to
+    the shared checkpoint folder so the lineage stays short and a lost
+    executor recomputes one round, not all of them.
+    """
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
+    labels = nodes.select(F.col("node").alias("a"), F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    for _ in range(max_rounds):
+        offered = both.join(labels, "a").select(F.col("b").alias("a"), "label")
+        best = labels.unionByName(offered).groupBy("a").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        moved = best.join(labels.withColumnRenamed("label", "old"), "a").where(F.col("label") != F.col("old"))
+        labels = best
+        if moved.isEmpty():
+            break
+    else:
+        raise RuntimeError(f"component labels still changing after {max_rounds} rounds")
+    return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))

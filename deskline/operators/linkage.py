@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskline.functions import text as tx
-from deskline.operators.common import in_scope, marker_links, match_all_tokens
+from deskline.operators.common import connected_components, in_scope, marker_links, match_all_tokens
 from deskline.settings import DEFAULT, Settings
 
 
@@ -139,34 +139,21 @@ def thread_tickets(latest: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     return threads.unionByName(single)
 
 
-def subject_match_components(term_keys: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def subject_match_components(term_keys: DataFrame) -> DataFrame:
     """Connected components of distinct non-empty token keys, two keys being
     joined when every token of one is a token of the other.
 
-    Edges come from ``match_all_tokens`` (each key against all keys), then
-    labels propagate by repeated min-label joins until none changes; every
-    round is checkpointed so the lineage stays short.  Each row carries
-    ``component``, the smallest key of its component, and its size.
+    Containment edges come from ``match_all_tokens`` (each key against all
+    keys, through its rarest token); components from ``connected_components``.
+    Each row carries ``component``, the smallest key of its component, and
+    the component's size.
     """
-    nodes = term_keys.where(F.col("term_key") != "").select("term_key").distinct()
-    node_tokens = nodes.select("term_key", F.explode(F.split("term_key", " ")).alias("token")).distinct()
-    contained = match_all_tokens(node_tokens, node_tokens.withColumnRenamed("term_key", "other"),
-                                 query="term_key", doc="other")
-    edges = (contained.where(F.col("term_key") != F.col("other"))
-             .select(F.col("term_key").alias("a"), F.col("other").alias("b")))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select(F.col("term_key").alias("a"), F.col("term_key").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels, "a").select(F.col("b").alias("a"), "label")
-        best = (labels.unionByName(offered).groupBy("a").agg(F.min("label").alias("label")))
-        best = best.checkpoint(eager=True)
-        changed = best.join(labels.withColumnRenamed("label", "old"), "a").where(F.col("label") != F.col("old"))
-        labels = best
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("a").alias("term_key"), F.col("label").alias("component"), "component_size")
+    nodes = term_keys.where(F.col("term_key") != "").select(F.col("term_key").alias("node")).distinct()
+    node_tokens = nodes.select("node", F.explode(F.split("node", " ")).alias("token")).distinct()
+    contained = match_all_tokens(node_tokens, node_tokens.withColumnRenamed("node", "other"),
+                                 query="node", doc="other")
+    edges = contained.where(F.col("node") != F.col("other")).select(F.col("node").alias("a"),
+                                                                    F.col("other").alias("b"))
+    labels = connected_components(nodes, edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("term_key"), "component", "component_size")

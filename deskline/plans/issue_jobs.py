@@ -258,3 +258,17 @@ def render_notified_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clear_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed flagged issues with the trigger labels removed."""
     return replies.clear_labels(Tables(spark, tables_dir).issues)
+
+
+def correlate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every changed support ticket linked, in feed order, to an existing or
+    a new issue."""
+    from deskline.operators.correlate import correlate_tickets as correlate
+
+    t = Tables(spark, tables_dir)
+    changed = feed.queue_tickets(t.raw_tickets, DEFAULT.feed).where(
+        F.col("last_updated") > F.lit(hist.read_mark(t.feed_marks, DEFAULT.feed)))
+    scope = in_scope(t.issues, DEFAULT)
+    ranges = linkage.issue_id_range(t.issues, t.issue_comments)
+    links = linkage.recover_ticket_links(t.issues, t.issue_comments)
+    return correlate(changed.select("ticket_id", "subject", "last_updated"), scope, ranges, links)
