@@ -65,3 +65,12 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read table ``name`` of ``tables_dir`` as a stream: every new file
+    ``<name>*.parquet`` in the folder is new input, and each trigger takes at
+    most ``files_per_trigger`` files."""
+    use_utc(spark)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
