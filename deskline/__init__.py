@@ -9,6 +9,14 @@ DataFrames to DataFrames; the ``plans`` package wires them to tables and the
 ``streaming`` package runs them incrementally.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from deskline.settings import Settings
 
+# Functions that run inside tasks (the pandas folds) are shipped to the
+# Python workers by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Settings"]
