@@ -146,13 +146,17 @@ def _blocks(todo: DataFrame, feats: DataFrame, band: int) -> tuple[DataFrame, Da
 
 
 def correlate_tickets(tickets: DataFrame, issues: DataFrame, ranges: DataFrame, links: DataFrame,
-                      settings: Settings = DEFAULT) -> DataFrame:
+                      settings: Settings = DEFAULT, known: DataFrame | None = None) -> DataFrame:
     """(ticket_id, issue_key, is_new) for every ticket of ``tickets``
     (ticket_id, subject, last_updated), against the in-scope ``issues`` with
-    their ``ranges``; tickets in ``links`` keep the oldest in-scope issue
-    they are linked to."""
-    scope_keys = issues.select("issue_key", "created")
-    kept = (links.join(tickets.select("ticket_id"), "ticket_id").join(scope_keys, "issue_key")
+    their ``ranges``.
+
+    Tickets in ``links`` keep the oldest issue they are linked to among
+    ``known`` (issue_key, created: every issue of the tracker, in scope or
+    not; the in-scope ``issues`` when not given), so an issue moved to
+    another component keeps its tickets."""
+    known_keys = (known if known is not None else issues).select("issue_key", "created")
+    kept = (links.join(tickets.select("ticket_id"), "ticket_id").join(known_keys, "issue_key")
             .groupBy("ticket_id").agg(F.min_by("issue_key", F.struct("created", "issue_key")).alias("issue_key"))
             .withColumn("is_new", F.lit(False)))
     todo = ticket_features(tickets.join(kept.select("ticket_id"), "ticket_id", "left_anti"))

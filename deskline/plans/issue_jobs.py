@@ -271,4 +271,4 @@ def correlate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     scope = in_scope(t.issues, DEFAULT)
     ranges = linkage.issue_id_range(t.issues, t.issue_comments)
     links = linkage.recover_ticket_links(t.issues, t.issue_comments)
-    return correlate(changed.select("ticket_id", "subject", "last_updated"), scope, ranges, links)
+    return correlate(changed.select("ticket_id", "subject", "last_updated"), scope, ranges, links, known=t.issues)

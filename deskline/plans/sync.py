@@ -30,9 +30,10 @@ def new_issue_rows(opened: DataFrame, raw_tickets: DataFrame, history: DataFrame
     reporter, custom fields, initial security level and the new-issue label;
     created and updated are the ticket's last update."""
     title = tx.strip_subject_prefix("subject")
+    key = (F.col("issue_key") if "issue_key" in opened.columns
+           else F.concat(F.lit(settings.project + "-"), F.col("ticket_id").cast("string")))
     base = opened.select(
-        "ticket_id",
-        F.concat(F.lit(settings.project + "-"), F.col("ticket_id").cast("string")).alias("issue_key"),
+        "ticket_id", key.alias("issue_key"),
         F.lit(settings.project).alias("project"), F.lit(settings.component).alias("component"),
         F.lit(settings.issue_type).alias("issue_type"), tx.issue_summary(title, "ticket_id").alias("summary"),
         F.lit("Open").alias("status"), F.lit(None).cast("string").alias("resolution"),
@@ -71,6 +72,20 @@ def not_yet_posted(placed: DataFrame, comments: DataFrame) -> DataFrame:
             .join(stored, ["issue_key", "created", "_local"], "left_anti").drop("_local"))
 
 
+def unique_new_keys(linked: DataFrame, issues: DataFrame, batch: int) -> DataFrame:
+    """Rename new issue keys that an existing issue already uses.
+
+    A new issue is keyed ``<project>-<ticket id>``; a hand-made issue may
+    hold that key already.  Such a key gets the suffix ``-<batch>``, the
+    same on a retry of the batch, in every link that points to it.
+    """
+    new_keys = linked.where("is_new").select("issue_key").distinct()
+    taken = (new_keys.join(issues.select("issue_key"), "issue_key", "left_semi")
+             .select("issue_key", F.lit(True).alias("_taken")))
+    renamed = F.when(F.col("_taken"), F.concat("issue_key", F.lit(f"-{batch}"))).otherwise(F.col("issue_key"))
+    return linked.join(taken, "issue_key", "left").select("ticket_id", renamed.alias("issue_key"), "is_new")
+
+
 def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime | None = None,
              as_of: dt.datetime | None = None, lookback_days: int | None = None, job: str = "sync") -> int:
     """One sync run; returns the committed batch id.
@@ -92,9 +107,10 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     comments = state.comments()
     links = state.links()
     linked = correlate_tickets(changed.select("ticket_id", "subject", "last_updated"), in_scope(issues, settings),
-                               issue_id_range(issues, comments), links, settings).checkpoint(eager=True)
+                               issue_id_range(issues, comments), links, settings, known=issues)
+    linked = unique_new_keys(linked, issues, batch).checkpoint(eager=True)
 
-    opened = changed.join(linked.where("is_new").select("ticket_id"), "ticket_id").checkpoint(eager=True)
+    opened = changed.join(linked.where("is_new").select("ticket_id", "issue_key"), "ticket_id").checkpoint(eager=True)
     created = new_issue_rows(opened, t.raw_tickets, t.ticket_history, t.directory_users, settings)
     created = created.checkpoint(eager=True)
 
@@ -104,7 +120,11 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     new_mark = max(old_mark, EPOCH + dt.timedelta(microseconds=latest)) if latest is not None else old_mark
     entries = feed.dedup_history_rows(survivors)
     placed = fold.issue_entries(entries, linked, changed)
-    fresh = not_yet_posted(placed, comments).checkpoint(eager=True)
+    # Entries this store already posted are skipped by id as well, which also
+    # covers entries whose header key cannot be recovered (no author).
+    done = state.stored("posted").select("txn_id", "issue_key")
+    fresh = (not_yet_posted(placed, comments).join(done, ["txn_id", "issue_key"], "left_anti")
+             .checkpoint(eager=True))
     posted = _posted_comments(fresh, settings)
 
     current = issues.unionByName(created)
@@ -135,8 +155,7 @@ def _watchers(created: DataFrame, opened: DataFrame, fresh: DataFrame, t, settin
     authors of fresh entries."""
     defaults = created.select("issue_key", F.explode(F.array(*[F.lit(w) for w in settings.default_watchers]))
                               .alias("name"))
-    logins = opened.select(F.concat(F.lit(settings.project + "-"), F.col("ticket_id").cast("string")).alias("issue_key"),
-                           tx.first_requester("requestors").alias("requester"))
+    logins = opened.select("issue_key", tx.first_requester("requestors").alias("requester"))
     req = identity.match_exact(logins, t.directory_users, "requester", settings).where(F.col("user_id").isNotNull())
     requesters = logins.join(req, "requester").select("issue_key", F.col("user_name").alias("name"))
     authors = fresh.where(F.col("creator").isNotNull()).select("issue_key", "creator").distinct()
