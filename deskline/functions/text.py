@@ -58,15 +58,15 @@ def ticket_number(id_text: Column | str) -> Column:
 
 def parse_ticket_time(text: Column | str) -> Column:
     """Parse `Mon Jan 01 09:05:00 2024` (weekday ignored, day zero- or
-    space-padded) as a UTC timestamp; anything else gives null."""
+    space-padded) as a UTC timestamp; anything else gives null.
+
+    The layout is checked by one regular expression; the weekday is then
+    dropped and a space-padded day closed up before parsing, since a
+    weekday pattern cannot be parsed and a padded day does not fit ``d``.
+    """
     c = col(text)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(c, TICKET_TIME_RE, 1))
-    day = F.trim(F.regexp_extract(c, TICKET_TIME_RE, 2))
-    parts = [F.regexp_extract(c, TICKET_TIME_RE, i).try_cast("int") for i in (3, 4, 5, 6)]
-    hour, minute, second, year = parts
-    stamp = F.try_make_timestamp(year, month.cast("int"), day.try_cast("int"), hour, minute,
-                                 second.cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(c.rlike(TICKET_TIME_RE), stamp)
+    rest = F.replace(F.substring(c, 5, 1 << 30), F.lit("  "), F.lit(" "))
+    return F.when(c.rlike(TICKET_TIME_RE), F.try_to_timestamp(rest, F.lit("MMM d HH:mm:ss yyyy")))
 
 
 def format_ticket_time(ts: Column | str) -> Column:

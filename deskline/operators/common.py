@@ -96,25 +96,35 @@ def match_all_tokens(query_tokens: DataFrame, doc_tokens: DataFrame,
     return checked.where(F.col("_hit") == F.col("_n")).select(query, doc)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component): the smallest node of each node's connected
     component.  ``nodes`` has a string column ``node``; ``edges`` has ``a``
     and ``b`` and is read as undirected.
 
-    Labels spread by repeated min-label joins until none changes (one round
-    per step of the longest shortest path).  Every round is checkpointed to
-    the shared checkpoint folder so the lineage stays short and a lost
-    executor recomputes one round, not all of them.
+    Each round a node takes the smallest label among itself and its
+    neighbours, then jumps to the label of that label (pointer jumping), so
+    labels travel about twice as far per round as plain propagation.  The
+    round's labels, with a flag for those that moved, are checkpointed to
+    the shared checkpoint folder: lineage stays one round long, a lost
+    executor recomputes one round, and the stop test reads the checkpoint
+    instead of recomputing the round.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col("node").alias("a"), F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    ends = both.select(F.col("a").alias("node"))
+    labels = (nodes.select("node").unionByName(ends).distinct()
+              .select(F.col("node").alias("a"), F.col("node").alias("label")).checkpoint(eager=True))
     for _ in range(max_rounds):
         offered = both.join(labels, "a").select(F.col("b").alias("a"), "label")
-        best = labels.unionByName(offered).groupBy("a").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        moved = best.join(labels.withColumnRenamed("label", "old"), "a").where(F.col("label") != F.col("old"))
-        labels = best
-        if moved.isEmpty():
+        best = labels.unionByName(offered).groupBy("a").agg(F.min("label").alias("label"))
+        hop = best.select(F.col("a").alias("label"), F.col("label").alias("_next"))
+        jumped = (best.join(hop, "label", "left")
+                  .select("a", F.least("label", F.coalesce("_next", "label")).alias("label")))
+        step = (jumped.join(labels.withColumnRenamed("label", "_old"), "a")
+                .withColumn("_moved", F.col("label") != F.col("_old")).drop("_old")
+                .checkpoint(eager=True))
+        labels = step.select("a", "label")
+        if step.where("_moved").isEmpty():
             break
     else:
         raise RuntimeError(f"component labels still changing after {max_rounds} rounds")

@@ -83,6 +83,16 @@ def fold_block(rows: pd.DataFrame, band: int, project: str) -> pd.DataFrame:
                          "is_new": pd.Series(out_new, dtype="bool")})
 
 
+def fold_blocks(rows: pd.DataFrame, band: int, project: str) -> pd.DataFrame:
+    """``fold_block`` for each block of one hash bucket of blocks; many
+    small blocks share one call so the per-call cost is paid once."""
+    parts = [fold_block(block, band, project) for _, block in rows.groupby("block", sort=False)]
+    if not parts:
+        return pd.DataFrame({"ticket_id": pd.Series([], dtype="int64"), "issue_key": pd.Series([], dtype="object"),
+                             "is_new": pd.Series([], dtype="bool")})
+    return pd.concat(parts, ignore_index=True)
+
+
 def ticket_features(tickets: DataFrame) -> DataFrame:
     """ticket_id, last_updated, ``terms`` (title search tokens) and
     ``stokens`` (tokens of the summary a new issue would get)."""
@@ -103,30 +113,43 @@ def issue_features(issues: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _blocks(todo: DataFrame, feats: DataFrame, band: int) -> tuple[DataFrame, DataFrame]:
-    """Block id of every pending ticket and every issue of its component."""
-    t_node = F.concat(F.lit("K:"), F.col("ticket_id").cast("string"))
-    i_node = F.concat(F.lit("I:"), F.col("issue_key"))
-    tk = F.concat(F.lit("T:"), F.array_join("terms", " "))
-    sk = F.concat(F.lit("S:"), F.array_join("stokens", " "))
-    edges = (todo.where(F.size("terms") > 0).select(t_node.alias("a"), tk.alias("b"))
-             .unionByName(todo.where(F.size("stokens") > 0).select(t_node.alias("a"), sk.alias("b")))
-             .unionByName(feats.where(F.size("stokens") > 0).select(i_node.alias("a"), sk.alias("b"))))
+    """Block id of every pending ticket and every issue of its component.
+
+    Graph nodes are token sets (``N:``), not tickets or issues: a ticket
+    ties its title's token set to the summary token set its new issue would
+    have, a title token set is tied to every summary token set holding it,
+    and an issue or a ticket sits on its own token set.  Tickets and issues
+    with no tokens get a node of their own (``K:``, ``I:``), as does any
+    ticket an issue names on a `Ticket ID:` line, tied to that issue's node.
+    Keeping tickets and issues off the graph keeps it small and its paths
+    short, so the components take fewer rounds.
+    """
+    def tokens_node(c: str) -> F.Column:
+        return F.concat(F.lit("N:"), F.array_join(c, " "))
+
+    t_home = (F.when(F.size("terms") > 0, tokens_node("terms"))
+              .when(F.size("stokens") > 0, tokens_node("stokens"))
+              .otherwise(F.concat(F.lit("K:"), F.col("ticket_id").cast("string"))))
+    i_home = F.when(F.size("stokens") > 0, tokens_node("stokens")).otherwise(F.concat(F.lit("I:"), F.col("issue_key")))
+    todo = todo.withColumn("node", t_home)
+    feats = feats.withColumn("node", i_home)
+    own = (todo.where((F.size("terms") > 0) & (F.size("stokens") > 0))
+           .select(tokens_node("terms").alias("a"), tokens_node("stokens").alias("b")))
     queries = (todo.where(F.size("terms") > 0)
-               .select(tk.alias("q"), F.explode("terms").alias("token")).distinct())
-    docs = (todo.select(sk.alias("d"), "stokens").unionByName(feats.select(sk.alias("d"), "stokens"))
+               .select(tokens_node("terms").alias("q"), F.explode("terms").alias("token")).distinct())
+    docs = (todo.select(tokens_node("stokens").alias("d"), "stokens")
+            .unionByName(feats.select(tokens_node("stokens").alias("d"), "stokens"))
             .where(F.size("stokens") > 0).select("d", F.explode("stokens").alias("token")).distinct())
     contained = match_all_tokens(queries, docs, query="q", doc="d").select(F.col("q").alias("a"),
                                                                            F.col("d").alias("b"))
-    referenced = (feats.select("issue_key", F.explode("refs").alias("ticket_id"))
-                  .join(todo.select("ticket_id"), "ticket_id")
-                  .select(t_node.alias("a"), i_node.alias("b")))
-    edges = edges.unionByName(contained).unionByName(referenced)
-    nodes = (todo.select(t_node.alias("node")).unionByName(feats.select(i_node.alias("node")))
-             .unionByName(edges.select(F.col("a").alias("node")))
-             .unionByName(edges.select(F.col("b").alias("node"))).distinct())
+    referenced = (feats.select(F.col("node").alias("b"), F.explode("refs").alias("ticket_id"))
+                  .join(todo.select("ticket_id", F.col("node").alias("a")), "ticket_id")
+                  .select("a", "b"))
+    edges = own.unionByName(contained).unionByName(referenced)
+    nodes = todo.select("node").unionByName(feats.select("node")).distinct()
     comp = connected_components(nodes, edges)
-    t_comp = todo.join(comp, t_node == F.col("node")).drop("node")
-    i_comp = feats.join(comp, i_node == F.col("node")).drop("node")
+    t_comp = todo.join(comp, "node").drop("node")
+    i_comp = feats.join(comp, "node").drop("node")
     points = (t_comp.select("component", F.col("ticket_id").alias("lo"), F.col("ticket_id").alias("hi"))
               .unionByName(i_comp.select("component", F.col("min_id").alias("lo"), F.col("max_id").alias("hi"))))
     w = Window.partitionBy("component").orderBy("lo", "hi")
@@ -177,5 +200,7 @@ def correlate_tickets(tickets: DataFrame, issues: DataFrame, ranges: DataFrame,
                                  "min_id", "max_id", "refs"), allowMissingColumns=True)
             .select(*BLOCK_SCHEMA.names))
     band, project = settings.band, settings.project
-    folded = rows.groupBy("block").applyInPandas(lambda pdf: fold_block(pdf, band, project), LINK_SCHEMA)
+    buckets = int(tickets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = (rows.withColumn("_bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
+              .groupBy("_bucket").applyInPandas(lambda pdf: fold_blocks(pdf, band, project), LINK_SCHEMA))
     return kept.select("ticket_id", "issue_key", "is_new").unionByName(opened).unionByName(folded)
