@@ -96,6 +96,32 @@ def match_all_tokens(query_tokens: DataFrame, doc_tokens: DataFrame,
     return checked.where(F.col("_hit") == F.col("_n")).select(query, doc)
 
 
+def gap_islands(rows: DataFrame, group: str, lo: str, hi: str, gap: int, width: int = 4096) -> DataFrame:
+    """Add ``island``: within each ``group``, rows ordered by (``lo``, ``hi``)
+    start a new island when ``lo`` is more than ``gap`` above the highest
+    ``hi`` of every earlier row; ``island`` is the ``lo`` of its first row.
+
+    A hot group is never one task: windows run over (group, ``lo`` bucket of
+    ``width`` ids), and what a bucket needs from earlier buckets (their
+    highest ``hi`` and their last island start) comes from a per-bucket
+    summary, one small row per bucket, through a running maximum.
+    """
+    unbounded = Window.unboundedPreceding
+    r = rows.withColumn("_b", F.floor(F.col(lo) / width).cast("bigint"))
+    w = Window.partitionBy(group, "_b").orderBy(lo, hi)
+    wb = Window.partitionBy(group).orderBy("_b")
+    reach = (r.groupBy(group, "_b").agg(F.max(hi).alias("_bmax"))
+             .select(group, "_b", F.max("_bmax").over(wb.rowsBetween(unbounded, -1)).alias("_carry")))
+    r = r.join(reach, [group, "_b"])
+    before = F.greatest(F.max(hi).over(w.rowsBetween(unbounded, -1)), F.col("_carry"))
+    r = r.withColumn("_s", F.when(before.isNull() | (F.col(lo) > before + gap), F.col(lo)))
+    r = r.withColumn("_local", F.max("_s").over(w.rowsBetween(unbounded, 0)))
+    carried = (r.groupBy(group, "_b").agg(F.max("_s").alias("_last"))
+               .select(group, "_b", F.max("_last").over(wb.rowsBetween(unbounded, -1)).alias("_cs")))
+    return (r.join(carried, [group, "_b"]).withColumn("island", F.coalesce("_local", "_cs"))
+            .drop("_b", "_carry", "_s", "_local", "_cs"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component): the smallest node of each node's connected
     component.  ``nodes`` has a string column ``node``; ``edges`` has ``a``

@@ -27,12 +27,12 @@ issue keep it.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskline.functions import text as tx
-from deskline.operators.common import connected_components, match_all_tokens
+from deskline.operators.common import connected_components, gap_islands, match_all_tokens
 from deskline.settings import DEFAULT, Settings
 
 LINK_SCHEMA = T.StructType([T.StructField("ticket_id", T.LongType()), T.StructField("issue_key", T.StringType()),
@@ -150,22 +150,17 @@ def _blocks(todo: DataFrame, feats: DataFrame, band: int) -> tuple[DataFrame, Da
     comp = connected_components(nodes, edges)
     t_comp = todo.join(comp, "node").drop("node")
     i_comp = feats.join(comp, "node").drop("node")
-    points = (t_comp.select("component", F.col("ticket_id").alias("lo"), F.col("ticket_id").alias("hi"))
-              .unionByName(i_comp.select("component", F.col("min_id").alias("lo"), F.col("max_id").alias("hi"))))
-    w = Window.partitionBy("component").orderBy("lo", "hi")
-    reach = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = points.withColumn("_s", F.when(reach.isNull() | (F.col("lo") > reach + band), F.col("lo")))
-    islands = (starts.withColumn("island", F.max("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy("component", "island").agg(F.max("hi").alias("island_end")))
-    block = F.concat_ws("#", F.col("component"), F.col("island").cast("string"))
-
-    def place(df: DataFrame, lo: str) -> DataFrame:
-        return (df.join(islands, (df["component"] == islands["component"]) &
-                        F.col(lo).between(F.col("island"), F.col("island_end")))
-                .drop(islands["component"]).withColumn("block", block)
-                .drop("component", "island", "island_end"))
-
-    return place(t_comp, "ticket_id"), place(i_comp, "min_id")
+    points = (t_comp.select("component", F.lit("t").alias("_kind"), F.col("ticket_id").cast("string").alias("_id"),
+                            F.col("ticket_id").alias("lo"), F.col("ticket_id").alias("hi"))
+              .unionByName(i_comp.select("component", F.lit("i").alias("_kind"), F.col("issue_key").alias("_id"),
+                                         F.col("min_id").alias("lo"), F.col("max_id").alias("hi"))))
+    blocks = (gap_islands(points, "component", "lo", "hi", band)
+              .select("_kind", "_id", F.concat_ws("#", "component", F.col("island").cast("string")).alias("block")))
+    t_blk = t_comp.join(blocks.where(F.col("_kind") == "t").select(F.col("_id").cast("bigint").alias("ticket_id"),
+                                                                   "block"), "ticket_id").drop("component")
+    i_blk = i_comp.join(blocks.where(F.col("_kind") == "i").select(F.col("_id").alias("issue_key"), "block"),
+                        "issue_key").drop("component")
+    return t_blk, i_blk
 
 
 def correlate_tickets(tickets: DataFrame, issues: DataFrame, ranges: DataFrame, links: DataFrame,

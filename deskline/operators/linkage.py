@@ -3,11 +3,11 @@ the chosen issue, threads and subject components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskline.functions import text as tx
-from deskline.operators.common import connected_components, in_scope, marker_links, match_all_tokens
+from deskline.operators.common import connected_components, gap_islands, in_scope, marker_links, match_all_tokens
 from deskline.settings import DEFAULT, Settings
 
 
@@ -109,33 +109,21 @@ def unmatched_tickets(latest: DataFrame, issues: DataFrame, comments: DataFrame,
     return latest.join(placed.select("ticket_id"), "ticket_id", "left_anti").select("ticket_id", "subject")
 
 
-def split_by_gap(rows: DataFrame, group: str, order: str, gap: int) -> DataFrame:
-    """Add ``start``: rows of one ``group``, in ``order``, begin a new run
-    when the first or more than ``gap`` above the previous; ``start`` is the
-    first value of the run.
-
-    Runs are islands in a sorted sequence: a row's run start is the running
-    maximum of start values.  Spark sorts each group and streams it, spilling
-    a hot group to disk rather than holding it.
-    """
-    w = Window.partitionBy(group).orderBy(order)
-    prev = F.lag(order).over(w)
-    flagged = rows.withColumn("_start", F.when(prev.isNull() | (F.col(order) - prev > gap), F.col(order)))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flagged.withColumn("start", F.max("_start").over(running)).drop("_start")
-
-
 def thread_tickets(latest: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Threads of a bulk migration: tickets with equal token keys whose ids
-    are at most ``band`` apart; tickets without tokens stand alone."""
+    are at most ``band`` apart; tickets without tokens stand alone.
+
+    Runs of close ids come from ``gap_islands``, so one token key shared by
+    a large share of the tickets is still spread over many tasks.
+    """
     keyed = latest.select("ticket_id", tx.subject_term_key("subject").alias("term_key"))
     single = keyed.where(F.col("term_key") == "").select(
         "term_key", F.col("ticket_id").alias("first_id"), F.col("ticket_id").alias("last_id"),
         F.lit(1).cast("bigint").alias("size"))
-    runs = split_by_gap(keyed.where(F.col("term_key") != ""), "term_key", "ticket_id", settings.band)
-    threads = runs.groupBy("term_key", "start").agg(
+    runs = gap_islands(keyed.where(F.col("term_key") != ""), "term_key", "ticket_id", "ticket_id", settings.band)
+    threads = runs.groupBy("term_key", "island").agg(
         F.min("ticket_id").alias("first_id"), F.max("ticket_id").alias("last_id"),
-        F.count(F.lit(1)).alias("size")).drop("start")
+        F.count(F.lit(1)).alias("size")).drop("island")
     return threads.unionByName(single)
 
 

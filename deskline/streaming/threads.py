@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskline.functions import text as tx
+from deskline.operators.common import gap_islands
 from deskline.plans.state import OUTPUTS, fresh_store
 from deskline.settings import DEFAULT, Settings
 from deskline.sources.store import Store, latest_version
@@ -22,6 +23,7 @@ from deskline.sources.tables import stream_table
 from deskline.streaming.runner import run_available
 
 LINKS = T.StructType([T.StructField("ticket_id", T.LongType()), T.StructField("thread_id", T.LongType())])
+FOLD_IN = ["kind", "term_key", "ticket_id", "last_updated", "thread_id", "min_id", "max_id", "made_at", "made_id"]
 FOLD_OUT = T.StructType([T.StructField("kind", T.StringType()), T.StructField("term_key", T.StringType()),
                          T.StructField("ticket_id", T.LongType()), T.StructField("thread_id", T.LongType()),
                          T.StructField("min_id", T.LongType()), T.StructField("max_id", T.LongType()),
@@ -52,6 +54,14 @@ def fold_threads(rows: pd.DataFrame, band: int) -> pd.DataFrame:
     return frame
 
 
+def fold_thread_blocks(rows: pd.DataFrame, band: int) -> pd.DataFrame:
+    """``fold_threads`` for each block of one hash bucket of blocks."""
+    parts = [fold_threads(block.drop(columns=["block"]), band) for _, block in rows.groupby("block", sort=False)]
+    if not parts:
+        return pd.DataFrame({name: pd.Series([], dtype="object") for name in FOLD_OUT.names})
+    return pd.concat(parts, ignore_index=True)
+
+
 def link_batch(store: Store, rows: DataFrame, batch_id: int, settings: Settings = DEFAULT) -> None:
     """Link one micro-batch of feed rows into threads and commit it."""
     tickets = (rows.where(F.col("queue") == settings.feed)
@@ -68,11 +78,23 @@ def link_batch(store: Store, rows: DataFrame, batch_id: int, settings: Settings
     prior = store.read("threads", OUTPUTS["threads"]).where(F.col("batch_id") < batch_id)
     threads = (latest_version(prior, ["thread_id"]).drop("batch_id")
                .join(keyed.select("term_key").distinct(), "term_key", "left_semi"))
-    both = (keyed.select(F.lit("t").alias("kind"), "term_key", "ticket_id", "last_updated")
+    both = (keyed.select(F.lit("t").alias("kind"), "term_key", "ticket_id", "last_updated",
+                         F.col("ticket_id").alias("lo"), F.col("ticket_id").alias("hi"))
             .unionByName(threads.select(F.lit("s").alias("kind"), "term_key", "thread_id", "min_id", "max_id",
-                                        "made_at", "made_id"), allowMissingColumns=True))
+                                        "made_at", "made_id", F.col("min_id").alias("lo"),
+                                        F.col("max_id").alias("hi")), allowMissingColumns=True))
+    # Tickets and threads of one token key can only meet within an island of
+    # close ids, so islands are folded independently; many small islands
+    # share one pandas call through a hash bucket.
     band = settings.band
-    folded = both.groupBy("term_key").applyInPandas(lambda pdf: fold_threads(pdf, band), FOLD_OUT)
+    blocks = (gap_islands(both, "term_key", "lo", "hi", band)
+              .withColumn("block", F.concat_ws("#", "term_key", F.col("island").cast("string")))
+              .drop("lo", "hi", "island"))
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = (blocks.withColumn("_bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
+              .select("_bucket", "block", *FOLD_IN)
+              .groupBy("_bucket").applyInPandas(lambda pdf: fold_thread_blocks(pdf.drop(columns=["_bucket"]), band),
+                                                FOLD_OUT))
     folded = folded.checkpoint(eager=True)
     links = folded.where(F.col("kind") == "l").select("ticket_id", "thread_id").unionByName(alone)
     store.write("links", batch_id, links)
