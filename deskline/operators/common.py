@@ -101,25 +101,41 @@ def gap_islands(rows: DataFrame, group: str, lo: str, hi: str, gap: int, width:
     start a new island when ``lo`` is more than ``gap`` above the highest
     ``hi`` of every earlier row; ``island`` is the ``lo`` of its first row.
 
-    A hot group is never one task: windows run over (group, ``lo`` bucket of
-    ``width`` ids), and what a bucket needs from earlier buckets (their
-    highest ``hi`` and their last island start) comes from a per-bucket
-    summary, one small row per bucket, through a running maximum.
+    A hot group is never one task: windows run over (group, bucket of
+    ``width`` ids of ``lo``), and what a bucket needs from the buckets before
+    it comes from a per-bucket summary, one small row per bucket, through a
+    running maximum.  Points (``lo`` and ``hi`` the same column) need the
+    summary only for each bucket's leading rows, so it is joined back once;
+    intervals can reach across buckets, so every row also sees the highest
+    ``hi`` of the earlier buckets.
     """
     unbounded = Window.unboundedPreceding
     r = rows.withColumn("_b", F.floor(F.col(lo) / width).cast("bigint"))
     w = Window.partitionBy(group, "_b").orderBy(lo, hi)
     wb = Window.partitionBy(group).orderBy("_b")
-    reach = (r.groupBy(group, "_b").agg(F.max(hi).alias("_bmax"))
-             .select(group, "_b", F.max("_bmax").over(wb.rowsBetween(unbounded, -1)).alias("_carry")))
-    r = r.join(reach, [group, "_b"])
-    before = F.greatest(F.max(hi).over(w.rowsBetween(unbounded, -1)), F.col("_carry"))
-    r = r.withColumn("_s", F.when(before.isNull() | (F.col(lo) > before + gap), F.col(lo)))
+    before = F.max(hi).over(w.rowsBetween(unbounded, -1))
+    if lo != hi:
+        reach = (r.groupBy(group, "_b").agg(F.max(hi).alias("_bmax"))
+                 .select(group, "_b", F.max("_bmax").over(wb.rowsBetween(unbounded, -1)).alias("_carry")))
+        r = r.join(reach, [group, "_b"])
+        before = F.greatest(before, F.col("_carry"))
+        r = r.withColumn("_s", F.when(before.isNull() | (F.col(lo) > before + gap), F.col(lo)))
+        r = r.withColumn("_local", F.max("_s").over(w.rowsBetween(unbounded, 0)))
+        carried = (r.groupBy(group, "_b").agg(F.max("_s").alias("_last"))
+                   .select(group, "_b", F.max("_last").over(wb.rowsBetween(unbounded, -1)).alias("_head")))
+        return (r.join(carried, [group, "_b"]).withColumn("island", F.coalesce("_local", "_head"))
+                .drop("_b", "_carry", "_s", "_local", "_head"))
+    r = r.withColumn("_s", F.when(before.isNotNull() & (F.col(lo) > before + gap), F.col(lo)))
     r = r.withColumn("_local", F.max("_s").over(w.rowsBetween(unbounded, 0)))
-    carried = (r.groupBy(group, "_b").agg(F.max("_s").alias("_last"))
-               .select(group, "_b", F.max("_last").over(wb.rowsBetween(unbounded, -1)).alias("_cs")))
-    return (r.join(carried, [group, "_b"]).withColumn("island", F.coalesce("_local", "_cs"))
-            .drop("_b", "_carry", "_s", "_local", "_cs"))
+    summary = (r.groupBy(group, "_b").agg(F.min(lo).alias("_first"), F.max(hi).alias("_bmax"),
+                                          F.max("_s").alias("_last"))
+               .withColumn("_carry", F.max("_bmax").over(wb.rowsBetween(unbounded, -1))))
+    summary = summary.withColumn("_fs", F.when(F.col("_carry").isNull() | (F.col("_first") > F.col("_carry") + gap),
+                                               F.col("_first")))
+    summary = summary.withColumn("_prev", F.max(F.coalesce("_last", "_fs")).over(wb.rowsBetween(unbounded, -1)))
+    heads = summary.select(group, "_b", F.coalesce("_fs", "_prev").alias("_head"))
+    return (r.join(heads, [group, "_b"]).withColumn("island", F.coalesce("_local", "_head"))
+            .drop("_b", "_s", "_local", "_head"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:

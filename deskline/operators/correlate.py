@@ -19,7 +19,7 @@ The work is split into blocks that cannot affect each other:
    islands.
 
 Each (component, island) block is folded in order by a small Python loop
-(``fold_block``) through ``applyInPandas``; blocks with one ticket and no
+(``fold_blocks``) through ``applyInPandas``; blocks with one ticket and no
 issue open a new issue without leaving the JVM.  Tickets already linked to an
 issue keep it.
 """
@@ -48,51 +48,42 @@ BLOCK_SCHEMA = T.StructType([
 ])
 
 
-def fold_block(rows: pd.DataFrame, band: int, project: str) -> pd.DataFrame:
-    """Link the tickets of one block in feed order (see the module notes).
+def fold_blocks(rows: pd.DataFrame, band: int, project: str) -> pd.DataFrame:
+    """Link the tickets of the blocks of one hash bucket in feed order (see
+    the module notes).
 
     ``rows`` holds tickets (kind ``t``: ticket_id, last_updated, terms,
     stokens) and issues with a range (kind ``i``: issue_key, created,
-    stokens, min_id, max_id, refs).
+    stokens, min_id, max_id, refs), each with its ``block``.  The bucket is
+    sorted once and walked in one pass; blocks never share issues.
     """
-    issues = []
+    issues: dict[str, list[dict]] = {}
     for r in rows[rows["kind"] == "i"].itertuples(index=False):
-        issues.append({"key": r.issue_key, "created": r.created, "tokens": set(r.stokens),
-                       "lo": int(r.min_id), "hi": int(r.max_id), "refs": set(int(x) for x in r.refs)})
-    tickets = rows[rows["kind"] == "t"].sort_values(["last_updated", "ticket_id"])
+        issues.setdefault(r.block, []).append(
+            {"key": r.issue_key, "created": r.created, "tokens": set(r.stokens), "lo": int(r.min_id),
+             "hi": int(r.max_id), "refs": set(int(x) for x in r.refs)})
+    tickets = rows[rows["kind"] == "t"].sort_values(["block", "last_updated", "ticket_id"])
     out_id, out_key, out_new = [], [], []
     for t in tickets.itertuples(index=False):
         tid, terms = int(t.ticket_id), set(t.terms)
-
-        def near(x):
-            return x["lo"] - band <= tid <= x["hi"] + band
-
-        hits = [x for x in issues if terms and terms <= x["tokens"] and near(x)]
+        own = issues.setdefault(t.block, [])
+        near = [x for x in own if x["lo"] - band <= tid <= x["hi"] + band]
+        hits = [x for x in near if terms and terms <= x["tokens"]]
         if not hits:
-            hits = [x for x in issues if tid in x["refs"] and near(x)]
+            hits = [x for x in near if tid in x["refs"]]
         if hits:
             x = min(hits, key=lambda x: (x["created"], x["key"]))
             x["lo"], x["hi"] = min(x["lo"], tid), max(x["hi"], tid)
             out_id.append(tid), out_key.append(x["key"]), out_new.append(False)
         else:
             key = f"{project}-{tid}"
-            issues.append({"key": key, "created": t.last_updated, "tokens": set(t.stokens),
-                           "lo": tid, "hi": tid, "refs": set()})
+            own.append({"key": key, "created": t.last_updated, "tokens": set(t.stokens),
+                        "lo": tid, "hi": tid, "refs": set()})
             out_id.append(tid), out_key.append(key), out_new.append(True)
-    return pd.DataFrame({"ticket_id": pd.Series(out_id, dtype="int64"), "issue_key": out_key,
+    return pd.DataFrame({"ticket_id": pd.Series(out_id, dtype="int64"), "issue_key": pd.Series(out_key, dtype="object"),
                          "is_new": pd.Series(out_new, dtype="bool")})
 
 
-def fold_blocks(rows: pd.DataFrame, band: int, project: str) -> pd.DataFrame:
-    """``fold_block`` for each block of one hash bucket of blocks; many
-    small blocks share one call so the per-call cost is paid once."""
-    parts = [fold_block(block, band, project) for _, block in rows.groupby("block", sort=False)]
-    if not parts:
-        return pd.DataFrame({"ticket_id": pd.Series([], dtype="int64"), "issue_key": pd.Series([], dtype="object"),
-                             "is_new": pd.Series([], dtype="bool")})
-    return pd.concat(parts, ignore_index=True)
-
-
 def ticket_features(tickets: DataFrame) -> DataFrame:
     """ticket_id, last_updated, ``terms`` (title search tokens) and
     ``stokens`` (tokens of the summary a new issue would get)."""

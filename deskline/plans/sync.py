@@ -200,9 +200,10 @@ def create_missing(state: DeskState, settings: Settings = DEFAULT) -> int:
     batch = store.next_batch()
     named = (state.issues().select(F.explode(tx.reference_lines("description")).alias("_id"))
              .unionByName(state.comments().select(F.explode(tx.reference_lines("body")).alias("_id")))
-             .select(F.col("_id").cast("bigint").alias("ticket_id")).distinct())
-    opened = (feed.queue_tickets(t.raw_tickets, settings.feed)
-              .join(named, "ticket_id", "left_anti").checkpoint(eager=True))
+             .distinct())
+    tickets = feed.queue_tickets(t.raw_tickets, settings.feed)
+    opened = (tickets.join(named, tickets["ticket_id"].cast("string") == named["_id"], "left_anti")
+              .checkpoint(eager=True))
     created = new_issue_rows(opened, t.raw_tickets, t.ticket_history, t.directory_users, settings)
     store.write("issues", batch, created)
     store.write("links", batch, created.select(

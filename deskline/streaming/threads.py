@@ -30,38 +30,50 @@ FOLD_OUT = T.StructType([T.StructField("kind", T.StringType()), T.StructField("t
                          T.StructField("made_at", T.TimestampType()), T.StructField("made_id", T.LongType())])
 
 
-def fold_threads(rows: pd.DataFrame, band: int) -> pd.DataFrame:
-    """Fold one token key's new tickets (kind ``t``) into its threads (kind
-    ``s``), in (last_updated, ticket_id) order: a ticket joins the earliest
-    made thread whose range widened by ``band`` holds it, else starts one.
-    Returns the links and every thread the key now has."""
-    key = rows["term_key"].iloc[0]
-    threads = rows[rows["kind"] == "s"].sort_values(["made_at", "made_id"]).to_dict("records")
-    out = []
-    for t in rows[rows["kind"] == "t"].sort_values(["last_updated", "ticket_id"]).itertuples(index=False):
+def fold_thread_blocks(rows: pd.DataFrame, band: int) -> pd.DataFrame:
+    """Fold the blocks of one hash bucket.  Within a block (one token key's
+    island of close ids), new tickets (kind ``t``) are taken in
+    (last_updated, ticket_id) order: a ticket joins the earliest made thread
+    (kind ``s``) whose range widened by ``band`` holds it, else starts one.
+    Returns the links and every thread of the bucket's blocks.
+
+    The bucket is sorted once and walked in one pass, so many small blocks
+    cost one frame, not one each.
+    """
+    threads: dict[str, list[dict]] = {}
+    made = rows[rows["kind"] == "s"].sort_values(["block", "made_at", "made_id"])
+    for r in made.itertuples(index=False):
+        threads.setdefault(r.block, []).append(
+            {"term_key": r.term_key, "thread_id": int(r.thread_id), "min_id": int(r.min_id),
+             "max_id": int(r.max_id), "made_at": r.made_at, "made_id": int(r.made_id)})
+    out = {name: [] for name in FOLD_OUT.names}
+    new = rows[rows["kind"] == "t"].sort_values(["block", "last_updated", "ticket_id"])
+    for t in new.itertuples(index=False):
         tid = int(t.ticket_id)
-        home = next((s for s in threads if s["min_id"] - band <= tid <= s["max_id"] + band), None)
+        own = threads.setdefault(t.block, [])
+        home = next((x for x in own if x["min_id"] - band <= tid <= x["max_id"] + band), None)
         if home is None:
-            home = {"thread_id": tid, "min_id": tid, "max_id": tid, "made_at": t.last_updated, "made_id": tid}
-            threads.append(home)
+            home = {"term_key": t.term_key, "thread_id": tid, "min_id": tid, "max_id": tid,
+                    "made_at": t.last_updated, "made_id": tid}
+            own.append(home)
         home["min_id"], home["max_id"] = min(home["min_id"], tid), max(home["max_id"], tid)
-        out.append({"kind": "l", "ticket_id": tid, "thread_id": home["thread_id"]})
-    for s in threads:
-        out.append({"kind": "s", "thread_id": s["thread_id"], "min_id": s["min_id"], "max_id": s["max_id"],
-                    "made_at": s["made_at"], "made_id": s["made_id"]})
+        for name, value in (("kind", "l"), ("term_key", t.term_key), ("ticket_id", tid),
+                            ("thread_id", home["thread_id"]), ("min_id", None), ("max_id", None),
+                            ("made_at", None), ("made_id", None)):
+            out[name].append(value)
+    for own in threads.values():
+        for x in own:
+            out["kind"].append("s")
+            out["ticket_id"].append(None)
+            for name in ("term_key", "thread_id", "min_id", "max_id", "made_at", "made_id"):
+                out[name].append(x[name])
     frame = pd.DataFrame(out, columns=FOLD_OUT.names)
-    frame["term_key"] = key
+    for name in ("ticket_id", "thread_id", "min_id", "max_id", "made_id"):
+        frame[name] = frame[name].astype("Int64")
+    frame["made_at"] = pd.to_datetime(frame["made_at"])
     return frame
 
 
-def fold_thread_blocks(rows: pd.DataFrame, band: int) -> pd.DataFrame:
-    """``fold_threads`` for each block of one hash bucket of blocks."""
-    parts = [fold_threads(block.drop(columns=["block"]), band) for _, block in rows.groupby("block", sort=False)]
-    if not parts:
-        return pd.DataFrame({name: pd.Series([], dtype="object") for name in FOLD_OUT.names})
-    return pd.concat(parts, ignore_index=True)
-
-
 def link_batch(store: Store, rows: DataFrame, batch_id: int, settings: Settings = DEFAULT) -> None:
     """Link one micro-batch of feed rows into threads and commit it."""
     tickets = (rows.where(F.col("queue") == settings.feed)
