@@ -157,12 +157,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     labels = (nodes.select("node").unionByName(ends).distinct()
               .select(F.col("node").alias("a"), F.col("node").alias("label")).checkpoint(eager=True))
     for _ in range(max_rounds):
-        offered = both.join(labels, "a").select(F.col("b").alias("a"), "label")
-        best = labels.unionByName(offered).groupBy("a").agg(F.min("label").alias("label"))
+        offered = both.join(labels, "a").select(F.col("b").alias("a"), "label", F.lit(None).cast("string").alias("_old"))
+        best = (labels.withColumn("_old", F.col("label")).unionByName(offered)
+                .groupBy("a").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
         hop = best.select(F.col("a").alias("label"), F.col("label").alias("_next"))
-        jumped = (best.join(hop, "label", "left")
-                  .select("a", F.least("label", F.coalesce("_next", "label")).alias("label")))
-        step = (jumped.join(labels.withColumnRenamed("label", "_old"), "a")
+        step = (best.join(hop, "label", "left")
+                .select("a", F.least("label", F.coalesce("_next", "label")).alias("label"), "_old")
                 .withColumn("_moved", F.col("label") != F.col("_old")).drop("_old")
                 .checkpoint(eager=True))
         labels = step.select("a", "label")
