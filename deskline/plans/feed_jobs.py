@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.functions import text as tx
-from deskline.functions.time import UTC
+from deskline.functions.time import UTC, ts_lit
 from deskline.operators import history as hist
 from deskline.operators import linkage, normalize
 from deskline.operators.common import global_position
@@ -44,7 +44,7 @@ def scan_ticket_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _changed_tickets(t: Tables) -> DataFrame:
     mark = hist.read_mark(t.feed_marks, DEFAULT.feed)
     tickets = feed.queue_tickets(t.raw_tickets, DEFAULT.feed)
-    return tickets.where(F.col("last_updated") > F.lit(mark))
+    return tickets.where(F.col("last_updated") > ts_lit(mark))
 
 
 def filter_changed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.functions import text as tx
-from deskline.functions.time import UTC
+from deskline.functions.time import UTC, ts_lit
 from deskline.operators import history as hist
 from deskline.operators import identity, lifecycle, linkage, replies
 from deskline.operators.common import in_scope, linked_tickets
@@ -267,7 +267,7 @@ def correlate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     changed = feed.queue_tickets(t.raw_tickets, DEFAULT.feed).where(
-        F.col("last_updated") > F.lit(hist.read_mark(t.feed_marks, DEFAULT.feed)))
+        F.col("last_updated") > ts_lit(hist.read_mark(t.feed_marks, DEFAULT.feed)))
     scope = in_scope(t.issues, DEFAULT)
     ranges = linkage.issue_id_range(t.issues, t.issue_comments)
     links = linkage.recover_ticket_links(t.issues, t.issue_comments)

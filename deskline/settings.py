@@ -44,7 +44,7 @@ class Settings:
     top_k: int = 5
     stale_days: int = 5
     lookback_days: int = 5
-    epoch: dt.datetime = field(default=dt.datetime(1970, 1, 1))
+    epoch: dt.datetime = field(default=dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
 
     @property
     def trigger_labels(self) -> tuple[str, str]:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskline.functions.text import parse_ticket_time, ticket_number
+from deskline.functions.time import ts_lit
 
 TICKET_COLUMNS = ["ticket_id", "queue", "subject", "requestors", "created", "last_updated"]
 HISTORY_COLUMNS = ["txn_id", "ticket_id", "created", "creator", "description", "content"]
@@ -84,14 +85,14 @@ def latest_subjects(raw_tickets: DataFrame, queue: str) -> DataFrame:
 def scan_ticket_feed(tickets: DataFrame, queue: str, as_of: dt.datetime, days: int) -> DataFrame:
     """Tickets of ``queue`` updated strictly after ``as_of - days``."""
     since = as_of - dt.timedelta(days=days)
-    return tickets.where((F.col("queue") == queue) & (F.col("last_updated") > F.lit(since)))
+    return tickets.where((F.col("queue") == queue) & (F.col("last_updated") > ts_lit(since)))
 
 
 def feed_mark(feed_marks: DataFrame, feed: str, epoch: dt.datetime) -> DataFrame:
     """The stored mark of ``feed`` as a one-row frame ``mark``; a missing row
     or a null mark means ``epoch``."""
     stored = feed_marks.where(F.col("feed") == feed).agg(F.max("mark").alias("mark"))
-    return stored.select(F.coalesce("mark", F.lit(epoch)).alias("mark"))
+    return stored.select(F.coalesce("mark", ts_lit(epoch)).alias("mark"))
 
 
 def filter_changed_tickets(tickets: DataFrame, mark: DataFrame, queue: str) -> DataFrame:
