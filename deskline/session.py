@@ -60,6 +60,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder: the one the session
+    names, or on a local session without one, a fresh scratch folder.  A
+    cluster session without the setting is left alone; its first
+    checkpoint then fails with Spark's own message."""
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        return
+    if spark.sparkContext.master.startswith("local"):
+        shared_dir(spark)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job; Spark's
     writers create it on first write."""

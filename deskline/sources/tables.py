@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from deskline.session import use_utc
+from deskline.session import ensure_checkpoint_dir, use_utc
 
 S, L, I, TS, B = T.StringType(), T.LongType(), T.IntegerType(), T.TimestampType(), T.BooleanType()
 
@@ -58,6 +58,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         use_utc(spark)
+        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.tables_dir = tables_dir
 
