@@ -14,11 +14,16 @@ from deskline.operators.common import bounded_broadcast, in_scope
 from deskline.settings import DEFAULT, Settings
 
 
-def derive_custom_fields(tickets: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Custom fields of a ticket's new issue: origin ticket and source queue."""
-    fields = F.create_map(F.lit(settings.origin_field), F.col("ticket_id").cast("string"),
-                          F.lit(settings.queue_field), F.col("queue"))
-    return tickets.select("ticket_id", fields.alias("custom_fields"))
+def derive_custom_fields(tickets: DataFrame, settings: Settings = DEFAULT,
+                         extra: dict[str, F.Column] | None = None) -> DataFrame:
+    """Custom fields of a ticket's new issue: origin ticket and source queue,
+    plus any ``extra`` fields, each a column expression over the ticket row
+    (a literal for a constant)."""
+    pairs = [F.lit(settings.origin_field), F.col("ticket_id").cast("string"),
+             F.lit(settings.queue_field), F.col("queue")]
+    for name, value in (extra or {}).items():
+        pairs += [F.lit(name), value.cast("string")]
+    return tickets.select("ticket_id", F.create_map(*pairs).alias("custom_fields"))
 
 
 def initial_security_level(ticket_ids: DataFrame, subjects: DataFrame, history: DataFrame,

@@ -35,6 +35,9 @@ class Settings:
     # Workflow lookups: transition and resolution names are matched by substring.
     resolve_transition: str = "Resolve"
     reopen_transition: str = "Reopen Issue"
+    # Off: any action mentioning `resolved` resolves, as the sync always has.
+    # On: a change away from `resolved` reopens the issue instead.
+    reopen: bool = False
     resolve_resolution: str = "Fixed"
     acted_resolution: str = "Fixed"
     dropped_resolution: str = "Task Dropped"

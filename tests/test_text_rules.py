@@ -124,3 +124,37 @@ def test_headers_recovered_from_rendered_comment(spark):
 
 def test_form_encoding(spark):
     assert one(spark, tx.form_encode("v"), 'a b~*-._:"é') == "a+b%7E%2A-._%3A%22%C3%A9"
+
+
+def test_custom_fields_take_extra_columns(spark):
+    from deskline.operators.lifecycle import derive_custom_fields
+
+    tickets = spark.createDataFrame([(7, "support", "Re: x")], "ticket_id long, queue string, subject string")
+    row = derive_custom_fields(tickets, extra={"title": tx.strip_subject_prefix("subject"), "team": F.lit("L2")}).first()
+    assert row["custom_fields"] == {"origin_ticket": "7", "source_queue": "support", "title": "x", "team": "L2"}
+
+
+def test_reopen_is_opt_in(spark):
+    from deskline.operators.fold import issue_changes
+    from deskline.settings import Settings
+
+    placed = spark.createDataFrame(
+        [("ENG-1", "Status changed from 'resolved' to 'open' by ann", 1)], "issue_key string, description string, n int"
+    ).select("issue_key", "description", F.lit(None).cast("string").alias("creator"),
+             F.lit(None).cast("string").alias("content"), F.lit(None).cast("string").alias("title"),
+             F.lit(1).cast("long").alias("ticket_id"), F.lit(None).cast("timestamp").alias("created"),
+             F.struct(F.col("n")).alias("ord"))
+    issues = spark.createDataFrame([("ENG-1", "Resolved", None)], "issue_key string, status string, security_level string")
+    users = spark.createDataFrame([], "user_id long, name string, projects array<string>")
+    aliases = spark.createDataFrame([], "source_name string, target_name string")
+    transitions = spark.createDataFrame(
+        [("Resolved", 0, "3", "Reopen Issue", "Open"), ("Resolved", 1, "5", "Resolve Issue", "Resolved")],
+        "from_status string, position int, id string, name string, to_status string")
+    resolutions = spark.createDataFrame([(0, "1", "Fixed")], "position int, id string, name string")
+
+    def changes(reopen):
+        rows = issue_changes(placed, issues, users, aliases, transitions, resolutions, Settings(reopen=reopen)).collect()
+        return sorted((r["field"], r["value"]) for r in rows)
+
+    assert changes(False) == [("resolution", "Fixed"), ("status", "Resolved")]
+    assert changes(True) == [("resolution", None), ("status", "Open")]
