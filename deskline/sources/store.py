@@ -32,6 +32,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._done: list[int] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -46,15 +47,20 @@ class Store:
         except AnalysisException:
             return None
 
-    def committed(self) -> list[int]:
-        """Published batch ids, oldest first (a short list: one per run)."""
-        df = self._read_dir(COMMITS, T.StructType(list(COMMIT_SCHEMA.fields)))
-        if df is None:
-            return []
-        return sorted(r["batch_id"] for r in df.select("batch_id").distinct().collect())
+    def committed(self, refresh: bool = False) -> list[int]:
+        """Published batch ids, oldest first (a short list: one per run).
+
+        The list is read once and then kept up to date by ``commit``;
+        ``next_batch`` re-reads it, so each run starts from what is published.
+        """
+        if self._done is None or refresh:
+            df = self._read_dir(COMMITS, T.StructType(list(COMMIT_SCHEMA.fields)))
+            self._done = [] if df is None else sorted(
+                r["batch_id"] for r in df.select("batch_id").distinct().collect())
+        return list(self._done)
 
     def next_batch(self) -> int:
-        done = self.committed()
+        done = self.committed(refresh=True)
         return (done[-1] + 1) if done else 1
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
@@ -80,6 +86,8 @@ class Store:
         row = [(batch_id, job, at or dt.datetime.now(dt.timezone.utc))]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).drop("batch_id").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path(COMMITS)}/batch_id={batch_id}"))
+        if self._done is not None and batch_id not in self._done:
+            self._done = sorted(self._done + [batch_id])
 
 
 def latest_version(rows: DataFrame, key: list[str], order: str = "batch_id") -> DataFrame:
