@@ -30,9 +30,9 @@ def merge_tickets(state: DeskState, rows: DataFrame, batch_id: int) -> None:
     bad = typed.where(F.col("reject_reason").isNotNull()).select(
         "id", "queue", "subject", "requestors", F.col("created_text").alias("created"),
         F.col("last_updated_text").alias("last_updated"), "reject_reason")
-    prior = store.read("tickets", state_schema("tickets")).where(F.col("batch_id") < batch_id)
-    current = latest_version(prior, ["ticket_id"]).drop("batch_id")
-    touched = current.join(good.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    prior = (store.read("tickets", state_schema("tickets")).where(F.col("batch_id") < batch_id)
+             .join(good.select("ticket_id").distinct(), "ticket_id", "left_semi"))
+    touched = latest_version(prior, ["ticket_id"]).drop("batch_id")
     merged = feed.latest_per_ticket(touched.unionByName(good))
     store.write("tickets", batch_id, merged)
     store.write("quarantine", batch_id, bad)

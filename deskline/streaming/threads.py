@@ -23,29 +23,33 @@ from deskline.sources.tables import stream_table
 from deskline.streaming.runner import run_available
 
 LINKS = T.StructType([T.StructField("ticket_id", T.LongType()), T.StructField("thread_id", T.LongType())])
-FOLD_IN = ["kind", "term_key", "ticket_id", "last_updated", "thread_id", "min_id", "max_id", "made_at", "made_id"]
+FOLD_IN = ["kind", "term_key", "ticket_id", "last_updated", "thread_id", "min_id", "max_id", "made_batch", "made_at",
+           "made_id"]
 FOLD_OUT = T.StructType([T.StructField("kind", T.StringType()), T.StructField("term_key", T.StringType()),
                          T.StructField("ticket_id", T.LongType()), T.StructField("thread_id", T.LongType()),
                          T.StructField("min_id", T.LongType()), T.StructField("max_id", T.LongType()),
-                         T.StructField("made_at", T.TimestampType()), T.StructField("made_id", T.LongType())])
+                         T.StructField("made_batch", T.LongType()), T.StructField("made_at", T.TimestampType()),
+                         T.StructField("made_id", T.LongType())])
 
 
-def fold_thread_blocks(rows: pd.DataFrame, band: int) -> pd.DataFrame:
+def fold_thread_blocks(rows: pd.DataFrame, band: int, batch_id: int) -> pd.DataFrame:
     """Fold the blocks of one hash bucket.  Within a block (one token key's
     island of close ids), new tickets (kind ``t``) are taken in
     (last_updated, ticket_id) order: a ticket joins the earliest made thread
     (kind ``s``) whose range widened by ``band`` holds it, else starts one.
+    Threads are made in batch order, then in ticket order within a batch.
     Returns the links and every thread of the bucket's blocks.
 
     The bucket is sorted once and walked in one pass, so many small blocks
     cost one frame, not one each.
     """
     threads: dict[str, list[dict]] = {}
-    made = rows[rows["kind"] == "s"].sort_values(["block", "made_at", "made_id"])
+    made = rows[rows["kind"] == "s"].sort_values(["block", "made_batch", "made_at", "made_id"])
     for r in made.itertuples(index=False):
         threads.setdefault(r.block, []).append(
             {"term_key": r.term_key, "thread_id": int(r.thread_id), "min_id": int(r.min_id),
-             "max_id": int(r.max_id), "made_at": r.made_at, "made_id": int(r.made_id)})
+             "max_id": int(r.max_id), "made_batch": int(r.made_batch), "made_at": r.made_at,
+             "made_id": int(r.made_id)})
     out = {name: [] for name in FOLD_OUT.names}
     new = rows[rows["kind"] == "t"].sort_values(["block", "last_updated", "ticket_id"])
     for t in new.itertuples(index=False):
@@ -54,21 +58,21 @@ def fold_thread_blocks(rows: pd.DataFrame, band: int) -> pd.DataFrame:
         home = next((x for x in own if x["min_id"] - band <= tid <= x["max_id"] + band), None)
         if home is None:
             home = {"term_key": t.term_key, "thread_id": tid, "min_id": tid, "max_id": tid,
-                    "made_at": t.last_updated, "made_id": tid}
+                    "made_batch": batch_id, "made_at": t.last_updated, "made_id": tid}
             own.append(home)
         home["min_id"], home["max_id"] = min(home["min_id"], tid), max(home["max_id"], tid)
         for name, value in (("kind", "l"), ("term_key", t.term_key), ("ticket_id", tid),
                             ("thread_id", home["thread_id"]), ("min_id", None), ("max_id", None),
-                            ("made_at", None), ("made_id", None)):
+                            ("made_batch", None), ("made_at", None), ("made_id", None)):
             out[name].append(value)
     for own in threads.values():
         for x in own:
             out["kind"].append("s")
             out["ticket_id"].append(None)
-            for name in ("term_key", "thread_id", "min_id", "max_id", "made_at", "made_id"):
+            for name in ("term_key", "thread_id", "min_id", "max_id", "made_batch", "made_at", "made_id"):
                 out[name].append(x[name])
     frame = pd.DataFrame(out, columns=FOLD_OUT.names)
-    for name in ("ticket_id", "thread_id", "min_id", "max_id", "made_id"):
+    for name in ("ticket_id", "thread_id", "min_id", "max_id", "made_batch", "made_id"):
         frame[name] = frame[name].astype("Int64")
     frame["made_at"] = pd.to_datetime(frame["made_at"])
     return frame
@@ -87,13 +91,15 @@ def link_batch(store: Store, rows: DataFrame, batch_id: int, settings: Settings
     fresh = tickets.join(done, "ticket_id", "left_anti").checkpoint(eager=True)
     alone = fresh.where(F.col("term_key") == "").select("ticket_id", F.col("ticket_id").alias("thread_id"))
     keyed = fresh.where(F.col("term_key") != "")
-    prior = store.read("threads", OUTPUTS["threads"]).where(F.col("batch_id") < batch_id)
-    threads = (latest_version(prior, ["thread_id"]).drop("batch_id")
-               .join(keyed.select("term_key").distinct(), "term_key", "left_semi"))
+    # A thread keeps its token key, so only the versions of the batch's keys
+    # are read before the latest version of each thread is taken.
+    prior = (store.read("threads", OUTPUTS["threads"]).where(F.col("batch_id") < batch_id)
+             .join(keyed.select("term_key").distinct(), "term_key", "left_semi"))
+    threads = latest_version(prior, ["thread_id"]).drop("batch_id")
     both = (keyed.select(F.lit("t").alias("kind"), "term_key", "ticket_id", "last_updated",
                          F.col("ticket_id").alias("lo"), F.col("ticket_id").alias("hi"))
             .unionByName(threads.select(F.lit("s").alias("kind"), "term_key", "thread_id", "min_id", "max_id",
-                                        "made_at", "made_id", F.col("min_id").alias("lo"),
+                                        "made_batch", "made_at", "made_id", F.col("min_id").alias("lo"),
                                         F.col("max_id").alias("hi")), allowMissingColumns=True))
     # Tickets and threads of one token key can only meet within an island of
     # close ids, so islands are folded independently; many small islands
@@ -105,7 +111,7 @@ def link_batch(store: Store, rows: DataFrame, batch_id: int, settings: Settings
     buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folded = (blocks.withColumn("_bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
               .select("_bucket", "block", *FOLD_IN)
-              .groupBy("_bucket").applyInPandas(lambda pdf: fold_thread_blocks(pdf.drop(columns=["_bucket"]), band),
+              .groupBy("_bucket").applyInPandas(lambda pdf: fold_thread_blocks(pdf.drop(columns=["_bucket"]), band, batch_id),
                                                 FOLD_OUT))
     folded = folded.checkpoint(eager=True)
     links = folded.where(F.col("kind") == "l").select("ticket_id", "thread_id").unionByName(alone)
