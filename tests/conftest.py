@@ -42,3 +42,23 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+def odd_dir() -> str | None:
+    """The folder of odd rows (nulls, repeated rows and keys), when present
+    next to the scale folders or inside the test-data folder."""
+    root = data_root().rstrip("/")
+    for candidate in (os.path.join(root, "odd"), os.path.join(os.path.dirname(root), "odd")):
+        if os.path.isdir(candidate):
+            return candidate
+    return None
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def any_dir(request) -> str:
+    if request.param == "odd":
+        folder = odd_dir()
+        if folder is None:
+            pytest.skip("no folder of odd rows")
+        return folder
+    return os.path.join(data_root(), request.param)

@@ -47,8 +47,8 @@ def sequential_correlation(tickets, issues, kept, band):
     return out
 
 
-def test_correlation_equals_sequential_model(spark, small_dir):
-    t = Tables(spark, small_dir)
+def test_correlation_equals_sequential_model(spark, any_dir):
+    t = Tables(spark, any_dir)
     mark = read_mark(t.feed_marks, DEFAULT.feed)
     changed = (feed.queue_tickets(t.raw_tickets, DEFAULT.feed).where(F.col("last_updated") > F.lit(mark))
                .select("ticket_id", "subject", "last_updated"))
@@ -75,9 +75,9 @@ def test_correlation_equals_sequential_model(spark, small_dir):
     assert got == want
 
 
-def test_stream_threads_equal_sequential_model(spark, small_dir):
-    got = {r["ticket_id"]: r["thread_id"] for r in threads.stream_correlate(spark, small_dir).collect()}
-    rows = (Tables(spark, small_dir).raw_tickets.where(F.col("queue") == DEFAULT.feed)
+def test_stream_threads_equal_sequential_model(spark, any_dir):
+    got = {r["ticket_id"]: r["thread_id"] for r in threads.stream_correlate(spark, any_dir).collect()}
+    rows = (Tables(spark, any_dir).raw_tickets.where(F.col("queue") == DEFAULT.feed)
             .select(tx.ticket_number("id").alias("ticket_id"), "subject",
                     tx.parse_ticket_time("last_updated").alias("last_updated"))
             .where(F.col("ticket_id").isNotNull() & F.col("last_updated").isNotNull())
@@ -111,10 +111,10 @@ def test_stream_threads_rerun_relinks_nothing(spark, small_dir):
     assert store.read("links", threads.LINKS).count() == first
 
 
-def test_components_equal_union_find(spark, small_dir):
+def test_components_equal_union_find(spark, any_dir):
     got = {r["term_key"]: (r["component"], r["component_size"])
-           for r in issue_jobs.subject_match_components(spark, small_dir).collect()}
-    keys = sorted({r["term_key"] for r in ticket_subjects(Tables(spark, small_dir).raw_tickets, DEFAULT.feed)
+           for r in issue_jobs.subject_match_components(spark, any_dir).collect()}
+    keys = sorted({r["term_key"] for r in ticket_subjects(Tables(spark, any_dir).raw_tickets, DEFAULT.feed)
                    .select(F.array_join("terms", " ").alias("term_key")).collect() if r["term_key"]})
     parent = {k: k for k in keys}
 

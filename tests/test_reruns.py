@@ -10,8 +10,8 @@ from deskline.plans.state import DeskState, fresh_store
 from deskline.streaming import feeds, notify
 
 
-def test_sync_rerun_and_replay_add_nothing(spark, small_dir):
-    state = DeskState(spark, small_dir, fresh_store(spark, "sync-test"))
+def test_sync_rerun_and_replay_add_nothing(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "sync-test"))
     first = sync.run_sync(state)
     comments = state.stored("comments").count()
     links = state.stored("links").count()
@@ -27,8 +27,8 @@ def test_sync_rerun_and_replay_add_nothing(spark, small_dir):
     assert state.stored("links").groupBy("ticket_id").count().where("count > 1").count() == 0
 
 
-def test_reply_rerun_sends_nothing(spark, small_dir):
-    state = DeskState(spark, small_dir, fresh_store(spark, "reply-test"))
+def test_reply_rerun_sends_nothing(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "reply-test"))
     first = reply.run_reply(state)
     sent = state.stored("outbox").where(F.col("batch_id") == first).count()
     assert sent > 0
