@@ -29,6 +29,7 @@ OUTPUTS: dict[str, T.StructType] = {
     "links": _schema(("ticket_id", L), ("issue_key", S)),
     "watchers": _schema(("issue_key", S), ("name", S)),
     "marks": _schema(("feed", S), ("mark", T.TimestampType())),
+    "batch_marks": _schema(("feed", S), ("mark", T.TimestampType())),
     "outbox": _schema(("issue_key", S), ("ticket_id", L), ("action", S), ("cc", S), ("bcc", S), ("text", S)),
     "tickets": _schema(("ticket_id", L), ("queue", S), ("subject", S), ("requestors", S),
                        ("created", T.TimestampType()), ("last_updated", T.TimestampType())),

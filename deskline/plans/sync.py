@@ -87,18 +87,22 @@ def unique_new_keys(linked: DataFrame, issues: DataFrame, batch: int) -> DataFra
 
 
 def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime | None = None,
-             as_of: dt.datetime | None = None, lookback_days: int | None = None, job: str = "sync") -> int:
+             as_of: dt.datetime | None = None, lookback_days: int | None = None, job: str = "sync",
+             feed_rows: DataFrame | None = None, marks_table: str = "marks") -> int:
     """One sync run; returns the committed batch id.
 
     ``mark`` overrides the stored mark (a replay passes the epoch);
-    ``as_of`` and ``lookback_days`` bound the feed scan.  Tickets already
-    linked keep their issue and entries already posted are skipped, so a
-    rerun or replay adds only what is missing.
+    ``as_of`` and ``lookback_days`` bound the feed scan.  ``feed_rows``
+    replaces the whole polled feed with some of its rows (one micro-batch of
+    a stream), and ``marks_table`` names where the run's next mark goes.
+    Tickets already linked keep their issue and entries already posted are
+    skipped, so a rerun or replay adds only what is missing.
     """
     t, store = state.tables, state.store
     batch = store.next_batch()
     old_mark = state.mark(settings.feed) if mark is None else mark
-    changed = feed.queue_tickets(t.raw_tickets, settings.feed).where(F.col("last_updated") > ts_lit(old_mark))
+    rows = t.raw_tickets if feed_rows is None else feed_rows
+    changed = feed.queue_tickets(rows, settings.feed).where(F.col("last_updated") > ts_lit(old_mark))
     if as_of is not None and lookback_days is not None:
         changed = feed.scan_ticket_feed(changed, settings.feed, as_of, lookback_days)
     changed = changed.checkpoint(eager=True)
@@ -111,7 +115,7 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     linked = unique_new_keys(linked, issues, batch).checkpoint(eager=True)
 
     opened = changed.join(linked.where("is_new").select("ticket_id", "issue_key"), "ticket_id").checkpoint(eager=True)
-    created = new_issue_rows(opened, t.raw_tickets, t.ticket_history, t.directory_users, settings)
+    created = new_issue_rows(opened, rows, t.ticket_history, t.directory_users, settings)
     created = created.checkpoint(eager=True)
 
     survivors = (t.ticket_history.join(changed.select("ticket_id"), "ticket_id", "left_semi")
@@ -145,7 +149,8 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     store.write("posted", batch, posted.select("txn_id", "issue_key", "comment_id"))
     store.write("links", batch, new_links)
     store.write("watchers", batch, watchers)
-    store.write("marks", batch, state.spark.createDataFrame([(settings.feed, new_mark)], "feed string, mark timestamp"))
+    store.write(marks_table, batch,
+                state.spark.createDataFrame([(settings.feed, new_mark)], "feed string, mark timestamp"))
     store.commit(batch, job)
     return batch
 

@@ -93,3 +93,20 @@ def test_stream_threads_keep_state_across_batches(spark, small_dir):
             home["lo"], home["hi"] = min(home["lo"], tid), max(home["hi"], tid)
             want[tid] = home["id"]
     assert got == want
+
+
+def test_stream_sync_rerun_adds_nothing(spark, small_dir):
+    from deskline.streaming import sync as stream_sync
+
+    folder = split_folder(small_dir, "raw_tickets", 3)
+    store = fresh_store(spark, "sync-batches")
+    stream_sync.stream_sync_into(spark, folder, store)
+    state = DeskState(spark, folder, store)
+    comments, links = state.stored("comments").count(), state.stored("links").count()
+    assert comments > 0 and links > 0
+    assert state.stored("links").groupBy("ticket_id").count().where("count > 1").count() == 0
+    old = state.tables.feed_marks.where("feed = 'support'").first()["mark"].replace(tzinfo=None)
+    assert state.mark("support").replace(tzinfo=None) >= old
+    stream_sync.stream_sync_into(spark, folder, store)
+    assert state.stored("comments").count() == comments
+    assert state.stored("links").count() == links
