@@ -83,6 +83,15 @@ def first_resolution(resolutions: DataFrame, name_part: str) -> DataFrame:
             .select(F.lit(name_part).alias("_want"), "r.*"))
 
 
+def resolution_choice(resolutions: DataFrame, name_part: str) -> tuple[str, str] | None:
+    """(id, name) of the first resolution by position whose name contains
+    ``name_part``, or None.  Resolutions are a fixed dimension, so this is
+    one small read; using the values as literals keeps the jobs free of a
+    join against a single row."""
+    row = first_resolution(resolutions, name_part).first()
+    return None if row is None else (row["resolution_id"], row["resolution"])
+
+
 def workflow_requests(issues: DataFrame, links: DataFrame, entries: DataFrame, marker: str,
                       transitions: DataFrame, transition_name: str) -> DataFrame:
     """Issues with a linked ticket's new entry whose action contains
@@ -101,9 +110,12 @@ def resolve_requests(issues: DataFrame, links: DataFrame, entries: DataFrame, tr
     """Issues to resolve because a linked ticket's new history says
     `resolved`, with the transition and resolution to use."""
     asked = workflow_requests(issues, links, entries, "resolved", transitions, settings.resolve_transition)
-    res = bounded_broadcast(first_resolution(resolutions, settings.resolve_resolution))
-    return (asked.withColumn("_want", F.lit(settings.resolve_resolution)).join(res, "_want")
-            .select("issue_key", "transition_id", "to_status", "resolution_id", "resolution"))
+    chosen = resolution_choice(resolutions, settings.resolve_resolution)
+    if chosen is None:
+        asked, chosen = asked.where(F.lit(False)), (None, None)
+    return asked.select("issue_key", "transition_id", "to_status",
+                        F.lit(chosen[0]).cast("string").alias("resolution_id"),
+                        F.lit(chosen[1]).cast("string").alias("resolution"))
 
 
 def reopen_requests(issues: DataFrame, links: DataFrame, entries: DataFrame, transitions: DataFrame,
