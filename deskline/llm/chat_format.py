@@ -12,6 +12,7 @@ is parsed and compared as a whole.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,16 +42,23 @@ def rendered(role: Column, text: Column) -> Column:
     return F.concat(F.lit(START), role, F.lit(SEPARATOR), text, F.lit(END))
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body's own lambdas read it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def parsed(transcript: Column) -> Column:
     """The turns of a transcript, an array of (role, text), or null where it breaks the grammar."""
-    marks = F.regexp_extract_all(transcript, F.lit(_ANY), F.lit(0))
-    between = F.split(transcript, _ANY, -1)
-    n = F.floor(F.size(marks) / 3).cast("int")
-    turns = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
-        unescaped(F.get(between, i * 3 + 1)).alias("role"), unescaped(F.get(between, i * 3 + 2)).alias("text")))
-    valid = ((marks == F.flatten(F.array_repeat(F.array(F.lit(START), F.lit(SEPARATOR), F.lit(END)), n)))
-             & F.forall(F.sequence(F.lit(0), n), lambda i: F.get(between, i * 3) == ""))
-    return F.when((n > 0) & valid, turns)
+    def turns(parts: Column) -> Column:
+        marks, between = parts["marks"], parts["between"]
+        n = F.floor(F.size(marks) / 3).cast("int")
+        valid = ((marks == F.flatten(F.array_repeat(F.array(F.lit(START), F.lit(SEPARATOR), F.lit(END)), n)))
+                 & F.forall(F.sequence(F.lit(0), n), lambda i: F.get(between, i * 3) == ""))
+        return F.when((n > 0) & valid, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
+            unescaped(F.get(between, i * 3 + 1)).alias("role"), unescaped(F.get(between, i * 3 + 2)).alias("text"))))
+
+    return _bound(F.struct(F.regexp_extract_all(transcript, F.lit(_ANY), F.lit(0)).alias("marks"),
+                           F.split(transcript, _ANY, -1).alias("between")), turns)
 
 
 def _spans(turns: Column) -> Column:

@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 RESULT = "page_id long, host string, path string, rule string, verdict string"
@@ -54,12 +54,12 @@ def rule_expression(pattern: str) -> re.Pattern[str]:
     return re.compile(rf"(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", re.DOTALL)
 
 
-def _count_words(batches: Iterator[pd.DataFrame], words: frozenset[str]) -> Iterator[pd.DataFrame]:
+def _count_words(batches: Iterator[pa.RecordBatch], words: frozenset[str]) -> Iterator[pa.RecordBatch]:
     seen: Counter[str] = Counter()
     for batch in batches:
-        for url in batch["url"]:
+        for url in batch["url"].to_pylist():
             seen.update(words.intersection(_WORD.findall("".join(host_and_path(url)))))
-    yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+    yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
 
 def rule_index(urls: DataFrame, rules: Iterable[Rule]) -> dict[str, list[tuple[Rule, re.Pattern[str]]]]:
@@ -69,7 +69,7 @@ def rule_index(urls: DataFrame, rules: Iterable[Rule]) -> dict[str, list[tuple[R
     """
     rules = list(rules)
     words = frozenset(w for r in rules for w in required_words(r.pattern))
-    counts = urls.select("url").mapInPandas(lambda b: _count_words(b, words), "word string, n long")
+    counts = urls.select("url").mapInArrow(lambda b: _count_words(b, words), "word string, n long")
     n = {r["word"]: r["n"] for r in counts.groupBy("word").agg({"n": "sum"}).toDF("word", "n").collect()}
     index: dict[str, list[tuple[Rule, re.Pattern[str]]]] = {}
     for rule in rules:
@@ -88,20 +88,19 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow")
     """
     index = rule_index(pages, rules)
 
-    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for url in batch["url"]:
+            for url in batch["url"].to_pylist():
                 host, path = host_and_path(url)
                 found = [rule for word in set(_WORD.findall(host + path)) if word in index
                          for rule, expression in index[word] if expression.match(host + path)]
                 best = min(found, key=lambda r: (-len(r.pattern), r.pattern, r.verdict), default=None)
                 rows.append((host, path, best and best.pattern, best.verdict if best else default))
-            out = pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"], dtype=object)
-            out.insert(0, "page_id", batch["page_id"].array)
-            yield out
+            columns = [pa.array([r[i] for r in rows], pa.string()) for i in range(4)]
+            yield pa.record_batch([batch["page_id"], *columns], ["page_id", "host", "path", "rule", "verdict"])
 
-    return pages.select("page_id", "url").mapInPandas(judged, RESULT)
+    return pages.select("page_id", "url").mapInArrow(judged, RESULT)
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
