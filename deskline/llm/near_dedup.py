@@ -134,33 +134,59 @@ def _best_first_member(members: DataFrame, limits: dict[int, int]) -> DataFrame:
         (-F.col("best.col2")).alias("a"), "b")
 
 
-def _across_components(members: DataFrame, limits: dict[int, int]) -> DataFrame:
-    """(a, b): surviving candidates of different components, from buckets that hold several."""
+def _across_components(members: DataFrame, docs: DataFrame, threshold: int, limits: dict[int, int]) -> DataFrame:
+    """(a, b): confirmed links between documents of different components, enough to join all that links join.
+
+    Buckets that hold several components are merged where they share
+    documents, so that a document's shingles are sent once a tile.
+    """
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         component, doc, part = (rows[c].to_numpy() for c in ("component", "doc_id", "part"))
         one, two = (np.arange(len(doc)),) * 2 if part[0] < 0 else (np.flatnonzero(part == 0), np.flatnonzero(part == 1))
         differ = component[one][:, None] != component[two][None, :]
-        if part[0] < 0:
-            differ = np.triu(differ)
-        a, b = np.nonzero(differ)
+        a, b = np.nonzero(np.triu(differ) if part[0] < 0 else differ)
         if not len(a):
             return None
         sketch = _values(rows["sketch"], np.uint32)
-        kept, _ = surviving(sketch, sketch, one[a], two[b], limits)
-        x, y = doc[one[a[kept]]], doc[two[b[kept]]]
-        return pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
-
-    several = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("bucket"))
-    tiles = in_tiles(members.join(several, "bucket", "left_semi"), "bucket", "doc_id", TILE_ROWS)
-    return map_groups(tiles, "tile", compare, "a long, b long").distinct()
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets share ``threshold`` percent of their union.
-
-    The sets of all partners of a document pass by its own set one at a time.
-    """
+        kept, agree = surviving(sketch, sketch, one[a], two[b], limits)
+        sets = [np.frombuffer(data, np.uint64) for data in rows["shingles"].to_pylist()]
+        joined = {c: c for c in component.tolist()}
+
+        def top(c: int) -> int:
+            while joined[c] != c:
+                joined[c] = c = joined[joined[c]]
+            return c
+
+        links = []
+        for pair in kept[np.argsort(-agree, kind="stable")]:
+            i, j = one[a[pair]], two[b[pair]]
+            x, y = top(int(component[i])), top(int(component[j]))
+            if x != y and linked(sets[i], sets[j], threshold):
+                joined[x] = y
+                links.append((doc[i], doc[j]))
+        return pa.record_batch([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    several = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.min("doc_id").alias("a")).where("low < high").select("bucket", "a"))
+    stars = stored(members.join(several, "bucket").select("a", F.col("doc_id").alias("b"), "component", "sketch")
+                   .dropDuplicates(["a", "b"]), "stars")
+    clusters = components(stars.select("a", "b"))
+    rows = (stars.dropDuplicates(["b"]).join(clusters, stars["b"] == clusters["node"])
+            .select(F.col("b").alias("doc_id"), stars["component"], "sketch", clusters["component"].alias("cluster")))
+    tiles = in_tiles(rows, "cluster", "doc_id", TILE_ROWS)
+    full = _shingles(docs, rows.select("doc_id"))
+    return map_groups(tiles.join(full, "doc_id"), "tile", compare, "a long, b long")
+
+
+def linked(one: np.ndarray, other: np.ndarray, threshold: int) -> bool:
+    """Whether two sorted sets share ``threshold`` percent of their union."""
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    shared = int((one[at] == other).sum())
+    return 100 * shared >= threshold * (len(one) + len(other) - shared)
+
+
+def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``ids``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -169,6 +195,15 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
                 yield pa.record_batch([batch["doc_id"].slice(part.start, len(rows)), pa.array(rows, pa.binary())],
                                       ["doc_id", "shingles"])
 
+    some = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    return stored(some.mapInArrow(sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingles")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets share ``threshold`` percent of their union.
+
+    The sets of all partners of a document pass by its own set one at a time.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, own = None, np.zeros(0, np.uint64)
         for batch in batches:
@@ -178,15 +213,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
                 if b is None:
                     head, own = a, other
                 elif a == head:
-                    at = np.minimum(np.searchsorted(own, other), len(own) - 1)
-                    shared = int((own[at] == other).sum())
-                    if 100 * shared >= threshold * (len(own) + len(other) - shared):
+                    if linked(own, other, threshold):
                         out.append((a, b))
             yield pa.record_batch([pa.array([p[i] for p in out], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-                  .mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    full = _shingles(docs, ids)
     share = F.pmod(F.xxhash64("b"), F.lit(16)).alias("share")  # a document with very many partners is several tasks
     partners = pairs.select("a", share, "b")
     heads = partners.select("a", "share").distinct().withColumn("b", F.lit(None).cast("long"))
@@ -223,7 +255,7 @@ def near_copies(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     known = components(first_links)
     labelled = members.join(known, members["doc_id"] == known["node"], "left").select(
         "bucket", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component"))
-    more_links = _confirmed(stored(_across_components(labelled, limits), "pairs"), docs, threshold)
+    more_links = _across_components(labelled, docs, threshold, limits)
     reached = components(first_links.unionByName(more_links))
 
     whole = classes.join(reached, classes["doc_id"] == reached["node"], "left").select(
