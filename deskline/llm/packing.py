@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from deskline.llm.scratch import stored
 from deskline.llm.tokens import WordEncoder, tokenizer_file
+from deskline.llm.words import chunks
 
 CAPACITY = 4096
 END_ID = 1
@@ -130,14 +131,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                             ("length", pa.int64()), ("ids_crc32", pa.int64())])
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py()) + END_ID.to_bytes(4, "little")
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema) \
-                if rows else schema.empty_table().to_batches(1)[0]
+            ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+            for part in chunks(texts):
+                encoder.learn(texts[part])
+                rows = []
+                for doc_id, text in zip(ids[part], texts[part]):
+                    tokens = encoder.encode(text) + END_ID.to_bytes(4, "little")
+                    for piece, at in enumerate(range(0, len(tokens), 4 * capacity)):
+                        some = tokens[at:at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(some) // 4, zlib.crc32(some)))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 

@@ -9,10 +9,14 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept between batches; the store is emptied when it is full.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 400_000
+#: New words are encoded in strings of so many, with a mark between them that has one id.
+JOINED = 64
+_MARK = "\x01"
 #: Python takes these as white space, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -26,24 +30,41 @@ class WordEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit bytes, without special tokens."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = np.uint32(self.tokenizer.encode(_MARK, add_special_tokens=False).ids[0])
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        for word, ids in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in ids.ids)
+    def learn(self, texts: list[str | None]) -> None:
+        """Encode the words of ``texts`` that are new, all at once."""
+        words = {w for t in texts if t for w in t.split()}
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known.clear()
+            new = words
+        plain = [w for w in new if _MARK not in w]
+        for at in range(0, len(plain), JOINED):
+            some = plain[at:at + JOINED]
+            ids = np.array(self.tokenizer.encode(f" {_MARK} ".join(some), add_special_tokens=False).ids, "<u4")
+            cuts = [-1, *np.flatnonzero(ids == self.mark).tolist(), len(ids)]
+            data = ids.tobytes()
+            for word, start, end in zip(some, cuts[:-1], cuts[1:], strict=True):
+                self.known[word] = data[4 * start + 4:4 * end]
+        for word in new.difference(plain):
+            self.known[word] = self._ids(word)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a missing text has none."""
         if not text:
             return b""
         if _SEPARATORS.search(text):
-            return b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return self._ids(text)
         words = text.split()
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > KEPT_WORDS:
-                self.known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self.learn([text])
+            return b"".join(map(self.known.__getitem__, words))
