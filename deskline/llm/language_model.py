@@ -4,7 +4,7 @@ The model reads the subword ids of a public tokenizer.  Ids fall into classes:
 the most frequent ones have a class each, the others share classes of about
 equal weight.  The next class depends on the class before it and, through one
 head of self-attention, on the ``WINDOW`` ids before it; the id then depends on
-its class.  Windows overlap, and each token is scored once, in the window where
+its class and on the class before.  Windows overlap, and each token is scored once, in the window where
 it has the longest past.
 
 Counts of words, ids and neighbouring classes cover the whole training corpus.
@@ -32,7 +32,9 @@ from deskline.llm.words import chunks, hash_words
 VOCABULARY = 49408
 #: Stands before and after each text.
 END = 49407
-CLASSES, OWN_CLASSES = 128, 96
+CLASSES, OWN_CLASSES = 192, 160
+#: Weight of an id's overall rate against what followed a class.
+PRIOR = 20
 WINDOW, STRIDE, WIDTH = 32, 16, 16
 TRAIN_EVERY = 16
 #: Words that make up at least this part of all tokens are looked up in memory: at most its inverse.
@@ -45,7 +47,7 @@ _END_WORD = -1  # counts as a word of its own
 
 class Vocabulary(NamedTuple):
     classes: np.ndarray  # of each id
-    within: np.ndarray  # log10 probability of each id in its class
+    within: np.ndarray  # probability of each id in its class
 
 
 def held_out(doc_id: Column) -> Column:
@@ -62,7 +64,7 @@ def make_vocabulary(counts: np.ndarray) -> Vocabulary:
     weight = np.cumsum(counts[rest] + 0.5)
     classes[rest] = OWN_CLASSES + np.minimum(weight / weight[-1] * (CLASSES - OWN_CLASSES), CLASSES - OWN_CLASSES - 1).astype(np.int64)
     total = np.bincount(classes, counts + 0.5, CLASSES)
-    return Vocabulary(classes, np.log10((counts + 0.5) / total[classes]))
+    return Vocabulary(classes, (counts + 0.5) / total[classes])
 
 
 def windows(ids: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,6 +136,18 @@ def first_weights() -> dict[str, np.ndarray]:
     return {n: (np.zeros(s) if n == "out" else rng.normal(0, 0.3, s)).astype(np.float32) for n, s in SHAPES.items()}
 
 
+def by_class(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Counts of ids after each class as counts of classes."""
+    return np.stack([np.bincount(classes, row, CLASSES) for row in counts])
+
+
+def log_within(counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """log10 probability of each id in its class, after each class."""
+    rate = PRIOR * vocabulary.within
+    return np.stack([np.log10((row + rate) / (np.bincount(vocabulary.classes, row, CLASSES) + PRIOR)[vocabulary.classes])
+                     .astype(np.float32) for row in counts])
+
+
 def log_pairs(counts: np.ndarray) -> np.ndarray:
     """Natural log-probability of a class after each class, smoothed by the classes' own rates."""
     rate = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * CLASSES)
@@ -141,21 +155,21 @@ def log_pairs(counts: np.ndarray) -> np.ndarray:
 
 
 def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(i, total, weight): counts of neighbouring classes, then trained weights times the number of windows seen."""
-    counts, chosen, seen = np.zeros(CLASSES * CLASSES), [], 0
+    """(i, total, weight): counts of ids after each class, then trained weights times the number of windows seen."""
+    counts, chosen, seen = np.zeros(CLASSES * VOCABULARY, np.int32), [], 0
     for batch in batches:
         for at in range(0, len(batch), 256):
             ids = [np.frombuffer(x, np.uint16).astype(np.int64) for x in batch["ids"].slice(at, 256).to_pylist()]
             past, following, _ = windows(ids, classes)
             before, known = past[:, WINDOW - STRIDE:], following >= 0
-            counts += np.bincount(before[known] * CLASSES + classes[following[known]], minlength=len(counts))
+            np.add.at(counts, before[known] * VOCABULARY + following[known], 1)
             some = np.arange(seen % TRAIN_EVERY, len(past), TRAIN_EVERY)
             chosen.append((past[some].astype(np.uint8), np.where(known[some], classes[following[some]], -1).astype(np.int16)))
             seen += len(past)
     if not seen:
         return
     past, target = (np.concatenate(x) for x in zip(*chosen))
-    p, pairs = first_weights(), log_pairs(counts.reshape(CLASSES, CLASSES))
+    p, pairs = first_weights(), log_pairs(by_class(counts.reshape(CLASSES, VOCABULARY), classes))
     first, second = ({n: np.zeros_like(x) for n, x in p.items()} for _ in range(2))
     order = np.random.default_rng(6).permutation(len(past))
     for step, at in enumerate(range(0, len(order), 128), 1):
@@ -172,30 +186,34 @@ def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[p
                           ["i", "total", "weight"])
 
 
-def train_model(encoded: DataFrame, classes: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Weights averaged over all tasks, and log-probabilities of neighbouring classes over the corpus."""
-    sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, classes), "i long, total double, weight double")
+def train_model(encoded: DataFrame, vocabulary: Vocabulary) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Weights averaged over all tasks; log-probabilities of classes, and of ids in them, after each class."""
+    sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, vocabulary.classes), "i long, total double, weight double")
             .groupBy("i").agg(F.sum("total").alias("total"), F.sum("weight").alias("weight")).toArrow())
-    size = CLASSES * CLASSES + sum(a * b for a, b in SHAPES.values())
-    total, weight = np.zeros(size), np.ones(size)
-    i = sums["i"].to_numpy()
-    total[i], weight[i] = sums["total"].to_numpy(), sums["weight"].to_numpy()
-    p, at = first_weights(), CLASSES * CLASSES
+    i, total, weight = (sums[c].to_numpy() for c in ("i", "total", "weight"))
+    at = CLASSES * VOCABULARY
+    counts = np.zeros(at, np.float32)
+    counts[i[i < at]] = total[i < at]
+    counts = counts.reshape(CLASSES, VOCABULARY)
+    means = np.zeros(sum(a * b for a, b in SHAPES.values()), np.float32)
+    means[i[i >= at] - at] = total[i >= at] / weight[i >= at]
+    p, at = {}, 0
     for n, (a, b) in SHAPES.items():
-        if len(i):
-            p[n] = (total[at:at + a * b] / weight[at:at + a * b]).reshape(a, b).astype(np.float32)
+        p[n] = means[at:at + a * b].reshape(a, b)
         at += a * b
-    return p, log_pairs(total[:CLASSES * CLASSES].reshape(CLASSES, CLASSES))
+    return p, log_pairs(by_class(counts, vocabulary.classes)), log_within(counts, vocabulary)
 
 
-def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.ndarray], pairs: np.ndarray) -> np.ndarray:
+def text_scores(ids: list[np.ndarray], classes: np.ndarray, p: dict[str, np.ndarray], pairs: np.ndarray,
+                within: np.ndarray) -> np.ndarray:
     """log10 probability of each text and its end."""
-    past, following, document = windows(ids, vocabulary.classes)
+    past, following, document = windows(ids, classes)
     out = np.zeros(len(ids))
     for at in range(0, len(past), 256):
         scores, nxt = forward(p, pairs, past[at:at + 256])["scores"], following[at:at + 256]
         known, safe = nxt >= 0, np.maximum(nxt, 0)
-        found = np.take_along_axis(scores, vocabulary.classes[safe][..., None], 2)[..., 0] / np.log(10) + vocabulary.within[safe]
+        found = (np.take_along_axis(scores, classes[safe][..., None], 2)[..., 0] / np.log(10)
+                 + within[np.minimum(past[at:at + 256, WINDOW - STRIDE:], CLASSES - 1), safe])
         out += np.bincount(document[at:at + 256], (found * known).sum(1), len(ids))
     return out
 
@@ -292,14 +310,14 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     encoded = stored(docs.mapInArrow(lambda b: _encode(b, tokenizer), "doc_id long, held_out boolean, ids binary"), "ids")
     learnt = encoded.where("not held_out")
     vocabulary = make_vocabulary(_id_counts(learnt))
-    p, pairs = train_model(learnt, vocabulary.classes)
+    p, pairs, within = train_model(learnt, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 128):
                 some = batch.slice(at, 128)
                 ids = [np.frombuffer(x, np.uint16).astype(np.int64) for x in some["ids"].to_pylist()]
-                yield pa.record_batch([some["doc_id"], some["held_out"], pa.array(text_scores(ids, vocabulary, p, pairs))],
+                yield pa.record_batch([some["doc_id"], some["held_out"], pa.array(text_scores(ids, vocabulary.classes, p, pairs, within))],
                                       ["doc_id", "held_out", "score"])
 
     scored = encoded.mapInArrow(run, "doc_id long, held_out boolean, score double")
