@@ -138,7 +138,7 @@ def gap_islands(rows: DataFrame, group: str, lo: str, hi: str, gap: int, width:
             .drop("_b", "_s", "_local", "_head"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node of each node's connected
     component.  ``nodes`` has a string column ``node``; ``edges`` has ``a``
     and ``b`` and is read as undirected.
@@ -156,7 +156,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ends = both.select(F.col("a").alias("node"))
     labels = (nodes.select("node").unionByName(ends).distinct()
               .select(F.col("node").alias("a"), F.col("node").alias("label")).checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:  # labels only get smaller, so this ends
         offered = both.join(labels, "a").select(F.col("b").alias("a"), "label", F.lit(None).cast("string").alias("_old"))
         best = (labels.withColumn("_old", F.col("label")).unionByName(offered)
                 .groupBy("a").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
@@ -167,7 +167,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
                 .checkpoint(eager=True))
         labels = step.select("a", "label")
         if step.where("_moved").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"component labels still changing after {max_rounds} rounds")
-    return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))
+            return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))

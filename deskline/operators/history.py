@@ -64,7 +64,7 @@ def high_water_mark(feed_marks: DataFrame, history: DataFrame, ticket_queues: Da
 def suppress_echo(history: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """``is_echo``: the entry records a comment the sync bot itself added."""
     echo = F.coalesce(F.col("description").contains(f"Comments added by {settings.bot}"), F.lit(False))
-    return dedup_history_rows(history).select("txn_id", "ticket_id", echo.alias("is_echo"))
+    return dedup_history_rows(history.drop("content")).select("txn_id", "ticket_id", echo.alias("is_echo"))
 
 
 OWNER_GIVEN_RE = r"Given to ([^ ]+) by"
@@ -86,7 +86,7 @@ def action_flags(description="description") -> list:
 
 def classify_actions(history: DataFrame) -> DataFrame:
     """Independent action flags and the new owner of each entry."""
-    return dedup_history_rows(history).select("txn_id", "ticket_id", *action_flags(),
+    return dedup_history_rows(history.drop("content")).select("txn_id", "ticket_id", *action_flags(),
                                               owner_of("description").alias("owner"))
 
 

@@ -95,14 +95,6 @@ def new_history_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.new_history_entries(t.ticket_history, hist.read_mark(t.feed_marks, DEFAULT.feed))
 
 
-def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next mark of every feed."""
-    t = Tables(spark, tables_dir)
-    queues = (t.raw_tickets.select(tx.ticket_number("id").alias("ticket_id"), "queue")
-              .where(F.col("ticket_id").isNotNull()))
-    return hist.high_water_mark(t.feed_marks, t.ticket_history, queues)
-
-
 def suppress_echo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries that record the sync bot's own comments."""
     return hist.suppress_echo(Tables(spark, tables_dir).ticket_history)

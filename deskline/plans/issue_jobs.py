@@ -23,7 +23,7 @@ TRIAGE_AS_OF = dt.datetime(2024, 2, 15, 12, 0, 0, tzinfo=UTC)
 
 
 def _new_entries(t: Tables) -> DataFrame:
-    return hist.new_history_entries(t.ticket_history, hist.read_mark(t.feed_marks, DEFAULT.feed))
+    return hist.new_history_entries(t.ticket_history.drop("content"), hist.read_mark(t.feed_marks, DEFAULT.feed))
 
 
 # --- linkage ---------------------------------------------------------------
@@ -100,7 +100,7 @@ def assign_reporter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assignment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignee changes recorded by history entries."""
     t = Tables(spark, tables_dir)
-    entries = feed.dedup_history_rows(t.ticket_history)
+    entries = feed.dedup_history_rows(t.ticket_history.drop("content"))
     return identity.assignment_events(entries, t.directory_users, t.user_aliases)
 
 
@@ -172,13 +172,6 @@ def issue_acted_upon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.issue_acted_upon(lifecycle.filter_stale_issues(t.issues, TRIAGE_AS_OF), t.issue_comments)
 
 
-def triage_stale_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolution, transition and message of every stale issue."""
-    t = Tables(spark, tables_dir)
-    return lifecycle.triage_stale_issues(lifecycle.filter_stale_issues(t.issues, TRIAGE_AS_OF),
-                                         t.issue_comments, t.workflow_transitions, t.resolutions)
-
-
 # --- replies -----------------------------------------------------------------
 
 def scan_issue_scope(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskline.functions import text as tx
 from deskline.functions.time import EPOCH, ts_lit
 from deskline.operators import fold, identity, lifecycle
+from deskline.operators import history as hist
 from deskline.operators.common import in_scope
 from deskline.operators.correlate import correlate_tickets
 from deskline.operators.history import comment_body, description_links, extract_comment_headers, not_system, \
@@ -21,6 +22,7 @@ from deskline.operators.linkage import issue_id_range
 from deskline.plans.state import DeskState, fresh_store
 from deskline.settings import DEFAULT, Settings
 from deskline.sources import feed
+from deskline.sources.store import latest_version
 from deskline.sources.tables import SCHEMAS
 
 
@@ -136,7 +138,7 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     affected = current.join(touched, "issue_key", "left_semi").checkpoint(eager=True)
     changes = fold.issue_changes(fresh, affected, t.directory_users, t.user_aliases, t.workflow_transitions,
                                  t.resolutions, settings)
-    inferred = identity.infer_assignee(affected, comments.unionByName(posted.drop("txn_id")), t.ticket_history,
+    inferred = identity.infer_assignee(affected, comments.unionByName(posted.drop("txn_id")), entries,
                                        t.directory_users, t.user_aliases, settings)
     folded = fold.fold_issue_state(affected, fresh, changes.checkpoint(eager=True),
                                    inferred.checkpoint(eager=True), settings)
@@ -210,6 +212,11 @@ def create_missing(state: DeskState, settings: Settings = DEFAULT) -> int:
     opened = (tickets.join(named, tickets["ticket_id"].cast("string") == named["_id"], "left_anti")
               .checkpoint(eager=True))
     created = new_issue_rows(opened, t.raw_tickets, t.ticket_history, t.directory_users, settings)
+    # A hand-made issue may hold the key already; it must not be replaced.
+    taken = state.issues().select("issue_key", F.lit(True).alias("_taken"))
+    free = F.when(F.col("_taken"), F.concat("issue_key", F.lit(f"-{batch}"))).otherwise(F.col("issue_key"))
+    created = (created.join(taken, "issue_key", "left").withColumn("issue_key", free)
+               .select(created.columns).checkpoint(eager=True))
     store.write("issues", batch, created)
     store.write("links", batch, created.select(
         F.col("custom_fields").getItem(settings.origin_field).cast("bigint").alias("ticket_id"), "issue_key"))
@@ -218,11 +225,12 @@ def create_missing(state: DeskState, settings: Settings = DEFAULT) -> int:
 
 
 def create_missing_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New issues for support tickets that no issue references yet, as written."""
+    """New issues for support tickets that no issue references yet, under the keys they ask for."""
     state = DeskState(spark, tables_dir, fresh_store(spark, "create"))
     batch = create_missing(state)
+    origin = F.col("custom_fields").getItem(DEFAULT.origin_field)
     return state.stored("issues").where(F.col("batch_id") == batch).select(
-        "issue_key", "project", "component", "issue_type", "status", "summary",
+        F.concat_ws("-", "project", origin).alias("issue_key"), "project", "component", "issue_type", "status", "summary",
         F.col("custom_fields").getItem(DEFAULT.origin_field).alias("origin_ticket"), "created", "labels")
 
 
@@ -239,7 +247,9 @@ def post_comments(state: DeskState, settings: Settings = DEFAULT) -> int:
     titles = feed.latest_per_ticket(titles, ["ticket_id", "subject", "last_updated"]).select(
         "ticket_id", tx.strip_subject_prefix("subject").alias("title"))
     placed = entries.join(description_links(state.issues()), "ticket_id").join(titles, "ticket_id", "left")
-    posted = _posted_comments(not_yet_posted(placed, state.comments()), settings)
+    done = state.stored("posted").select("txn_id", "issue_key")
+    fresh = not_yet_posted(placed, state.comments()).join(done, ["txn_id", "issue_key"], "left_anti")
+    posted = _posted_comments(fresh, settings)
     store.write("comments", batch, posted.drop("txn_id"))
     store.write("posted", batch, posted.select("txn_id", "issue_key", "comment_id"))
     store.commit(batch, "sink_comments")
@@ -268,7 +278,7 @@ def fold_issue_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = not_yet_posted(fold.issue_entries(entries, links, tickets), t.issue_comments)
     changes = fold.issue_changes(placed, t.issues, t.directory_users, t.user_aliases, t.workflow_transitions,
                                  t.resolutions)
-    inferred = identity.infer_assignee(t.issues, t.issue_comments, t.ticket_history, t.directory_users,
+    inferred = identity.infer_assignee(t.issues, t.issue_comments, entries, t.directory_users,
                                        t.user_aliases)
     return fold.fold_issue_state(t.issues, placed, changes, inferred).select(
         "issue_key", "status", "resolution", "assignee", "security_level", "labels", "updated")
@@ -291,8 +301,9 @@ def ingest_ticket_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.stored("tickets").where(F.col("batch_id") == batch).drop("batch_id")
 
 
-def triage(state: DeskState, as_of: dt.datetime, settings: Settings = DEFAULT) -> int:
-    """Resolve stale issues: write their new versions and one comment each."""
+def triage(state: DeskState, as_of: dt.datetime, settings: Settings = DEFAULT) -> DataFrame:
+    """Resolve stale issues: write their new versions and one comment each;
+    returns what was decided for each issue."""
     t, store = state.tables, state.store
     batch = store.next_batch()
     issues = state.issues().checkpoint(eager=True)
@@ -306,7 +317,33 @@ def triage(state: DeskState, as_of: dt.datetime, settings: Settings = DEFAULT) -
     store.write("issues", batch, changed)
     store.write("comments", batch, notes)
     store.commit(batch, "triage")
-    return batch
+    return outcomes
+
+
+def triage_stale_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve every stale issue; its resolution, transition and message."""
+    from deskline.plans.issue_jobs import TRIAGE_AS_OF
+
+    return triage(DeskState(spark, tables_dir, fresh_store(spark, "triage")), TRIAGE_AS_OF)
+
+
+def advance_marks(state: DeskState) -> DataFrame:
+    """Store the next mark of every feed; returns the old and new marks."""
+    t, store = state.tables, state.store
+    queues = (t.raw_tickets.select(tx.ticket_number("id").alias("ticket_id"), "queue")
+              .where(F.col("ticket_id").isNotNull()))
+    base = t.feed_marks.select("feed", "mark", F.lit(0).cast("long").alias("batch_id"))
+    current = latest_version(base.unionByName(state.stored("marks")), ["feed"])
+    marks = hist.high_water_mark(current, t.ticket_history, queues).checkpoint(eager=True)
+    batch = store.next_batch()
+    store.write("marks", batch, marks.select("feed", F.col("new_mark").alias("mark")))
+    store.commit(batch, "high_water_mark")
+    return marks
+
+
+def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next mark of every feed, as stored."""
+    return advance_marks(DeskState(spark, tables_dir, fresh_store(spark, "marks")))
 
 
 def apply_triage_to_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,24 +88,6 @@ def scan_ticket_feed(tickets: DataFrame, queue: str, as_of: dt.datetime, days: i
     return tickets.where((F.col("queue") == queue) & (F.col("last_updated") > ts_lit(since)))
 
 
-def feed_mark(feed_marks: DataFrame, feed: str, epoch: dt.datetime) -> DataFrame:
-    """The stored mark of ``feed`` as a one-row frame ``mark``; a missing row
-    or a null mark means ``epoch``."""
-    stored = feed_marks.where(F.col("feed") == feed).agg(F.max("mark").alias("mark"))
-    return stored.select(F.coalesce("mark", ts_lit(epoch)).alias("mark"))
-
-
-def filter_changed_tickets(tickets: DataFrame, mark: DataFrame, queue: str) -> DataFrame:
-    """Tickets of ``queue`` with last_updated strictly greater than the mark.
-
-    ``mark`` is a one-row frame, so the comparison is a broadcast join with a
-    single row and the filter still runs on every partition in place.
-    """
-    return (tickets.where(F.col("queue") == queue)
-            .join(F.broadcast(mark), F.col("last_updated") > F.col("mark"))
-            .drop("mark"))
-
-
 def _last_value(pairs: Column, key: str) -> Column:
     match = F.filter(pairs, lambda p: p["key"] == F.lit(key))
     return F.try_element_at(match, F.lit(-1))["value"]
@@ -132,7 +114,10 @@ def parse_ticket_records(records: DataFrame) -> DataFrame:
 
 def dedup_history_rows(history: DataFrame) -> DataFrame:
     """One row per txn_id; rows that differ keep the greatest
-    (created, description, creator, content), nulls lowest."""
-    order = F.struct("created", "description", "creator", "content", "ticket_id")
-    best = F.max_by(F.struct(*HISTORY_COLUMNS[1:]), order)
+    (created, description, creator, content), nulls lowest.
+
+    Columns that ``history`` lacks are left out: without ``content``, the bulk
+    of the table is neither read nor shuffled."""
+    order = F.struct(*(c for c in ("created", "description", "creator", "content", "ticket_id") if c in history.columns))
+    best = F.max_by(F.struct(*(c for c in HISTORY_COLUMNS[1:] if c in history.columns)), order)
     return history.groupBy("txn_id").agg(best.alias("r")).select("txn_id", "r.*")

@@ -44,8 +44,10 @@ class Store:
                 reader = reader.schema(schema.add("batch_id", T.LongType()) if "batch_id" not in schema.names
                                        else schema)
             return reader.parquet(self.path(table))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # nothing written yet; anything else is a fault
+                return None
+            raise
 
     def committed(self, refresh: bool = False) -> list[int]:
         """Published batch ids, oldest first (a short list: one per run).

@@ -68,10 +68,12 @@ class Tables:
         return read_table(self.spark, self.tables_dir, name)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` of ``tables_dir`` as a stream: every new file
-    ``<name>*.parquet`` in the folder is new input, and each trigger takes at
-    most ``files_per_trigger`` files."""
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of ``tables_dir`` as a stream.
+
+    The table is one file, several files ``<name>*.parquet`` or a folder of
+    part files.  A run takes all files that are new to it in one batch, so the
+    result does not depend on how the rows are spread over files.
+    """
     use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")

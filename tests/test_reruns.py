@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from deskline.functions.time import EPOCH
 from deskline.plans import reply, sync
+from deskline.plans.issue_jobs import TRIAGE_AS_OF
 from deskline.plans.state import DeskState, fresh_store
+from deskline.sources.store import Store
 from deskline.streaming import feeds, notify
 
 
@@ -48,3 +51,38 @@ def test_stream_restarts_keep_one_row_per_key(spark, small_dir):
     once = ledger.read("ledger", notify.OUTPUTS["ledger"]).count()
     notify.notify_once_into(spark, small_dir, ledger)
     assert ledger.read("ledger", notify.OUTPUTS["ledger"]).count() == once
+
+
+def test_triage_leaves_nothing_for_a_rerun(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "triage-test"))
+    assert sync.triage(state, TRIAGE_AS_OF).count() > 0
+    assert sync.triage(state, TRIAGE_AS_OF).count() == 0
+
+
+def test_comments_are_posted_once(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "comments-test"))
+    sync.post_comments(state)
+    once = state.stored("comments").count()
+    sync.post_comments(state)
+    assert state.stored("comments").count() == once
+
+
+def test_missing_issues_never_replace_an_issue(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "missing-test"))
+    before = {r["issue_key"]: r["summary"] for r in state.issues().collect()}
+    sync.create_missing(state)
+    after = {r["issue_key"]: r["summary"] for r in state.issues().collect()}
+    assert {k: after[k] for k in before} == before and len(after) > len(before)
+
+
+def test_marks_are_stored(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "marks-test"))
+    new = {r["feed"]: r["new_mark"] for r in sync.advance_marks(state).collect()}
+    assert {r["feed"]: r["old_mark"] for r in sync.advance_marks(state).collect()} == new
+
+
+def test_unreadable_store_is_an_error(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "part-0.parquet").write_text("not a table")  # made up: a damaged file
+    with pytest.raises(Exception, match="(?i)parquet|file"):
+        Store(spark, str(tmp_path)).next_batch()

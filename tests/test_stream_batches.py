@@ -69,29 +69,28 @@ def test_stream_threads_keep_state_across_batches(spark, small_dir):
     got = {r["ticket_id"]: r["thread_id"] for r in store.read("links", threads.LINKS).collect()}
 
     made, want = {}, {}
-    for i in range(parts):
-        raw = Tables(spark, folder).spark.read.parquet(os.path.join(folder, f"raw_tickets_{i}.parquet"))
-        rows = (raw.where(F.col("queue") == "support")
-                .select(tx.ticket_number("id").alias("ticket_id"), "subject",
-                        tx.parse_ticket_time("last_updated").alias("last_updated"))
-                .where(F.col("ticket_id").isNotNull() & F.col("last_updated").isNotNull())
-                .select("ticket_id", "last_updated", tx.subject_term_key("subject").alias("term_key")).collect())
-        first = {}
-        for r in sorted(rows, key=lambda r: (r["last_updated"], r["ticket_id"], r["term_key"])):
-            first.setdefault(r["ticket_id"], r)
-        for r in sorted(first.values(), key=lambda r: (r["last_updated"], r["ticket_id"])):
-            tid, key = r["ticket_id"], r["term_key"]
-            if tid in want:
-                continue
-            if key == "":
-                want[tid] = tid
-                continue
-            home = next((s for s in made.get(key, []) if s["lo"] - 10 <= tid <= s["hi"] + 10), None)
-            if home is None:
-                home = {"id": tid, "lo": tid, "hi": tid}
-                made.setdefault(key, []).append(home)
-            home["lo"], home["hi"] = min(home["lo"], tid), max(home["hi"], tid)
-            want[tid] = home["id"]
+    raw = Tables(spark, small_dir).raw_tickets
+    rows = (raw.where(F.col("queue") == "support")
+            .select(tx.ticket_number("id").alias("ticket_id"), "subject",
+                    tx.parse_ticket_time("last_updated").alias("last_updated"))
+            .where(F.col("ticket_id").isNotNull() & F.col("last_updated").isNotNull())
+            .select("ticket_id", "last_updated", tx.subject_term_key("subject").alias("term_key")).collect())
+    first = {}
+    for r in sorted(rows, key=lambda r: (r["last_updated"], r["ticket_id"], r["term_key"])):
+        first.setdefault(r["ticket_id"], r)
+    for r in sorted(first.values(), key=lambda r: (r["last_updated"], r["ticket_id"])):
+        tid, key = r["ticket_id"], r["term_key"]
+        if tid in want:
+            continue
+        if key == "":
+            want[tid] = tid
+            continue
+        home = next((s for s in made.get(key, []) if s["lo"] - 10 <= tid <= s["hi"] + 10), None)
+        if home is None:
+            home = {"id": tid, "lo": tid, "hi": tid}
+            made.setdefault(key, []).append(home)
+        home["lo"], home["hi"] = min(home["lo"], tid), max(home["hi"], tid)
+        want[tid] = home["id"]
     assert got == want
 
 
