@@ -6,6 +6,7 @@ faster than encoding whole texts and gives the same ids.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
@@ -26,12 +27,22 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def fast_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a file without the step that squeezes white space, which its tokens leave out anyway."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    steps = (spec.get("normalizer") or {}).get("normalizers")
+    if steps:
+        steps[:] = [s for s in steps if (s.get("pattern"), s.get("content")) != ({"Regex": r"\s+"}, " ")]
+    return Tokenizer.from_str(json.dumps(spec))
+
+
 class WordEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit bytes, without special tokens."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = fast_tokenizer(path)
         self.mark = np.uint32(self.tokenizer.encode(_MARK, add_special_tokens=False).ids[0])
         self.known: dict[str, bytes] = {}
 
@@ -43,9 +54,10 @@ class WordEncoder:
             self.known.clear()
             new = words
         plain = [w for w in new if _MARK not in w]
-        for at in range(0, len(plain), JOINED):
-            some = plain[at:at + JOINED]
-            ids = np.array(self.tokenizer.encode(f" {_MARK} ".join(some), add_special_tokens=False).ids, "<u4")
+        parts = [plain[at:at + JOINED] for at in range(0, len(plain), JOINED)]
+        joined = [f" {_MARK} ".join(some) for some in parts]
+        for some, encoded in zip(parts, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
             cuts = [-1, *np.flatnonzero(ids == self.mark).tolist(), len(ids)]
             data = ids.tobytes()
             for word, start, end in zip(some, cuts[:-1], cuts[1:], strict=True):
