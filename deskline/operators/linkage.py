@@ -10,6 +10,9 @@ from deskline.functions import text as tx
 from deskline.operators.common import connected_components, gap_islands, in_scope, marker_links, match_all_tokens
 from deskline.settings import DEFAULT, Settings
 
+#: Ticket ids in one bucket of the join with id ranges.
+BUCKET_IDS = 256
+
 
 def recover_ticket_links(issues: DataFrame, comments: DataFrame) -> DataFrame:
     """Distinct (ticket_id, issue_key) named by description or comment
@@ -38,23 +41,51 @@ def summary_tokens(issues: DataFrame) -> DataFrame:
     return (issues.select("issue_key", F.explode(tx.token_set("summary")).alias("token")).distinct())
 
 
-def title_matches(subjects: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """(ticket_id, subject, issue_key) where the in-scope issue summary holds
-    every search token of the ticket title.
+def with_term_key(subjects: DataFrame) -> DataFrame:
+    """``subjects`` that have search tokens, with ``term_key``, the token set as one text."""
+    return subjects.where(F.size("terms") > 0).withColumn("term_key", F.array_join("terms", " "))
+
+
+def title_hits(keyed: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """(term_key, issue_key) where the in-scope issue summary holds every token of the key.
 
-    ``subjects`` carries ticket_id, subject and ``terms``, the title's token
-    set.  Distinct token sets are matched once, then fanned back out.
+    ``keyed`` comes from ``with_term_key``.  Each distinct token set is matched
+    once, however many tickets share it.
     """
-    keyed = subjects.where(F.size("terms") > 0).withColumn("term_key", F.array_join("terms", " "))
     queries = keyed.select("term_key", F.explode("terms").alias("token")).distinct()
-    docs = summary_tokens(in_scope(issues, settings))
-    hits = match_all_tokens(queries, docs, query="term_key", doc="issue_key")
-    return keyed.join(hits, "term_key").select("ticket_id", "subject", "issue_key")
+    return match_all_tokens(queries, summary_tokens(in_scope(issues, settings)), query="term_key", doc="issue_key")
 
 
 def match_summary_text(subjects: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Distinct (ticket_id, issue_key) title matches."""
-    return title_matches(subjects, issues, settings).select("ticket_id", "issue_key").distinct()
+    """Distinct (ticket_id, issue_key) title matches.
+
+    ``subjects`` carries ticket_id, subject and ``terms``, the title's token set.
+    """
+    keyed = with_term_key(subjects)
+    return keyed.join(title_hits(keyed, issues, settings), "term_key").select("ticket_id", "issue_key").distinct()
+
+
+def without_title_hit(subjects: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """``subjects`` of tickets none of whose titles matches an issue; no pairs of tickets and issues are made."""
+    keyed = with_term_key(subjects)
+    found = keyed.join(title_hits(keyed, issues, settings), "term_key", "left_semi")
+    return subjects.join(found, "ticket_id", "left_anti")
+
+
+def title_matches_in_band(subjects: DataFrame, issues: DataFrame, ranges: DataFrame,
+                          settings: Settings = DEFAULT) -> DataFrame:
+    """Distinct (ticket_id, issue_key, min_id, max_id): title matches whose issue range, widened, holds the ticket.
+
+    Tickets meet issues by token set and bucket of ids, so a common title
+    does not pair all its tickets with all its issues.
+    """
+    keyed = with_term_key(subjects)
+    low, high = F.col("min_id") - settings.band, F.col("max_id") + settings.band
+    spans = (title_hits(keyed, issues, settings).join(ranges, "issue_key")
+             .withColumn("bucket", F.explode(F.sequence(F.floor(low / BUCKET_IDS), F.floor(high / BUCKET_IDS)))))
+    tickets = keyed.select("term_key", "ticket_id", F.floor(F.col("ticket_id") / BUCKET_IDS).alias("bucket")).distinct()
+    return (tickets.join(spans, ["term_key", "bucket"]).where(F.col("ticket_id").between(low, high))
+            .select("ticket_id", "issue_key", "min_id", "max_id").distinct())
 
 
 def reference_hits(tickets: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -69,9 +100,7 @@ def reference_hits(tickets: DataFrame, issues: DataFrame, settings: Settings = D
 
 def match_ticket_reference(subjects: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Reference hits of tickets that have no title hit for any subject."""
-    titled = match_summary_text(subjects, issues, settings).select("ticket_id")
-    untitled = subjects.select("ticket_id").distinct().join(titled, "ticket_id", "left_anti")
-    return reference_hits(untitled, issues, settings).distinct()
+    return reference_hits(without_title_hit(subjects, issues, settings), issues, settings).distinct()
 
 
 def in_band(pairs: DataFrame, ranges: DataFrame, band: int) -> DataFrame:
@@ -84,9 +113,7 @@ def in_band(pairs: DataFrame, ranges: DataFrame, band: int) -> DataFrame:
 def band_candidates(subjects: DataFrame, issues: DataFrame, comments: DataFrame,
                     settings: Settings = DEFAULT) -> DataFrame:
     """Title matches whose widened id range holds the ticket id."""
-    pairs = match_summary_text(subjects, issues, settings)
-    return in_band(pairs, issue_id_range(issues, comments), settings.band).select(
-        "ticket_id", "issue_key", "min_id", "max_id")
+    return title_matches_in_band(subjects, issues, issue_id_range(issues, comments), settings)
 
 
 def first_matching_issue(candidates: DataFrame, issues: DataFrame) -> DataFrame:
@@ -102,11 +129,12 @@ def unmatched_tickets(latest: DataFrame, issues: DataFrame, comments: DataFrame,
     """Tickets (ticket_id, subject) that no existing issue can take: no
     title hit, or failing that no reference hit, is inside its widened range."""
     subjects = latest.withColumn("terms", tx.token_set(tx.search_terms(tx.strip_subject_prefix("subject"))))
-    titled = match_summary_text(subjects, issues, settings)
-    fallback = reference_hits(subjects.join(titled.select("ticket_id"), "ticket_id", "left_anti"),
-                              issues, settings)
-    placed = in_band(titled.unionByName(fallback), issue_id_range(issues, comments), settings.band)
-    return latest.join(placed.select("ticket_id"), "ticket_id", "left_anti").select("ticket_id", "subject")
+    ranges = issue_id_range(issues, comments)
+    titled = title_matches_in_band(subjects, issues, ranges, settings)
+    fallback = in_band(reference_hits(without_title_hit(subjects, issues, settings), issues, settings), ranges,
+                       settings.band)
+    placed = titled.select("ticket_id").unionByName(fallback.select("ticket_id"))
+    return latest.join(placed, "ticket_id", "left_anti").select("ticket_id", "subject")
 
 
 def thread_tickets(latest: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
