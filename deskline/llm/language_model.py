@@ -2,15 +2,16 @@
 
 The model reads the subword ids of a public tokenizer.  Ids fall into classes:
 the most frequent ones have a class each, the others share classes of about
-equal weight.  The next class depends on the class before it and, through one
-head of self-attention, on the ``WINDOW`` ids before it; the id then depends on
-its class and on the class before.  Windows overlap, and each token is scored once, in the window where
-it has the longest past.
+equal weight.  The next class depends on the id before it and, through one head of
+self-attention, on the classes of the ``WINDOW`` ids before it; the id then
+depends on its class and on the id before.  Windows overlap, and each token is
+scored once, in the window where it has the longest past.
 
-Counts of words, ids and neighbouring classes cover the whole training corpus.
+Counts of words, ids and neighbouring ids cover the whole training corpus;
+neighbours rarer than ``RARE`` count as unseen, which bounds the model's size.
 The attention weights are trained by every task on its own documents, on one
 window of ``TRAIN_EVERY`` in each, and averaged, so training grows with the
-corpus.  What reaches the driver is bounded by vocabulary and classes.
+corpus.  What reaches the driver is bounded by vocabulary, classes and ``RARE``.
 
 Beside the model's score stands a baseline: single words with their counts.
 """
@@ -32,24 +33,38 @@ from deskline.llm.words import chunks, hash_words
 VOCABULARY = 49408
 #: Stands before and after each text.
 END = 49407
-CLASSES, OWN_CLASSES = 192, 160
-#: Weight of an id's overall rate against what followed a class.
-PRIOR = 20
+CLASSES, OWN_CLASSES = 128, 96
+#: Weight of overall rates against what followed an id.
+PRIOR = 5
+#: Part of all neighbouring ids below which a pair counts as unseen: at most its inverse are kept.
+RARE = 1 / (1 << 22)
+#: Neighbours gathered before they are counted.
+GATHERED = 1 << 21
 WINDOW, STRIDE, WIDTH = 32, 16, 16
 TRAIN_EVERY = 16
+#: Windows of a training step, and the steps of a task at least; a task with few documents passes over them again.
+STEP_WINDOWS, LEAST_STEPS = 128, 200
 #: Words that make up at least this part of all tokens are looked up in memory: at most its inverse.
 FREQUENT = 1 / (1 << 20)
-PAD = CLASSES
+PAD = VOCABULARY  # stands before the start of a text and has a class of its own
 SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
 _END_WORD = -1  # counts as a word of its own
 
 
 class Vocabulary(NamedTuple):
-    classes: np.ndarray  # of each id
+    classes: np.ndarray  # of each id and of PAD
     within: np.ndarray  # probability of each id in its class
 
 
+class Neighbours(NamedTuple):
+    """What follows each id."""
+    pairs: np.ndarray  # natural log-probability of each class after each id
+    keys: np.ndarray  # sorted pairs of ids, as id * VOCABULARY + next id, whose next id shares its class
+    counts: np.ndarray  # of each pair
+    totals: np.ndarray  # count of each shared class after each id
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents that nothing is learnt from."""
     return F.crc32(doc_id.cast("string")) % 5 == 1
@@ -64,11 +79,11 @@ def make_vocabulary(counts: np.ndarray) -> Vocabulary:
     weight = np.cumsum(counts[rest] + 0.5)
     classes[rest] = OWN_CLASSES + np.minimum(weight / weight[-1] * (CLASSES - OWN_CLASSES), CLASSES - OWN_CLASSES - 1).astype(np.int64)
     total = np.bincount(classes, counts + 0.5, CLASSES)
-    return Vocabulary(classes, (counts + 0.5) / total[classes])
+    return Vocabulary(np.append(classes, CLASSES), (counts + 0.5) / total[classes])
 
 
-def windows(ids: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(past, next ids, document) of each window: ``WINDOW`` classes, and the ids that follow the last ``STRIDE`` of them.
+def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(past, next ids, document) of each window: ``WINDOW`` ids, and the ids that follow the last ``STRIDE`` of them.
 
     Next ids beyond a text are -1.  A text is scored with its end.
     """
@@ -78,8 +93,8 @@ def windows(ids: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.
     following = np.full(sum(spans), -1, np.int64)
     starts, at, to = [], 0, 0
     for x, span in zip(ids, spans):
-        past[at + lead] = classes[END]
-        past[at + lead + 1:at + lead + 1 + len(x)] = classes[x]
+        past[at + lead] = END
+        past[at + lead + 1:at + lead + 1 + len(x)] = x
         following[to:to + len(x)] = x
         following[to + len(x)] = END
         starts.append(np.arange(at, at + span, STRIDE))
@@ -92,24 +107,27 @@ def windows(ids: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.
 _LATER = np.arange(WINDOW)[None, :] > np.arange(WINDOW - STRIDE, WINDOW)[:, None]
 
 
-def forward(p: dict[str, np.ndarray], pairs: np.ndarray, past: np.ndarray) -> dict[str, np.ndarray]:
-    """Attention of the last ``STRIDE`` places over all earlier ones, and log-probabilities of the next class."""
+def forward(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray) -> dict[str, np.ndarray]:
+    """Attention of the last ``STRIDE`` places over all earlier ones, and log-probabilities of the next class.
+
+    ``past`` holds classes; ``after`` what the id at each of the last places says of the next class.
+    """
     h = p["embed"][past] + p["place"]
     q, k, v = h[:, WINDOW - STRIDE:] @ p["query"], h @ p["key"], h @ p["value"]
     weights = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5)
-    weights[(past == PAD)[:, None, :] | _LATER] = -1e9
+    weights[(past == CLASSES)[:, None, :] | _LATER] = -1e9
     weights = np.exp(weights - weights.max(2, keepdims=True))
     weights /= weights.sum(2, keepdims=True)
     mixed = weights @ v
-    scores = mixed @ p["out"] + pairs[np.minimum(past[:, WINDOW - STRIDE:], CLASSES - 1)]
+    scores = mixed @ p["out"] + after
     scores -= scores.max(2, keepdims=True)
     scores -= np.log(np.exp(scores).sum(2, keepdims=True))
     return {"h": h, "q": q, "k": k, "v": v, "weights": weights, "mixed": mixed, "scores": scores}
 
 
-def gradients(p: dict[str, np.ndarray], pairs: np.ndarray, past: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+def gradients(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean loss over targets that are not negative."""
-    f = forward(p, pairs, past)
+    f = forward(p, after, past)
     known = target >= 0
     d = np.exp(f["scores"])
     np.put_along_axis(d, np.maximum(target, 0)[..., None], np.take_along_axis(d, np.maximum(target, 0)[..., None], 2) - 1, 2)
@@ -136,85 +154,124 @@ def first_weights() -> dict[str, np.ndarray]:
     return {n: (np.zeros(s) if n == "out" else rng.normal(0, 0.3, s)).astype(np.float32) for n, s in SHAPES.items()}
 
 
-def by_class(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Counts of ids after each class as counts of classes."""
-    return np.stack([np.bincount(classes, row, CLASSES) for row in counts])
+def count_pairs(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with their summed counts."""
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(at, np.concatenate(counts), len(distinct))
+
 
+def class_counts(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each id."""
+    before, following = np.divmod(keys, VOCABULARY)
+    return np.bincount(before * CLASSES + classes[following], counts, VOCABULARY * CLASSES).reshape(-1, CLASSES).astype(np.float32)
 
-def log_within(counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """log10 probability of each id in its class, after each class."""
-    rate = PRIOR * vocabulary.within
-    return np.stack([np.log10((row + rate) / (np.bincount(vocabulary.classes, row, CLASSES) + PRIOR)[vocabulary.classes])
-                     .astype(np.float32) for row in counts])
+
+def class_rates(counts: np.ndarray) -> np.ndarray:
+    """``PRIOR`` times the overall rate of each class."""
+    return (PRIOR * (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * CLASSES)).astype(np.float32)
 
 
 def log_pairs(counts: np.ndarray) -> np.ndarray:
-    """Natural log-probability of a class after each class, smoothed by the classes' own rates."""
-    rate = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * CLASSES)
-    return np.log((counts + 20 * rate) / (counts.sum(1, keepdims=True) + 20)).astype(np.float32)
+    """Natural log-probability of each class after each id, smoothed by the classes' own rates."""
+    return np.log((counts + class_rates(counts)) / (counts.sum(1, keepdims=True) + PRIOR))
+
+
+def neighbours(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> Neighbours:
+    """What follows each id, from counted pairs of ids."""
+    after = class_counts(keys, counts, classes)
+    shared = classes[keys % VOCABULARY] >= OWN_CLASSES
+    return Neighbours(log_pairs(after), keys[shared], counts[shared].astype(np.float32), after[:, OWN_CLASSES:].copy())
 
 
 def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(i, total, weight): counts of ids after each class, then trained weights times the number of windows seen."""
-    counts, chosen, seen = np.zeros(CLASSES * VOCABULARY, np.int32), [], 0
+    """(i, total, weight): counts of neighbouring ids, then trained weights times the number of windows seen."""
+    keys, counts, gathered, chosen, seen = [], [], 0, [], 0
     for batch in batches:
         for at in range(0, len(batch), 256):
             ids = [np.frombuffer(x, np.uint16).astype(np.int64) for x in batch["ids"].slice(at, 256).to_pylist()]
-            past, following, _ = windows(ids, classes)
-            before, known = past[:, WINDOW - STRIDE:], following >= 0
-            np.add.at(counts, before[known] * VOCABULARY + following[known], 1)
-            some = np.arange(seen % TRAIN_EVERY, len(past), TRAIN_EVERY)
-            chosen.append((past[some].astype(np.uint8), np.where(known[some], classes[following[some]], -1).astype(np.int16)))
+            past, following, _ = windows(ids)
+            known = following >= 0
+            keys.append(past[:, WINDOW - STRIDE:][known] * VOCABULARY + following[known])
+            counts.append(np.ones(len(keys[-1])))
+            gathered += len(keys[-1])
+            if gathered > GATHERED:
+                merged = count_pairs(keys, counts)
+                keys, counts, gathered = [merged[0]], [merged[1]], 0
+            some = np.arange(-seen % TRAIN_EVERY, len(past), TRAIN_EVERY)
+            chosen.append((past[some].astype(np.uint16), following[some].astype(np.int32)))
             seen += len(past)
     if not seen:
         return
-    past, target = (np.concatenate(x) for x in zip(*chosen))
-    p, pairs = first_weights(), log_pairs(by_class(counts.reshape(CLASSES, VOCABULARY), classes))
+    pairs, n = count_pairs(keys, counts)
+    after = class_counts(pairs, n, classes)
+    rates = class_rates(after)
+    past, following = (np.concatenate(x) for x in zip(*chosen))
+    p = first_weights()
     first, second = ({n: np.zeros_like(x) for n, x in p.items()} for _ in range(2))
-    order = np.random.default_rng(6).permutation(len(past))
-    for step, at in enumerate(range(0, len(order), 128), 1):
-        part = order[at:at + 128]
-        for n, g in gradients(p, pairs, past[part].astype(np.int64), target[part].astype(np.int64)).items():
-            first[n] = 0.9 * first[n] + 0.1 * g
-            second[n] = 0.99 * second[n] + 0.01 * g * g
-            p[n] = p[n] - np.float32(0.01) * first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-6)
-    weights = np.concatenate([p[n].ravel() for n in SHAPES]).astype(np.float64) * len(past)
-    filled = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(np.concatenate((filled, len(counts) + np.arange(len(weights))))),
-                           pa.array(np.concatenate((counts[filled], weights))),
-                           pa.array(np.concatenate((np.ones(len(filled)), np.full(len(weights), float(len(past))))))],
+    rng = np.random.default_rng(6)
+    passes = -(-LEAST_STEPS * STEP_WINDOWS // len(past))
+    order = np.concatenate([rng.permutation(len(past)) for _ in range(passes)])
+    for step, at in enumerate(range(0, len(order), STEP_WINDOWS), 1):
+        some = order[at:at + STEP_WINDOWS]
+        before, target = past[some].astype(np.int64), following[some]
+        target = np.where(target >= 0, classes[target], -1)
+        others = after[np.minimum(before[:, WINDOW - STRIDE:], VOCABULARY - 1)]
+        own = np.maximum(target, 0)[..., None]  # a token does not count as evidence for itself
+        np.put_along_axis(others, own, np.maximum(np.take_along_axis(others, own, 2) - 1, 0), 2)
+        for name, g in gradients(p, np.log(others + rates), classes[before], target).items():
+            first[name] = 0.9 * first[name] + 0.1 * g
+            second[name] = 0.99 * second[name] + 0.01 * g * g
+            p[name] = p[name] - np.float32(0.01) * first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)
+    weights = np.concatenate([p[name].ravel() for name in SHAPES]).astype(np.float64) * len(past)
+    yield pa.record_batch([pa.array(np.concatenate((pairs, VOCABULARY**2 + np.arange(len(weights))))),
+                           pa.array(np.concatenate((n, weights))),
+                           pa.array(np.concatenate((np.ones(len(pairs)), np.full(len(weights), float(len(past))))))],
                           ["i", "total", "weight"])
 
 
-def train_model(encoded: DataFrame, vocabulary: Vocabulary) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """Weights averaged over all tasks; log-probabilities of classes, and of ids in them, after each class."""
+def train_model(encoded: DataFrame, vocabulary: Vocabulary, tokens: float) -> tuple[dict[str, np.ndarray], Neighbours]:
+    """Weights averaged over all tasks, and what follows each id, from a corpus of so many ``tokens``."""
+    at = VOCABULARY**2
     sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, vocabulary.classes), "i long, total double, weight double")
-            .groupBy("i").agg(F.sum("total").alias("total"), F.sum("weight").alias("weight")).toArrow())
+            .groupBy("i").agg(F.sum("total").alias("total"), F.sum("weight").alias("weight"))
+            .where((F.col("i") >= at) | (F.col("total") >= tokens * RARE)).orderBy("i").toArrow())
     i, total, weight = (sums[c].to_numpy() for c in ("i", "total", "weight"))
-    at = CLASSES * VOCABULARY
-    counts = np.zeros(at, np.float32)
-    counts[i[i < at]] = total[i < at]
-    counts = counts.reshape(CLASSES, VOCABULARY)
     means = np.zeros(sum(a * b for a, b in SHAPES.values()), np.float32)
     means[i[i >= at] - at] = total[i >= at] / weight[i >= at]
-    p, at = {}, 0
+    p, start = {}, 0
     for n, (a, b) in SHAPES.items():
-        p[n] = means[at:at + a * b].reshape(a, b)
-        at += a * b
-    return p, log_pairs(by_class(counts, vocabulary.classes)), log_within(counts, vocabulary)
+        p[n] = means[start:start + a * b].reshape(a, b)
+        start += a * b
+    return p, neighbours(i[i < at], total[i < at], vocabulary.classes)
+
+
+def log_within(before: np.ndarray, following: np.ndarray, vocabulary: Vocabulary, known: Neighbours) -> np.ndarray:
+    """log10 probability of each following id in its class, after the id before it."""
+    out = np.zeros(len(following))
+    group = vocabulary.classes[following] - OWN_CLASSES
+    some = np.flatnonzero(group >= 0)
+    key = before[some] * VOCABULARY + following[some]
+    count = np.zeros(len(some))
+    if len(known.keys):
+        at = np.minimum(np.searchsorted(known.keys, key), len(known.keys) - 1)
+        count = np.where(known.keys[at] == key, known.counts[at], 0)
+    out[some] = np.log10((count + PRIOR * vocabulary.within[following[some]]) / (known.totals[before[some], group[some]] + PRIOR))
+    return out
 
 
-def text_scores(ids: list[np.ndarray], classes: np.ndarray, p: dict[str, np.ndarray], pairs: np.ndarray,
-                within: np.ndarray) -> np.ndarray:
+def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.ndarray], known: Neighbours) -> np.ndarray:
     """log10 probability of each text and its end."""
-    past, following, document = windows(ids, classes)
+    past, following, document = windows(ids)
     out = np.zeros(len(ids))
     for at in range(0, len(past), 256):
-        scores, nxt = forward(p, pairs, past[at:at + 256])["scores"], following[at:at + 256]
-        known, safe = nxt >= 0, np.maximum(nxt, 0)
-        found = (np.take_along_axis(scores, classes[safe][..., None], 2)[..., 0] / np.log(10)
-                 + within[np.minimum(past[at:at + 256, WINDOW - STRIDE:], CLASSES - 1), safe])
-        out += np.bincount(document[at:at + 256], (found * known).sum(1), len(ids))
+        part, nxt = past[at:at + 256], following[at:at + 256]
+        before = np.minimum(part[:, WINDOW - STRIDE:], VOCABULARY - 1)
+        scores = forward(p, known.pairs[before], vocabulary.classes[part])["scores"]
+        row, place = np.nonzero(nxt >= 0)
+        real = nxt[row, place]
+        found = (scores[row, place, vocabulary.classes[real]] / np.log(10)
+                 + log_within(before[row, place], real, vocabulary, known))
+        out += np.bincount(document[at:at + 256][row], found, len(ids))
     return out
 
 
@@ -309,15 +366,16 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out"))
     encoded = stored(docs.mapInArrow(lambda b: _encode(b, tokenizer), "doc_id long, held_out boolean, ids binary"), "ids")
     learnt = encoded.where("not held_out")
-    vocabulary = make_vocabulary(_id_counts(learnt))
-    p, pairs, within = train_model(learnt, vocabulary)
+    counts = _id_counts(learnt)
+    vocabulary = make_vocabulary(counts)
+    p, known = train_model(learnt, vocabulary, counts.sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 128):
                 some = batch.slice(at, 128)
                 ids = [np.frombuffer(x, np.uint16).astype(np.int64) for x in some["ids"].to_pylist()]
-                yield pa.record_batch([some["doc_id"], some["held_out"], pa.array(text_scores(ids, vocabulary.classes, p, pairs, within))],
+                yield pa.record_batch([some["doc_id"], some["held_out"], pa.array(text_scores(ids, vocabulary, p, known))],
                                       ["doc_id", "held_out", "score"])
 
     scored = encoded.mapInArrow(run, "doc_id long, held_out boolean, score double")

@@ -135,15 +135,15 @@ def test_language_model_baseline_and_probabilities(docs, rows):
 def test_attention_gradients_match_differences():
     rng = np.random.default_rng(0)
     p = {n: rng.normal(0, 0.3, s) for n, s in language_model.SHAPES.items()}
-    pairs = rng.normal(0, 1, (language_model.CLASSES,) * 2)
+    after = rng.normal(0, 1, (3, language_model.STRIDE, language_model.CLASSES))
     past = rng.integers(0, language_model.CLASSES, (3, language_model.WINDOW))
     target = rng.integers(-1, language_model.CLASSES, (3, language_model.STRIDE))
 
     def loss() -> float:
-        scores = language_model.forward(p, pairs, past)["scores"]
+        scores = language_model.forward(p, after, past)["scores"]
         return -(np.take_along_axis(scores, np.maximum(target, 0)[..., None], 2)[..., 0] * (target >= 0)).sum() / (target >= 0).sum()
 
-    for name, gradient in language_model.gradients(p, pairs, past, target).items():
+    for name, gradient in language_model.gradients(p, after, past, target).items():
         at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         p[name][at] += 1e-4
         up = loss()
@@ -152,6 +152,20 @@ def test_attention_gradients_match_differences():
         p[name][at] += 1e-4
 
 
+def test_model_probabilities_of_the_next_id_sum_to_one():
+    rng = np.random.default_rng(1)
+    counts = np.bincount(rng.zipf(1.3, 20_000) % 3000, minlength=language_model.VOCABULARY).astype(float)
+    vocabulary = language_model.make_vocabulary(counts)
+    keys, n = language_model.count_pairs([rng.integers(0, 50, 5000) * language_model.VOCABULARY + rng.integers(0, 3000, 5000)],
+                                         [np.ones(5000)])
+    known = language_model.neighbours(keys, n, vocabulary.classes)
+    every = np.arange(language_model.VOCABULARY)
+    for before in (7, 4000):
+        within = language_model.log_within(np.full(len(every), before), every, vocabulary, known)
+        of_class = known.pairs[before][vocabulary.classes[every]]
+        assert (10.0**within * np.exp(of_class)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_machine_sums_pairs_and_learns_held_out_labels():
     rng = np.random.default_rng(2)
     machine = quality.Machine(0.1, rng.normal(size=6), rng.normal(size=(6, 3)))
