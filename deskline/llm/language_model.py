@@ -44,6 +44,8 @@ WINDOW, STRIDE, WIDTH = 32, 16, 16
 TRAIN_EVERY = 16
 #: Windows of a training step, and the steps of a task at least; a task with few documents passes over them again.
 STEP_WINDOWS, LEAST_STEPS = 128, 200
+#: Windows scored at once; their scores fit a core's cache.
+SCORED_WINDOWS = 128
 #: Words that make up at least this part of all tokens are looked up in memory: at most its inverse.
 FREQUENT = 1 / (1 << 20)
 PAD = VOCABULARY  # stands before the start of a text and has a class of its own
@@ -104,39 +106,47 @@ def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return past[starts[:, None] + np.arange(WINDOW)], following.reshape(-1, STRIDE), document
 
 
-_LATER = np.arange(WINDOW)[None, :] > np.arange(WINDOW - STRIDE, WINDOW)[:, None]
+#: What attention adds to a score, and scores of attention, stay within this, so that exponentials stay finite.
+_BOUND = 40
+#: Added to attention that must not be paid.
+_HIDDEN = np.float32(-1e9)
+_LATER = (np.arange(WINDOW)[None, :] > np.arange(WINDOW - STRIDE, WINDOW)[:, None]) * _HIDDEN
 
 
 def forward(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray) -> dict[str, np.ndarray]:
-    """Attention of the last ``STRIDE`` places over all earlier ones, and log-probabilities of the next class.
+    """Attention of the last ``STRIDE`` places over all earlier ones, and scores of the next class.
 
-    ``past`` holds classes; ``after`` what the id at each of the last places says of the next class.
+    The log-probability of a class is its score less ``total``.  ``past`` holds classes; ``after`` what the id at each of the last places says of the next class.
     """
     h = p["embed"][past] + p["place"]
-    q, k, v = h[:, WINDOW - STRIDE:] @ p["query"], h @ p["key"], h @ p["value"]
-    weights = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5)
-    weights[(past == CLASSES)[:, None, :] | _LATER] = -1e9
-    weights = np.exp(weights - weights.max(2, keepdims=True))
-    weights /= weights.sum(2, keepdims=True)
+    q, k, v = h[:, WINDOW - STRIDE:] @ (p["query"] / np.float32(WIDTH**0.5)), h @ p["key"], h @ p["value"]
+    weights = q @ k.transpose(0, 2, 1)
+    np.clip(weights, -_BOUND, _BOUND, out=weights)
+    weights += _LATER
+    weights += ((past == CLASSES) * _HIDDEN)[:, None]
+    np.exp(weights, out=weights)
+    weights /= weights @ np.ones((WINDOW, 1), weights.dtype)
     mixed = weights @ v
-    scores = mixed @ p["out"] + after
-    scores -= scores.max(2, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(2, keepdims=True))
-    return {"h": h, "q": q, "k": k, "v": v, "weights": weights, "mixed": mixed, "scores": scores}
+    scores = mixed @ p["out"]
+    np.clip(scores, -_BOUND, _BOUND, out=scores)
+    scores += after
+    total = np.log(np.exp(scores) @ np.ones((CLASSES, 1), scores.dtype))
+    return {"h": h, "q": q, "k": k, "v": v, "weights": weights, "mixed": mixed, "scores": scores, "total": total}
 
 
 def gradients(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean loss over targets that are not negative."""
     f = forward(p, after, past)
     known = target >= 0
-    d = np.exp(f["scores"])
+    d = np.exp(f["scores"] - f["total"])
     np.put_along_axis(d, np.maximum(target, 0)[..., None], np.take_along_axis(d, np.maximum(target, 0)[..., None], 2) - 1, 2)
     d *= (known / max(known.sum(), 1))[..., None].astype(np.float32)
     mixed = d @ p["out"].T
     weights = mixed @ f["v"].transpose(0, 2, 1)
-    weights = f["weights"] * (weights - (weights * f["weights"]).sum(2, keepdims=True)) / np.float32(WIDTH**0.5)
+    weights = f["weights"] * (weights - (weights * f["weights"]).sum(2, keepdims=True))
     q, k, v = weights @ f["k"], weights.transpose(0, 2, 1) @ f["q"], f["weights"].transpose(0, 2, 1) @ mixed
     h = k @ p["key"].T + v @ p["value"].T
+    q /= np.float32(WIDTH**0.5)
     h[:, WINDOW - STRIDE:] += q @ p["query"].T
     embed = np.zeros_like(p["embed"])
     np.add.at(embed, past, h)
@@ -263,15 +273,15 @@ def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.n
     """log10 probability of each text and its end."""
     past, following, document = windows(ids)
     out = np.zeros(len(ids))
-    for at in range(0, len(past), 256):
-        part, nxt = past[at:at + 256], following[at:at + 256]
+    for at in range(0, len(past), SCORED_WINDOWS):
+        part, nxt = past[at:at + SCORED_WINDOWS], following[at:at + SCORED_WINDOWS]
         before = np.minimum(part[:, WINDOW - STRIDE:], VOCABULARY - 1)
-        scores = forward(p, known.pairs[before], vocabulary.classes[part])["scores"]
+        f = forward(p, known.pairs[before], vocabulary.classes[part])
         row, place = np.nonzero(nxt >= 0)
         real = nxt[row, place]
-        found = (scores[row, place, vocabulary.classes[real]] / np.log(10)
+        found = ((f["scores"][row, place, vocabulary.classes[real]] - f["total"][row, place, 0]) / np.log(10)
                  + log_within(before[row, place], real, vocabulary, known))
-        out += np.bincount(document[at:at + 256][row], found, len(ids))
+        out += np.bincount(document[at:at + SCORED_WINDOWS][row], found, len(ids))
     return out
 
 

@@ -140,7 +140,8 @@ def test_attention_gradients_match_differences():
     target = rng.integers(-1, language_model.CLASSES, (3, language_model.STRIDE))
 
     def loss() -> float:
-        scores = language_model.forward(p, after, past)["scores"]
+        f = language_model.forward(p, after, past)
+        scores = f["scores"] - f["total"]
         return -(np.take_along_axis(scores, np.maximum(target, 0)[..., None], 2)[..., 0] * (target >= 0)).sum() / (target >= 0).sum()
 
     for name, gradient in language_model.gradients(p, after, past, target).items():
