@@ -1,8 +1,5 @@
 """Building blocks shared by the operators.
 
-* ``bounded_broadcast`` broadcasts a side only after counting it against a
-  row limit, and otherwise leaves the join to the planner and adaptive
-  execution, which broadcast at run time whatever turns out small.
 * ``global_position`` numbers rows in one global order without moving every
   row into a single task.
 * ``match_all_tokens`` finds documents that hold every token of a query by
@@ -17,16 +14,6 @@ from pyspark.sql import functions as F
 from deskline.settings import Settings
 from deskline.functions.text import marker_ticket
 
-# Row limit under which a dimension is broadcast to every task.
-BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def in_scope(issues: DataFrame, settings: Settings) -> DataFrame:
     """Issues of the settings' project and component, exact text."""

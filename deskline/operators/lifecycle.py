@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskline.functions import text as tx
 from deskline.functions.time import start_of_day, ts_lit
-from deskline.operators.common import bounded_broadcast, in_scope
+from deskline.operators.common import in_scope
 from deskline.settings import DEFAULT, Settings
 
 
@@ -99,7 +99,7 @@ def workflow_requests(issues: DataFrame, links: DataFrame, entries: DataFrame, m
     transition; issues with no such transition give no row."""
     asked = entries.where(F.col("description").contains(marker)).select("ticket_id").distinct()
     touched = links.join(asked, "ticket_id").select("issue_key").distinct()
-    ways = bounded_broadcast(first_transitions(transitions, transition_name))
+    ways = first_transitions(transitions, transition_name)
     return (issues.join(touched, "issue_key", "left_semi")
             .join(ways, F.col("status") == F.col("from_status"))
             .select("issue_key", "transition_id", "to_status"))
@@ -163,9 +163,9 @@ def triage_stale_issues(stale: DataFrame, comments: DataFrame, transitions: Data
     with its message.  An issue with no resolve transition or resolution
     gives no row."""
     acted = issue_acted_upon(stale, comments, settings)
-    ways = bounded_broadcast(first_transitions(transitions, settings.resolve_transition))
-    choices = bounded_broadcast(first_resolution(resolutions, settings.acted_resolution).unionByName(
-        first_resolution(resolutions, settings.dropped_resolution)))
+    ways = first_transitions(transitions, settings.resolve_transition)
+    choices = first_resolution(resolutions, settings.acted_resolution).unionByName(
+        first_resolution(resolutions, settings.dropped_resolution))
     want = F.when(F.col("acted"), F.lit(settings.acted_resolution)).otherwise(F.lit(settings.dropped_resolution))
     message = F.when(F.col("acted"), F.lit(settings.acted_message())).otherwise(F.lit(settings.dropped_message()))
     return (stale.select("issue_key", "status").join(acted, "issue_key")
