@@ -15,6 +15,9 @@ from deskline.llm.quality import GOOD, fit_machine, score_quality
 from deskline.llm.scratch import stored
 from deskline.llm.tokens import tokenizer_file
 
+#: Percent of their shingles that documents share from which on one of them is left out.
+SIMILAR = 80
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality score accepts."""
@@ -29,7 +32,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    dropped = stored(near_copies(docs).where("not kept").select("doc_id"), "dropped")
+    dropped = stored(near_copies(docs, SIMILAR).where("not kept").select("doc_id"), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
