@@ -7,12 +7,13 @@ is packed.  Each stage reads what the one before it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskline.llm.exact_dedup import mark_copies
-from deskline.llm.near_dedup import near_copies
+from deskline.llm.near_dedup import near_groups
 from deskline.llm.packing import pack_documents
 from deskline.llm.quality import GOOD, fit_machine, score_quality
-from deskline.llm.scratch import stored
+from deskline.llm.scratch import ROW, numbered, stored
 from deskline.llm.tokens import tokenizer_file
 
 #: Percent of their shingles that documents share from which on one of them is left out.
@@ -27,13 +28,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return mark_copies(docs).where("kept").select(docs.columns)
+    marked = stored(mark_copies(docs).where("kept"), "marked")
+    # Rows that repeat a doc_id are marked alike; the longest of them stays.
+    repeated = (marked.where("group_size > 1").groupBy("text_sha256")
+                .agg(F.max_by(F.struct(*docs.columns), F.length(F.coalesce("text", F.lit("")))).alias("longest")))
+    return marked.where("group_size = 1").select(docs.columns).unionByName(repeated.select("longest.*"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    dropped = stored(near_copies(docs, SIMILAR).where("not kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    dropped = stored(near_groups(rows, SIMILAR).where("not kept").select(ROW), "dropped")
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm.scratch import stored
+from deskline.llm.scratch import ROW, numbered, stored
 from deskline.llm.tokens import WordEncoder, tokenizer_file
 from deskline.llm.words import chunks, hash_words
 
@@ -69,7 +69,7 @@ class Neighbours(NamedTuple):
 
 def held_out(doc_id: Column) -> Column:
     """Documents that nothing is learnt from."""
-    return F.crc32(doc_id.cast("string")) % 5 == 1
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 1, F.lit(False))
 
 
 def make_vocabulary(counts: np.ndarray) -> Vocabulary:
@@ -293,8 +293,8 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
             encoder.learn(texts[part])
             ids = [np.frombuffer(encoder.encode(t), "<u4").astype(np.uint16).tobytes() for t in texts[part]]
             n = len(ids)
-            yield pa.record_batch([batch["doc_id"].slice(part.start, n), batch["held_out"].slice(part.start, n),
-                                   pa.array(ids, pa.binary())], ["doc_id", "held_out", "ids"])
+            yield pa.record_batch([batch["row"].slice(part.start, n), batch["held_out"].slice(part.start, n),
+                                   pa.array(ids, pa.binary())], ["row", "held_out", "ids"])
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,7 +325,7 @@ def _id_counts(encoded: DataFrame) -> np.ndarray:
 
 
 def baseline(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score): each text as single words and an end."""
+    """(row, n_tokens, n_known, train_tokens, base_score): each text as single words and an end."""
     counts = stored(docs.where("not held_out").select("text").mapInArrow(_tally, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -335,7 +335,7 @@ def baseline(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
+            texts, ids = batch["text"].to_pylist(), batch["row"].to_pylist()
             for part in chunks(texts):
                 hashes, bounds = hash_words(texts[part])
                 own = hashes.view(np.int64)
@@ -354,27 +354,29 @@ def baseline(docs: DataFrame) -> DataFrame:
                     pa.array(np.concatenate((np.zeros(rows, np.int64), own[rare])), mask=np.arange(rows + rare.sum()) < rows),
                     pa.array(np.concatenate((size, np.zeros(rare.sum(), np.int64)))),
                     pa.array(np.concatenate((found, np.zeros(rare.sum(), np.int64)))),
-                    pa.array(np.concatenate((sums, np.zeros(rare.sum()))))], ["doc_id", "word", "n_tokens", "n_known", "logs"])
+                    pa.array(np.concatenate((sums, np.zeros(rare.sum()))))], ["row", "word", "n_tokens", "n_known", "logs"])
 
-    rows = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, word long, n_tokens long, n_known long, logs double")
+    rows = docs.select("row", "text").mapInArrow(run, "row long, word long, n_tokens long, n_known long, logs double")
     looked_up = rows.join(counts, "word", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.when(F.col("n").isNotNull(), 1).otherwise(0)).alias("n_known"),
+        "row", "n_tokens", (F.col("n_known") + F.when(F.col("n").isNotNull(), 1).otherwise(0)).alias("n_known"),
         (F.col("logs") + F.when(F.col("word").isNull(), 0.0).otherwise(F.log10(F.coalesce("n", F.lit(0)) + 0.5))).alias("logs"))
     share = float(np.log10(total + 0.5 * (distinct + 1)))
-    return looked_up.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-                                           F.sum("logs").alias("logs")).select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+    return looked_up.groupBy("row").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+                                        F.sum("logs").alias("logs")).select(
+        "row", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * share).alias("base_score"))
 
 
 def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, the baseline's columns and ``score``.
 
-    ``docs`` needs ``doc_id``, unique, and ``text``; other columns are not
-    read.  Null and empty texts consist of their end only.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are not read.  Rows
+    that repeat a doc_id or have none are documents of their own.  Null and
+    empty texts consist of their end only.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out"))
-    encoded = stored(docs.mapInArrow(lambda b: _encode(b, tokenizer), "doc_id long, held_out boolean, ids binary"), "ids")
+    docs = numbered(docs.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out")))
+    docs = docs.withColumnRenamed(ROW, "row")
+    encoded = stored(docs.mapInArrow(lambda b: _encode(b, tokenizer), "row long, held_out boolean, ids binary"), "ids")
     learnt = encoded.where("not held_out")
     counts = _id_counts(learnt)
     vocabulary = make_vocabulary(counts)
@@ -385,11 +387,11 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
             for at in range(0, len(batch), 128):
                 some = batch.slice(at, 128)
                 ids = [np.frombuffer(x, np.uint16).astype(np.int64) for x in some["ids"].to_pylist()]
-                yield pa.record_batch([some["doc_id"], some["held_out"], pa.array(text_scores(ids, vocabulary, p, known))],
-                                      ["doc_id", "held_out", "score"])
+                yield pa.record_batch([some["row"], pa.array(text_scores(ids, vocabulary, p, known))],
+                                      ["row", "score"])
 
-    scored = encoded.mapInArrow(run, "doc_id long, held_out boolean, score double")
-    return scored.join(baseline(docs), "doc_id").select(
+    scored = encoded.mapInArrow(run, "row long, score double")
+    return docs.select("row", "doc_id", "held_out").join(scored, "row").join(baseline(docs), "row").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

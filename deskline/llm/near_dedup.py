@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.llm.groups import components, in_tiles, map_groups
-from deskline.llm.scratch import stored
+from deskline.llm.scratch import ROW, numbered, stored
 from deskline.llm.words import chunks, mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -92,7 +92,7 @@ def _values(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_sum, set_xor, sketch) of each document."""
+    """(row, doc_id, n_shingles, set_sum, set_xor, sketch) of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -100,13 +100,13 @@ def sketches(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(texts[part], SHINGLE_WORDS)
                 totals = np.array([(mix(s).sum(dtype=np.uint64), np.bitwise_xor.reduce(s)) for s in sets], np.uint64)
                 yield pa.record_batch([
-                    batch["doc_id"].slice(part.start, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
+                    *(batch[c].slice(part.start, len(sets)) for c in ("row", "doc_id")), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(totals[:, 0].view(np.int64)), pa.array(totals[:, 1].view(np.int64)),
                     pa.array([row.tobytes() for row in _sketch(sets)], pa.binary())],
-                    ["doc_id", "n_shingles", "set_sum", "set_xor", "sketch"])
+                    ["row", "doc_id", "n_shingles", "set_sum", "set_xor", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_sum long, set_xor long, sketch binary")
+    return docs.select("row", "doc_id", "text").mapInArrow(
+        run, "row long, doc_id long, n_shingles long, set_sum long, set_xor long, sketch binary")
 
 
 def _best_first_member(members: DataFrame, limits: dict[int, int]) -> DataFrame:
@@ -116,7 +116,7 @@ def _best_first_member(members: DataFrame, limits: dict[int, int]) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            bucket, doc = (batch[c].to_numpy() for c in ("bucket", "doc_id"))
+            bucket, doc = (batch[c].to_numpy() for c in ("bucket", "row"))
             sketch = _values(batch["sketch"], np.uint32)
             new = np.concatenate(([last is None or last[0] != bucket[0]], bucket[1:] != bucket[:-1]))
             first = np.maximum.accumulate(np.where(new, np.arange(len(bucket)) + 1, 0))  # 0: begun in an earlier batch
@@ -128,7 +128,7 @@ def _best_first_member(members: DataFrame, limits: dict[int, int]) -> DataFrame:
             yield pa.record_batch([pa.array(heads[first[rows[kept]]]), pa.array(doc[rows[kept]]), pa.array(agree)],
                                   ["a", "b", "agree"])
 
-    found = (members.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
+    found = (members.repartition("bucket").sortWithinPartitions("bucket", "row")
              .mapInArrow(run, "a long, b long, agree int"))
     return found.groupBy("b").agg(F.max(F.struct("agree", -F.col("a"))).alias("best")).select(
         (-F.col("best.col2")).alias("a"), "b")
@@ -141,7 +141,7 @@ def _across_components(members: DataFrame, docs: DataFrame, threshold: int, limi
     documents, so that a document's shingles are sent once a tile.
     """
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
-        component, doc, part = (rows[c].to_numpy() for c in ("component", "doc_id", "part"))
+        component, doc, part = (rows[c].to_numpy() for c in ("component", "row", "part"))
         one, two = (np.arange(len(doc)),) * 2 if part[0] < 0 else (np.flatnonzero(part == 0), np.flatnonzero(part == 1))
         differ = component[one][:, None] != component[two][None, :]
         a, b = np.nonzero(np.triu(differ) if part[0] < 0 else differ)
@@ -167,15 +167,15 @@ def _across_components(members: DataFrame, docs: DataFrame, threshold: int, limi
         return pa.record_batch([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     several = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.min("doc_id").alias("a")).where("low < high").select("bucket", "a"))
-    stars = stored(members.join(several, "bucket").select("a", F.col("doc_id").alias("b"), "component", "sketch")
+                                             F.min("row").alias("a")).where("low < high").select("bucket", "a"))
+    stars = stored(members.join(several, "bucket").select("a", F.col("row").alias("b"), "component", "sketch")
                    .dropDuplicates(["a", "b"]), "stars")
     clusters = components(stars.select("a", "b"))
     rows = (stars.dropDuplicates(["b"]).join(clusters, stars["b"] == clusters["node"])
-            .select(F.col("b").alias("doc_id"), stars["component"], "sketch", clusters["component"].alias("cluster")))
-    tiles = in_tiles(rows, "cluster", "doc_id", TILE_ROWS)
-    full = _shingles(docs, rows.select("doc_id"))
-    return map_groups(tiles.join(full, "doc_id"), "tile", compare, "a long, b long")
+            .select(F.col("b").alias("row"), stars["component"], "sketch", clusters["component"].alias("cluster")))
+    tiles = in_tiles(rows, "cluster", "row", TILE_ROWS)
+    full = _shingles(docs, rows.select("row"))
+    return map_groups(tiles.join(full, "row"), "tile", compare, "a long, b long")
 
 
 def linked(one: np.ndarray, other: np.ndarray, threshold: int) -> bool:
@@ -186,17 +186,17 @@ def linked(one: np.ndarray, other: np.ndarray, threshold: int) -> bool:
 
 
 def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(doc_id, shingles) of the documents in ``ids``."""
+    """(row, shingles) of the documents in ``ids``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
             for part in chunks(texts):
                 rows = [s.tobytes() for s in shingle_sets(texts[part], SHINGLE_WORDS)]
-                yield pa.record_batch([batch["doc_id"].slice(part.start, len(rows)), pa.array(rows, pa.binary())],
-                                      ["doc_id", "shingles"])
+                yield pa.record_batch([batch["row"].slice(part.start, len(rows)), pa.array(rows, pa.binary())],
+                                      ["row", "shingles"])
 
-    some = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    return stored(some.mapInArrow(sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingles")
+    some = docs.select("row", "text").join(ids, "row", "left_semi")
+    return stored(some.mapInArrow(sets, "row long, shingles binary"), "shingles")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
@@ -217,52 +217,62 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
                         out.append((a, b))
             yield pa.record_batch([pa.array([p[i] for p in out], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     full = _shingles(docs, ids)
     share = F.pmod(F.xxhash64("b"), F.lit(16)).alias("share")  # a document with very many partners is several tasks
     partners = pairs.select("a", share, "b")
     heads = partners.select("a", "share").distinct().withColumn("b", F.lit(None).cast("long"))
-    rows = (partners.join(full, partners["b"] == full["doc_id"]).select("a", "share", "b", "shingles")
-            .unionByName(heads.join(full, heads["a"] == full["doc_id"]).select("a", "share", "b", "shingles")))
+    rows = (partners.join(full, partners["b"] == full["row"]).select("a", "share", "b", "shingles")
+            .unionByName(heads.join(full, heads["a"] == full["row"]).select("a", "share", "b", "shingles")))
     return (rows.repartition("a", "share").sortWithinPartitions("a", "share", F.col("b").asc_nulls_first())
             .mapInArrow(compare, "a long, b long"))
 
 
-def near_copies(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are not read.
-    ``component_id`` is the smallest doc_id that links reach, and the document
-    with that id is kept.  Texts that are null, empty or without words have no
-    shingles and are linked with nothing.  Rows that repeat a doc_id get an
-    answer each.  An empty table gives an empty table.
-    """
+def near_groups(rows: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """``near_copies`` of a table with ``ROW`` from ``numbered``, which the answers have too."""
+    docs = rows.select(F.col(ROW).alias("row"), F.col("doc_id").cast("long"), "text")
     limits = least_agreements(threshold / 100)
     sketched = stored(sketches(docs), "sketches")
     same_set = ["n_shingles", "set_sum", "set_xor"]
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     classes = (sketched.where("n_shingles > 0").groupBy(*same_set)
-               .agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
-               .select(*same_set, "first.doc_id", "first.sketch"))
+               .agg(F.min(F.struct(first.alias("first"), "sketch")).alias("least"))
+               .select(*same_set, "least.first", "least.first.row", "least.sketch"))
     classes = stored(classes, "classes")
     keys = F.array(*(F.xxhash64(F.lit(i), F.substring("sketch", 4 * BAND_VALUES * i + 1, 4 * BAND_VALUES))
                      for i in range(BANDS)))
-    buckets = classes.select("doc_id", F.explode(keys).alias("bucket"))
+    buckets = classes.select("row", F.explode(keys).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = stored(buckets.join(shared, "bucket", "left_semi").join(classes.select("doc_id", "sketch"), "doc_id"),
+    members = stored(buckets.join(shared, "bucket", "left_semi").join(classes.select("row", "sketch"), "row"),
                      "members")
 
     first_links = stored(_confirmed(stored(_best_first_member(members, limits), "pairs"), docs, threshold), "confirmed")
     known = components(first_links)
-    labelled = members.join(known, members["doc_id"] == known["node"], "left").select(
-        "bucket", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component"))
+    labelled = members.join(known, members["row"] == known["node"], "left").select(
+        "bucket", "row", "sketch", F.coalesce("component", "row").alias("component"))
     more_links = _across_components(labelled, docs, threshold, limits)
     reached = components(first_links.unionByName(more_links))
 
-    whole = classes.join(reached, classes["doc_id"] == reached["node"], "left").select(
-        *same_set, F.coalesce("component", "doc_id").alias("component_id"))
-    return (sketched.select("doc_id", *same_set).join(whole, same_set, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    reached = stored(classes.join(reached, classes["row"] == reached["node"], "left").select(
+        *same_set, "first", F.coalesce("component", "row").alias("component")), "reached")
+    kept = stored(reached.groupBy("component").agg(F.min("first").alias("kept")), "kept")
+    whole = reached.join(kept, "component").select(*same_set, "kept")
+    return (sketched.select("row", "doc_id", *same_set).join(whole, same_set, "left")
+            .select(F.col("row").alias(ROW), "doc_id", "n_shingles",
+                    F.when(F.col("kept").isNull(), F.col("doc_id")).otherwise(F.col("kept.doc_id")).alias("component_id"),
+                    F.coalesce(F.col("row") == F.col("kept.row"), F.lit(True)).alias("kept")))
+
+
+def near_copies(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are not read.
+    ``component_id`` is the smallest doc_id that links reach, and one row with
+    that id is kept.  Texts that are null, empty or without words have no
+    shingles and are linked with nothing.  Rows that repeat a doc_id or have
+    none are documents of their own.  An empty table gives an empty table.
+    """
+    return near_groups(numbered(docs.select("doc_id", "text")), threshold).drop(ROW)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,3 +189,13 @@ def test_empty_tables(spark):
     assert language_model.score_documents(none, tokenizer_file()).count() == 0
     machine = quality.fit_machine(none, spark.createDataFrame([], "doc_id long, quality int"))
     assert quality.score_quality(none, machine).count() == 0
+
+
+def test_rows_without_or_with_repeated_ids_are_documents_of_their_own(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(None, text), (5, text), (5, text), (3, "one two"), (3, "three"), (None, "")], "doc_id long, text string")
+    got = [tuple(r) for r in near_dedup.near_copies(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, 46, 5, False), (5, 46, 5, True), (5, 46, 5, False), (3, 1, 3, True), (3, 1, 3, True),
+                                           (None, 0, None, True)], key=str)
+    scored = language_model.score_documents(docs, tokenizer_file()).collect()
+    assert sorted((str(r["doc_id"]), r["n_tokens"]) for r in scored) == [("3", 2), ("3", 3), ("5", 51), ("5", 51), ("None", 1), ("None", 51)]
