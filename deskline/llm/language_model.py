@@ -7,11 +7,12 @@ self-attention, on the classes of the ``WINDOW`` ids before it; the id then
 depends on its class and on the id before.  Windows overlap, and each token is
 scored once, in the window where it has the longest past.
 
-Counts of words, ids and neighbouring ids cover the whole training corpus;
-neighbours rarer than ``RARE`` count as unseen, which bounds the model's size.
+Counts of words, ids and neighbouring ids cover the whole training corpus.
+Pairs of neighbours are a stored table; the ``KEPT_PAIRS`` most frequent ones at
+most are looked up in memory, the others by a join.
 The attention weights are trained by every task on its own documents, on one
 window of ``TRAIN_EVERY`` in each, and averaged, so training grows with the
-corpus.  What reaches the driver is bounded by vocabulary, classes and ``RARE``.
+corpus.  What reaches the driver is bounded by vocabulary, classes and ``KEPT_PAIRS``.
 
 Beside the model's score stands a baseline: single words with their counts.
 """
@@ -36,8 +37,8 @@ END = 49407
 CLASSES, OWN_CLASSES = 128, 96
 #: Weight of overall rates against what followed an id.
 PRIOR = 5
-#: Part of all neighbouring ids below which a pair counts as unseen: at most its inverse are kept.
-RARE = 1 / (1 << 22)
+#: Pairs of neighbouring ids that are looked up in memory, at most.
+KEPT_PAIRS = 1 << 22
 #: Neighbours gathered before they are counted.
 GATHERED = 1 << 21
 WINDOW, STRIDE, WIDTH = 32, 16, 16
@@ -62,7 +63,7 @@ class Vocabulary(NamedTuple):
 class Neighbours(NamedTuple):
     """What follows each id."""
     pairs: np.ndarray  # natural log-probability of each class after each id
-    keys: np.ndarray  # sorted pairs of ids, as id * VOCABULARY + next id, whose next id shares its class
+    keys: np.ndarray  # sorted frequent pairs of ids, as id * VOCABULARY + next id, whose next id shares its class
     counts: np.ndarray  # of each pair
     totals: np.ndarray  # count of each shared class after each id
 
@@ -186,15 +187,62 @@ def log_pairs(counts: np.ndarray) -> np.ndarray:
     return np.log((counts + class_rates(counts)) / (counts.sum(1, keepdims=True) + PRIOR))
 
 
-def neighbours(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> Neighbours:
-    """What follows each id, from counted pairs of ids."""
-    after = class_counts(keys, counts, classes)
+def neighbours(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray, after: np.ndarray | None = None) -> Neighbours:
+    """What follows each id, from counted pairs of ids; ``after`` has the class counts if these are not all pairs."""
+    after = class_counts(keys, counts, classes) if after is None else after
     shared = classes[keys % VOCABULARY] >= OWN_CLASSES
     return Neighbours(log_pairs(after), keys[shared], counts[shared].astype(np.float32), after[:, OWN_CLASSES:].copy())
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(pair, n) of neighbouring ids, counted ``GATHERED`` at a time."""
+    held, gathered = [], 0
+
+    def counted() -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        return pa.record_batch([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    for batch in batches:
+        for data in batch["ids"].to_pylist():
+            ids = np.concatenate(([END], np.frombuffer(data, np.uint16), [END])).astype(np.int64)
+            held.append(ids[:-1] * VOCABULARY + ids[1:])
+            gathered += len(held[-1])
+            if gathered > GATHERED:
+                yield counted()
+                gathered = 0
+    if held:
+        yield counted()
+
+
+def count_neighbours(encoded: DataFrame) -> DataFrame:
+    """(pair, n) of all neighbouring ids, stored."""
+    return stored(encoded.select("ids").mapInArrow(_count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
+
+
+def gather_neighbours(pairs: DataFrame, classes: np.ndarray, most: int = KEPT_PAIRS) -> tuple[Neighbours, int]:
+    """What follows each id, and the count from which on pairs are held in memory: ``most`` of them at most."""
+    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, following = np.divmod(batch["pair"].to_numpy(), VOCABULARY)
+            keys, n = count_pairs([before * CLASSES + classes[following]], [batch["n"].to_numpy()])
+            yield pa.record_batch([pa.array(keys), pa.array(n)], ["i", "n"])
+
+    sums = pairs.mapInArrow(by_class, "i long, n double").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
+    after = np.zeros(VOCABULARY * CLASSES, np.float32)
+    after[sums["i"].to_numpy()] = sums["n"].to_numpy()
+    sizes = dict(pairs.groupBy(F.length(F.bin("n"))).count().collect())  # by binary digits of n, 63 rows at most
+    digits, held = max(sizes, default=0) + 1, 0
+    while digits > 1 and held + sizes.get(digits - 1, 0) <= most:
+        digits -= 1
+        held += sizes.get(digits, 0)
+    least = 1 << (digits - 1)
+    frequent = pairs.where(F.col("n") >= least).orderBy("pair").toArrow()
+    return neighbours(frequent["pair"].to_numpy(), frequent["n"].to_numpy(), classes, after.reshape(-1, CLASSES)), least
+
+
 def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(i, total, weight): counts of neighbouring ids, then trained weights times the number of windows seen."""
+    """(i, total, weight): trained weights times the number of windows, and that number."""
     keys, counts, gathered, chosen, seen = [], [], 0, [], 0
     for batch in batches:
         for at in range(0, len(batch), 256):
@@ -233,26 +281,21 @@ def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[p
             second[name] = 0.99 * second[name] + 0.01 * g * g
             p[name] = p[name] - np.float32(0.01) * first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)
     weights = np.concatenate([p[name].ravel() for name in SHAPES]).astype(np.float64) * len(past)
-    yield pa.record_batch([pa.array(np.concatenate((pairs, VOCABULARY**2 + np.arange(len(weights))))),
-                           pa.array(np.concatenate((n, weights))),
-                           pa.array(np.concatenate((np.ones(len(pairs)), np.full(len(weights), float(len(past))))))],
+    yield pa.record_batch([pa.array(np.arange(len(weights))), pa.array(weights), pa.array(np.full(len(weights), float(len(past))))],
                           ["i", "total", "weight"])
 
 
-def train_model(encoded: DataFrame, vocabulary: Vocabulary, tokens: float) -> tuple[dict[str, np.ndarray], Neighbours]:
-    """Weights averaged over all tasks, and what follows each id, from a corpus of so many ``tokens``."""
-    at = VOCABULARY**2
+def train_model(encoded: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+    """Weights averaged over all tasks."""
     sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, vocabulary.classes), "i long, total double, weight double")
-            .groupBy("i").agg(F.sum("total").alias("total"), F.sum("weight").alias("weight"))
-            .where((F.col("i") >= at) | (F.col("total") >= tokens * RARE)).orderBy("i").toArrow())
-    i, total, weight = (sums[c].to_numpy() for c in ("i", "total", "weight"))
+            .groupBy("i").agg((F.sum("total") / F.sum("weight")).alias("mean")).toArrow())
     means = np.zeros(sum(a * b for a, b in SHAPES.values()), np.float32)
-    means[i[i >= at] - at] = total[i >= at] / weight[i >= at]
+    means[sums["i"].to_numpy()] = sums["mean"].to_numpy()
     p, start = {}, 0
     for n, (a, b) in SHAPES.items():
         p[n] = means[start:start + a * b].reshape(a, b)
         start += a * b
-    return p, neighbours(i[i < at], total[i < at], vocabulary.classes)
+    return p
 
 
 def log_within(before: np.ndarray, following: np.ndarray, vocabulary: Vocabulary, known: Neighbours) -> np.ndarray:
@@ -269,10 +312,22 @@ def log_within(before: np.ndarray, following: np.ndarray, vocabulary: Vocabulary
     return out
 
 
-def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.ndarray], known: Neighbours) -> np.ndarray:
-    """log10 probability of each text and its end."""
+def unknown_pairs(before: np.ndarray, following: np.ndarray, vocabulary: Vocabulary, known: Neighbours) -> np.ndarray:
+    """Positions of the pairs that ``log_within`` took as unseen."""
+    some = np.flatnonzero(vocabulary.classes[following] >= OWN_CLASSES)
+    key = before[some] * VOCABULARY + following[some]
+    at = np.minimum(np.searchsorted(known.keys, key), len(known.keys) - 1)
+    return some[known.keys[at] != key] if len(known.keys) else some
+
+
+def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.ndarray],
+                known: Neighbours, complete: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """log10 probability of each text and its end, if pairs that are not in memory were never seen; text and key of each such pair.
+
+    If memory is ``complete``, there are none to look up.
+    """
     past, following, document = windows(ids)
-    out = np.zeros(len(ids))
+    out, texts, pairs = np.zeros(len(ids)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at in range(0, len(past), SCORED_WINDOWS):
         part, nxt = past[at:at + SCORED_WINDOWS], following[at:at + SCORED_WINDOWS]
         before = np.minimum(part[:, WINDOW - STRIDE:], VOCABULARY - 1)
@@ -281,8 +336,14 @@ def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.n
         real = nxt[row, place]
         found = ((f["scores"][row, place, vocabulary.classes[real]] - f["total"][row, place, 0]) / np.log(10)
                  + log_within(before[row, place], real, vocabulary, known))
-        out += np.bincount(document[at:at + SCORED_WINDOWS][row], found, len(ids))
-    return out
+        text = document[at:at + SCORED_WINDOWS][row]
+        out += np.bincount(text, found, len(ids))
+        if complete:
+            continue
+        unknown = unknown_pairs(before[row, place], real, vocabulary, known)
+        texts.append(text[unknown])
+        pairs.append(before[row, place][unknown] * VOCABULARY + real[unknown])
+    return out, np.concatenate(texts), np.concatenate(pairs)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
@@ -367,12 +428,13 @@ def baseline(docs: DataFrame) -> DataFrame:
         (F.col("logs") - F.col("n_tokens") * share).alias("base_score"))
 
 
-def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def score_documents(docs: DataFrame, tokenizer: str, kept_pairs: int = KEPT_PAIRS) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, the baseline's columns and ``score``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are not read.  Rows
     that repeat a doc_id or have none are documents of their own.  Null and
-    empty texts consist of their end only.
+    empty texts consist of their end only.  Scores do not depend on
+    ``kept_pairs``, the pairs of ids held in memory at most.
     """
     docs = numbered(docs.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out")))
     docs = docs.withColumnRenamed(ROW, "row")
@@ -380,17 +442,29 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     learnt = encoded.where("not held_out")
     counts = _id_counts(learnt)
     vocabulary = make_vocabulary(counts)
-    p, known = train_model(learnt, vocabulary, counts.sum())
+    pairs = count_neighbours(learnt)
+    known, least = gather_neighbours(pairs, vocabulary.classes, kept_pairs)
+    p = train_model(learnt, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 128):
                 some = batch.slice(at, 128)
                 ids = [np.frombuffer(x, np.uint16).astype(np.int64) for x in some["ids"].to_pylist()]
-                yield pa.record_batch([some["row"], pa.array(text_scores(ids, vocabulary, p, known))],
-                                      ["row", "score"])
-
-    scored = encoded.mapInArrow(run, "row long, score double")
+                scores, text, pair = text_scores(ids, vocabulary, p, known, least == 1)
+                rows = some["row"].to_numpy()
+                yield pa.record_batch([
+                    pa.array(np.concatenate((rows, rows[text]))),
+                    pa.array(np.concatenate((np.zeros(len(rows), np.int64), pair)), mask=np.arange(len(rows) + len(pair)) < len(rows)),
+                    pa.array(np.concatenate((scores, PRIOR * vocabulary.within[pair % VOCABULARY])))], ["row", "pair", "score"])
+
+    scored = encoded.mapInArrow(run, "row long, pair long, score double")
+    if least > 1:
+        scored = stored(scored, "scored")
+        rare = pairs.where(F.col("n") < least)
+        seen = scored.where("pair is not null").join(rare, "pair").select("row", F.log10(1 + F.col("n") / F.col("score")).alias("score"))
+        scored = scored.where("pair is null").select("row", "score").unionByName(seen).groupBy("row").agg(F.sum("score").alias("score"))
+    scored = scored.select("row", "score")
     return docs.select("row", "doc_id", "held_out").join(scored, "row").join(baseline(docs), "row").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

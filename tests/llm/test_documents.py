@@ -199,3 +199,8 @@ def test_rows_without_or_with_repeated_ids_are_documents_of_their_own(spark):
                                            (None, 0, None, True)], key=str)
     scored = language_model.score_documents(docs, tokenizer_file()).collect()
     assert sorted((str(r["doc_id"]), r["n_tokens"]) for r in scored) == [("3", 2), ("3", 3), ("5", 51), ("5", 51), ("None", 1), ("None", 51)]
+
+
+def test_scores_do_not_depend_on_how_many_pairs_are_in_memory(docs):
+    few, all_pairs = ({r["doc_id"]: r["score"] for r in language_model.score_documents(docs, tokenizer_file(), n).collect()} for n in (50, 1 << 22))
+    assert few == pytest.approx(all_pairs)
