@@ -10,9 +10,8 @@ scored once, in the window where it has the longest past.
 Counts of words, ids and neighbouring ids cover the whole training corpus.
 Pairs of neighbours are a stored table; the ``KEPT_PAIRS`` most frequent ones at
 most are looked up in memory, the others by a join.
-The attention weights are trained by every task on its own documents, on one
-window of ``TRAIN_EVERY`` in each, and averaged, so training grows with the
-corpus.  What reaches the driver is bounded by vocabulary, classes and ``KEPT_PAIRS``.
+The attention weights are trained by every task on all windows of its own
+documents, and averaged, so training grows with the corpus.  What reaches the driver is bounded by vocabulary, classes and ``KEPT_PAIRS``.
 
 Beside the model's score stands a baseline: single words with their counts.
 """
@@ -42,9 +41,10 @@ KEPT_PAIRS = 1 << 22
 #: Neighbours gathered before they are counted.
 GATHERED = 1 << 21
 WINDOW, STRIDE, WIDTH = 32, 16, 16
-TRAIN_EVERY = 16
 #: Windows of a training step, and the steps of a task at least; a task with few documents passes over them again.
 STEP_WINDOWS, LEAST_STEPS = 128, 200
+#: Windows that a task gathers and shuffles before it learns from them.
+SHUFFLED = STEP_WINDOWS * LEAST_STEPS
 #: Windows scored at once; their scores fit a core's cache.
 SCORED_WINDOWS = 128
 #: Words that make up at least this part of all tokens are looked up in memory: at most its inverse.
@@ -220,8 +220,8 @@ def count_neighbours(encoded: DataFrame) -> DataFrame:
     return stored(encoded.select("ids").mapInArrow(_count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
 
 
-def gather_neighbours(pairs: DataFrame, classes: np.ndarray, most: int = KEPT_PAIRS) -> tuple[Neighbours, int]:
-    """What follows each id, and the count from which on pairs are held in memory: ``most`` of them at most."""
+def gather_neighbours(pairs: DataFrame, classes: np.ndarray, most: int = KEPT_PAIRS) -> tuple[Neighbours, np.ndarray, int]:
+    """What follows each id, how often each class does, and the count from which on pairs are held in memory: ``most`` of them at most."""
     def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before, following = np.divmod(batch["pair"].to_numpy(), VOCABULARY)
@@ -238,40 +238,49 @@ def gather_neighbours(pairs: DataFrame, classes: np.ndarray, most: int = KEPT_PA
         held += sizes.get(digits, 0)
     least = 1 << (digits - 1)
     frequent = pairs.where(F.col("n") >= least).orderBy("pair").toArrow()
-    return neighbours(frequent["pair"].to_numpy(), frequent["n"].to_numpy(), classes, after.reshape(-1, CLASSES)), least
+    after = after.reshape(-1, CLASSES)
+    return neighbours(frequent["pair"].to_numpy(), frequent["n"].to_numpy(), classes, after), after, least
 
 
-def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(i, total, weight): trained weights times the number of windows, and that number."""
-    keys, counts, gathered, chosen, seen = [], [], 0, [], 0
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Every window of the texts, (past, next ids, how many are new), ``STEP_WINDOWS`` at a time.
+
+    Windows are shuffled ``SHUFFLED`` at a time, which bounds what is in
+    memory.  Few windows come again until there are ``LEAST_STEPS`` steps.
+    """
+    rng = np.random.default_rng(6)
+    held, n, begun = [], 0, False
+
+    def shuffled(passes: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        past, following = (np.concatenate(x) for x in zip(*held))
+        held.clear()
+        order = np.concatenate([rng.permutation(len(past)) for _ in range(passes)])
+        for at in range(0, len(order), STEP_WINDOWS):
+            some = order[at:at + STEP_WINDOWS]
+            yield past[some].astype(np.int64), following[some], min(len(some), max(0, len(past) - at))
+
     for batch in batches:
-        for at in range(0, len(batch), 256):
-            ids = [np.frombuffer(x, np.uint16).astype(np.int64) for x in batch["ids"].slice(at, 256).to_pylist()]
-            past, following, _ = windows(ids)
-            known = following >= 0
-            keys.append(past[:, WINDOW - STRIDE:][known] * VOCABULARY + following[known])
-            counts.append(np.ones(len(keys[-1])))
-            gathered += len(keys[-1])
-            if gathered > GATHERED:
-                merged = count_pairs(keys, counts)
-                keys, counts, gathered = [merged[0]], [merged[1]], 0
-            some = np.arange(-seen % TRAIN_EVERY, len(past), TRAIN_EVERY)
-            chosen.append((past[some].astype(np.uint16), following[some].astype(np.int32)))
-            seen += len(past)
-    if not seen:
-        return
-    pairs, n = count_pairs(keys, counts)
-    after = class_counts(pairs, n, classes)
+        for at in range(0, len(batch), 64):
+            past, following, _ = windows([np.frombuffer(x, np.uint16).astype(np.int64) for x in batch["ids"].slice(at, 64).to_pylist()])
+            held.append((past.astype(np.uint16), following.astype(np.int32)))
+            n += len(past)
+            if n >= SHUFFLED:
+                yield from shuffled(1)
+                n, begun = 0, True
+    if n:
+        yield from shuffled(1 if begun else -(-LEAST_STEPS * STEP_WINDOWS // n))
+
+
+def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray, after: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(i, total, weight): trained weights times the number of windows, and that number.
+
+    ``after`` counts how often each class follows each id in the whole corpus.
+    """
     rates = class_rates(after)
-    past, following = (np.concatenate(x) for x in zip(*chosen))
-    p = first_weights()
+    p, seen = first_weights(), 0
     first, second = ({n: np.zeros_like(x) for n, x in p.items()} for _ in range(2))
-    rng = np.random.default_rng(6)
-    passes = -(-LEAST_STEPS * STEP_WINDOWS // len(past))
-    order = np.concatenate([rng.permutation(len(past)) for _ in range(passes)])
-    for step, at in enumerate(range(0, len(order), STEP_WINDOWS), 1):
-        some = order[at:at + STEP_WINDOWS]
-        before, target = past[some].astype(np.int64), following[some]
+    for step, (before, target, new) in enumerate(_steps(batches), 1):
+        seen += new
         target = np.where(target >= 0, classes[target], -1)
         others = after[np.minimum(before[:, WINDOW - STRIDE:], VOCABULARY - 1)]
         own = np.maximum(target, 0)[..., None]  # a token does not count as evidence for itself
@@ -280,14 +289,15 @@ def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[p
             first[name] = 0.9 * first[name] + 0.1 * g
             second[name] = 0.99 * second[name] + 0.01 * g * g
             p[name] = p[name] - np.float32(0.01) * first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)
-    weights = np.concatenate([p[name].ravel() for name in SHAPES]).astype(np.float64) * len(past)
-    yield pa.record_batch([pa.array(np.arange(len(weights))), pa.array(weights), pa.array(np.full(len(weights), float(len(past))))],
-                          ["i", "total", "weight"])
+    if seen:
+        weights = np.concatenate([p[name].ravel() for name in SHAPES]).astype(np.float64) * seen
+        yield pa.record_batch([pa.array(np.arange(len(weights))), pa.array(weights), pa.array(np.full(len(weights), float(seen)))],
+                              ["i", "total", "weight"])
 
 
-def train_model(encoded: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+def train_model(encoded: DataFrame, vocabulary: Vocabulary, after: np.ndarray) -> dict[str, np.ndarray]:
     """Weights averaged over all tasks."""
-    sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, vocabulary.classes), "i long, total double, weight double")
+    sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, vocabulary.classes, after), "i long, total double, weight double")
             .groupBy("i").agg((F.sum("total") / F.sum("weight")).alias("mean")).toArrow())
     means = np.zeros(sum(a * b for a, b in SHAPES.values()), np.float32)
     means[sums["i"].to_numpy()] = sums["mean"].to_numpy()
@@ -443,8 +453,8 @@ def score_documents(docs: DataFrame, tokenizer: str, kept_pairs: int = KEPT_PAIR
     counts = _id_counts(learnt)
     vocabulary = make_vocabulary(counts)
     pairs = count_neighbours(learnt)
-    known, least = gather_neighbours(pairs, vocabulary.classes, kept_pairs)
-    p = train_model(learnt, vocabulary)
+    known, after, least = gather_neighbours(pairs, vocabulary.classes, kept_pairs)
+    p = train_model(learnt, vocabulary, after)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

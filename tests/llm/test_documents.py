@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -204,3 +205,13 @@ def test_rows_without_or_with_repeated_ids_are_documents_of_their_own(spark):
 def test_scores_do_not_depend_on_how_many_pairs_are_in_memory(docs):
     few, all_pairs = ({r["doc_id"]: r["score"] for r in language_model.score_documents(docs, tokenizer_file(), n).collect()} for n in (50, 1 << 22))
     assert few == pytest.approx(all_pairs)
+
+
+def test_every_window_is_trained_on(monkeypatch):
+    monkeypatch.setattr(language_model, "SHUFFLED", 300)
+    texts = [np.arange(i, i + 1 + i % 90, dtype=np.uint16) for i in range(500)]
+    batches = [pa.record_batch([pa.array([t.tobytes() for t in texts[at:at + 100]])], ["ids"]) for at in range(0, 500, 100)]
+    steps = list(language_model._steps(iter(batches)))
+    got = np.concatenate([following for _, following, _ in steps])
+    assert sum(new for *_, new in steps) == len(got)
+    assert sorted(got.tolist()) == sorted(language_model.windows([t.astype(np.int64) for t in texts])[1].tolist())
