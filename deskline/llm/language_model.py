@@ -3,8 +3,8 @@
 The model reads the subword ids of a public tokenizer.  Ids fall into classes:
 the most frequent ones have a class each, the others share classes of about
 equal weight.  The next class depends on the id before it and, through one head of
-self-attention, on the classes of the ``WINDOW`` ids before it; the id then
-depends on its class and on the id before.  Windows overlap, and each token is
+self-attention, on the ``WINDOW`` ids before it, each with an embedding of its
+own; the id then depends on its class and on the id before.  Windows overlap, and each token is
 scored once, in the window where it has the longest past.
 
 Counts of words, ids and neighbouring ids cover the whole training corpus.
@@ -50,8 +50,9 @@ SCORED_WINDOWS = 128
 #: Words that make up at least this part of all tokens are looked up in memory: at most its inverse.
 FREQUENT = 1 / (1 << 20)
 PAD = VOCABULARY  # stands before the start of a text and has a class of its own
-SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
+SHAPES = {"embed": (VOCABULARY + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
+TOTALS = [f"total_{k}" for k in range(WIDTH)]
 _END_WORD = -1  # counts as a word of its own
 
 
@@ -117,14 +118,14 @@ _LATER = (np.arange(WINDOW)[None, :] > np.arange(WINDOW - STRIDE, WINDOW)[:, Non
 def forward(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray) -> dict[str, np.ndarray]:
     """Attention of the last ``STRIDE`` places over all earlier ones, and scores of the next class.
 
-    The log-probability of a class is its score less ``total``.  ``past`` holds classes; ``after`` what the id at each of the last places says of the next class.
+    The log-probability of a class is its score less ``total``.  ``past`` holds ids; ``after`` what the id at each of the last places says of the next class.
     """
     h = p["embed"][past] + p["place"]
     q, k, v = h[:, WINDOW - STRIDE:] @ (p["query"] / np.float32(WIDTH**0.5)), h @ p["key"], h @ p["value"]
     weights = q @ k.transpose(0, 2, 1)
     np.clip(weights, -_BOUND, _BOUND, out=weights)
     weights += _LATER
-    weights += ((past == CLASSES) * _HIDDEN)[:, None]
+    weights += ((past == PAD) * _HIDDEN)[:, None]
     np.exp(weights, out=weights)
     weights /= weights @ np.ones((WINDOW, 1), weights.dtype)
     mixed = weights @ v
@@ -149,8 +150,11 @@ def gradients(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray, tar
     h = k @ p["key"].T + v @ p["value"].T
     q /= np.float32(WIDTH**0.5)
     h[:, WINDOW - STRIDE:] += q @ p["query"].T
-    embed = np.zeros_like(p["embed"])
-    np.add.at(embed, past, h)
+    order = np.argsort(past, axis=None, kind="stable")
+    ids = past.ravel()[order]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    embed = np.zeros(p["embed"].shape, h.dtype)
+    embed[ids[starts]] = np.add.reduceat(h.reshape(-1, WIDTH)[order], starts)
 
     def flat(x: np.ndarray) -> np.ndarray:
         return x.reshape(-1, x.shape[-1])
@@ -159,10 +163,12 @@ def gradients(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray, tar
             "key": flat(f["h"]).T @ flat(k), "value": flat(f["h"]).T @ flat(v), "out": flat(f["mixed"]).T @ flat(d)}
 
 
-def first_weights() -> dict[str, np.ndarray]:
-    """Where training starts; the attention adds nothing yet."""
+def first_weights(classes: np.ndarray) -> dict[str, np.ndarray]:
+    """Where training starts: ids of a class have equal embeddings, and the attention adds nothing yet."""
     rng = np.random.default_rng(5)
-    return {n: (np.zeros(s) if n == "out" else rng.normal(0, 0.3, s)).astype(np.float32) for n, s in SHAPES.items()}
+    p = {"embed": rng.normal(0, 0.3, (CLASSES + 1, WIDTH))[classes]}
+    p |= {n: np.zeros(s) if n == "out" else rng.normal(0, 0.3, s) for n, s in SHAPES.items() if n != "embed"}
+    return {n: x.astype(np.float32) for n, x in p.items()}
 
 
 def count_pairs(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -272,12 +278,13 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
 
 
 def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray, after: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(i, total, weight): trained weights times the number of windows, and that number.
+    """(i, weight, total): trained weights, ``WIDTH`` at a time, times the number of windows, and that number.
 
-    ``after`` counts how often each class follows each id in the whole corpus.
+    Embeddings that the task's documents don't use are left out.  ``after`` counts how often each class follows each id in the whole corpus.
     """
     rates = class_rates(after)
-    p, seen = first_weights(), 0
+    p, seen = first_weights(classes), 0
+    used = np.zeros(VOCABULARY + 1, np.int64)
     first, second = ({n: np.zeros_like(x) for n, x in p.items()} for _ in range(2))
     for step, (before, target, new) in enumerate(_steps(batches), 1):
         seen += new
@@ -285,27 +292,31 @@ def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray, after: np.nda
         others = after[np.minimum(before[:, WINDOW - STRIDE:], VOCABULARY - 1)]
         own = np.maximum(target, 0)[..., None]  # a token does not count as evidence for itself
         np.put_along_axis(others, own, np.maximum(np.take_along_axis(others, own, 2) - 1, 0), 2)
-        for name, g in gradients(p, np.log(others + rates), classes[before], target).items():
-            first[name] = 0.9 * first[name] + 0.1 * g
-            second[name] = 0.99 * second[name] + 0.01 * g * g
-            p[name] = p[name] - np.float32(0.01) * first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)
+        ids = np.unique(before)
+        used[ids] += new
+        for name, g in gradients(p, np.log(others + rates), before, target).items():
+            rows = ids if name == "embed" else slice(None)  # embeddings of other ids stay
+            one, two = 0.9 * first[name][rows] + 0.1 * g[rows], 0.99 * second[name][rows] + 0.01 * g[rows] ** 2
+            first[name][rows], second[name][rows] = one, two
+            p[name][rows] -= np.float32(0.01) * one / (1 - 0.9**step) / (np.sqrt(two / (1 - 0.99**step)) + 1e-6)
     if seen:
-        weights = np.concatenate([p[name].ravel() for name in SHAPES]).astype(np.float64) * seen
-        yield pa.record_batch([pa.array(np.arange(len(weights))), pa.array(weights), pa.array(np.full(len(weights), float(seen)))],
-                              ["i", "total", "weight"])
+        rows = np.concatenate([p[name].reshape(-1, WIDTH) for name in SHAPES])
+        weight = np.concatenate((used, np.full(len(rows) - len(used), seen))).astype(np.float64)
+        i = np.flatnonzero(weight)
+        yield pa.record_batch([pa.array(i), pa.array(weight[i]), *(pa.array(c * weight[i]) for c in rows[i].T)],
+                              ["i", "weight", *TOTALS])
 
 
 def train_model(encoded: DataFrame, vocabulary: Vocabulary, after: np.ndarray) -> dict[str, np.ndarray]:
-    """Weights averaged over all tasks."""
-    sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, vocabulary.classes, after), "i long, total double, weight double")
-            .groupBy("i").agg((F.sum("total") / F.sum("weight")).alias("mean")).toArrow())
-    means = np.zeros(sum(a * b for a, b in SHAPES.values()), np.float32)
-    means[sums["i"].to_numpy()] = sums["mean"].to_numpy()
-    p, start = {}, 0
-    for n, (a, b) in SHAPES.items():
-        p[n] = means[start:start + a * b].reshape(a, b)
-        start += a * b
-    return p
+    """Weights averaged over all tasks that learnt them."""
+    kind = ", ".join(["i long", "weight double", *(f"{c} double" for c in TOTALS)])
+    sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, vocabulary.classes, after), kind)
+            .groupBy("i").agg(*((F.sum(c) / F.sum("weight")).alias(c) for c in TOTALS)).toArrow())
+    p = first_weights(vocabulary.classes)
+    means = np.concatenate([p[n].reshape(-1, WIDTH) for n in SHAPES])
+    means[sums["i"].to_numpy()] = np.stack([sums[c].to_numpy() for c in TOTALS], 1)
+    starts = np.cumsum([a * b // WIDTH for a, b in SHAPES.values()])[:-1]
+    return {n: x.reshape(s) for (n, s), x in zip(SHAPES.items(), np.split(means, starts))}
 
 
 def log_within(before: np.ndarray, following: np.ndarray, vocabulary: Vocabulary, known: Neighbours) -> np.ndarray:
@@ -341,7 +352,7 @@ def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.n
     for at in range(0, len(past), SCORED_WINDOWS):
         part, nxt = past[at:at + SCORED_WINDOWS], following[at:at + SCORED_WINDOWS]
         before = np.minimum(part[:, WINDOW - STRIDE:], VOCABULARY - 1)
-        f = forward(p, known.pairs[before], vocabulary.classes[part])
+        f = forward(p, known.pairs[before], part)
         row, place = np.nonzero(nxt >= 0)
         real = nxt[row, place]
         found = ((f["scores"][row, place, vocabulary.classes[real]] - f["total"][row, place, 0]) / np.log(10)

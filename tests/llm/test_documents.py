@@ -215,3 +215,31 @@ def test_every_window_is_trained_on(monkeypatch):
     got = np.concatenate([following for _, following, _ in steps])
     assert sum(new for *_, new in steps) == len(got)
     assert sorted(got.tolist()) == sorted(language_model.windows([t.astype(np.int64) for t in texts])[1].tolist())
+
+
+def test_attention_tells_rare_ids_apart():
+    """The id two places back decides what follows; the ids are rare and of one class."""
+    rng = np.random.default_rng(3)
+    counts = np.zeros(language_model.VOCABULARY)
+    counts[:200] = np.arange(10_200, 10_000, -1)
+    classes = language_model.make_vocabulary(counts).classes
+    rare = np.flatnonzero(classes[:-1] == classes[40_000])[-2:]
+    first = rng.integers(0, 2, 3000)
+    texts = [np.array([rare[k], 7, k], np.uint16).tobytes() for k in first]
+    after = np.ones((language_model.VOCABULARY, language_model.CLASSES), np.float32)
+    batch = pa.record_batch([pa.array(texts)], ["ids"])
+    learnt = next(language_model._train(iter([batch]), classes, after))
+    rows = np.stack([learnt[c].to_numpy() for c in language_model.TOTALS], 1) / learnt["weight"].to_numpy()[:, None]
+    at = {i: n for n, i in enumerate(learnt["i"].to_pylist())}
+    p = language_model.first_weights(classes)
+    start = 0
+    for name, shape in language_model.SHAPES.items():
+        flat = p[name].reshape(-1, language_model.WIDTH)
+        for i in range(len(flat)):
+            if start + i in at:
+                flat[i] = rows[at[start + i]]
+        start += len(flat)
+    past, _, _ = language_model.windows([np.array([rare[k], 7, k]) for k in (0, 1)])
+    place = 2  # after the start, the rare id and 7
+    scores = language_model.forward(p, np.zeros((2, language_model.STRIDE, language_model.CLASSES), np.float32), past)["scores"][:, place]
+    assert scores[0, classes[0]] > scores[0, classes[1]] + 2 and scores[1, classes[1]] > scores[1, classes[0]] + 2
