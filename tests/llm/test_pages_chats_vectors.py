@@ -59,3 +59,10 @@ def test_template_text_is_left_out(spark):
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == ({i: f"Head {i}\nOne&two {i}\nSame" for i in range(3)} | {i: f"Story {i}" for i in range(10, 22)}
                    | {50: "", 51: "", 52: "just text"})
+
+
+def test_a_head_ends_where_other_elements_begin():
+    head = "<html><head><meta charset=utf-8><title>t</title><noscript><img src=x></noscript><style>p {}</style>"
+    for rest in ("<body><p>Story</p></body></html>", "\n<p>Story", "Story", "</head><body><p>Story", "<noscript><body><p>Story"):
+        assert html_text.main_text(head + rest, set()) == "Story", rest
+    assert html_text.main_text(head + "<body><main><p>Story</main><p>more", set()) == "Story"
