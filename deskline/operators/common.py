@@ -42,6 +42,24 @@ def global_position(df: DataFrame, order: list[str], name: str = "position") ->
             .drop("_part", "_local", "_offset"))
 
 
+def position_within(df: DataFrame, key: str, order: str, name: str = "position") -> DataFrame:
+    """Add ``name``, the 1-based position of each row in ``order`` within its ``key``.
+
+    Rows are sorted over all partitions, so a key with very many rows spans
+    several of them and is numbered by several tasks.  Row counts per key and
+    partition give each piece its offset.
+    """
+    ranged = df.repartitionByRange(key, order).withColumn("_part", F.spark_partition_id())
+    local = (ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(order)))
+             .checkpoint(eager=True))
+    pieces = local.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = pieces.select(key, "_part", before.alias("_offset")).where(F.col("_offset").isNotNull())
+    return (local.join(offsets, [key, "_part"], "left")
+            .withColumn(name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("bigint"))
+            .drop("_part", "_local", "_offset"))
+
+
 def marker_links(issues: DataFrame, comments: DataFrame) -> DataFrame:
     """(issue_key, ticket_id, from_description) for the first `Ticket ID:`
     marker of every issue description and every comment body."""

@@ -69,7 +69,7 @@ def first_transitions(transitions: DataFrame, name_part: str) -> DataFrame:
     """Per from_status, the first transition by position whose name contains
     ``name_part``: (from_status, transition_id, to_status)."""
     return (transitions.where(F.col("name").contains(name_part)).groupBy("from_status")
-            .agg(F.min_by(F.struct(F.col("id").alias("transition_id"), "to_status"), "position").alias("t"))
+            .agg(F.min_by(F.struct(F.col("id").alias("transition_id"), "to_status"), F.struct("position", "id")).alias("t"))
             .select("from_status", "t.*"))
 
 

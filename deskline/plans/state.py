@@ -37,6 +37,7 @@ OUTPUTS: dict[str, T.StructType] = {
                           ("last_updated", S), ("reject_reason", S)),
     "history": SCHEMAS["ticket_history"],
     "posted": _schema(("txn_id", L), ("issue_key", S), ("comment_id", L)),
+    "requests": _schema(("issue_key", S), ("entry_id", L)),
     "ledger": _schema(("issue_key", S), ("address", S), ("ticket_id", L)),
     "threads": _schema(("term_key", S), ("thread_id", L), ("min_id", L), ("max_id", L),
                        ("made_batch", L), ("made_at", T.TimestampType()), ("made_id", L)),

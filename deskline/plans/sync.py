@@ -16,8 +16,8 @@ from deskline.operators import fold, identity, lifecycle
 from deskline.operators import history as hist
 from deskline.operators.common import in_scope
 from deskline.operators.correlate import correlate_tickets
-from deskline.operators.history import comment_body, description_links, extract_comment_headers, not_system, \
-    render_descriptions
+from deskline.operators.fold import not_yet_posted
+from deskline.operators.history import comment_body, description_links, not_system, render_descriptions
 from deskline.operators.linkage import issue_id_range
 from deskline.plans.state import DeskState, fresh_store
 from deskline.settings import DEFAULT, Settings
@@ -63,17 +63,6 @@ def _posted_comments(fresh: DataFrame, settings: Settings) -> DataFrame:
         comment_body(posted, settings).alias("body"))
 
 
-def not_yet_posted(placed: DataFrame, comments: DataFrame) -> DataFrame:
-    """Entries whose (time, author local part) is not already a comment of
-    the issue they are placed on."""
-    stored = (extract_comment_headers(comments)
-              .where(F.col("entry_time").isNotNull() & F.col("author_local").isNotNull())
-              .select("issue_key", F.col("entry_time").alias("created"), F.col("author_local").alias("_local"))
-              .distinct())
-    return (placed.withColumn("_local", tx.local_part("creator"))
-            .join(stored, ["issue_key", "created", "_local"], "left_anti").drop("_local"))
-
-
 def unique_new_keys(linked: DataFrame, issues: DataFrame, batch: int) -> DataFrame:
     """Rename new issue keys that an existing issue already uses.
 
@@ -129,25 +118,22 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     # Entries this store already posted are skipped by id as well, which also
     # covers entries whose header key cannot be recovered (no author).
     done = state.stored("posted").select("txn_id", "issue_key")
-    fresh = (not_yet_posted(placed, comments).join(done, ["txn_id", "issue_key"], "left_anti")
-             .checkpoint(eager=True))
+    fresh = fold.first_ticket_only(not_yet_posted(placed, comments).join(done, ["txn_id", "issue_key"], "left_anti"))
+    fresh = fresh.checkpoint(eager=True)
     posted = _posted_comments(fresh, settings)
 
     current = issues.unionByName(created)
     touched = fresh.select("issue_key").unionByName(created.select("issue_key")).distinct()
     affected = current.join(touched, "issue_key", "left_semi").checkpoint(eager=True)
     changes = fold.issue_changes(fresh, affected, t.directory_users, t.user_aliases, t.workflow_transitions,
-                                 t.resolutions, settings)
-    inferred = identity.infer_assignee(affected, comments.unionByName(posted.drop("txn_id")), entries,
-                                       t.directory_users, t.user_aliases, settings)
-    folded = fold.fold_issue_state(affected, fresh, changes.checkpoint(eager=True),
-                                   inferred.checkpoint(eager=True), settings)
+                                 t.resolutions, settings).checkpoint(eager=True)
+    folded = fold.fold_issue_state(affected, fresh, changes, settings)
 
     watchers = _watchers(created, opened, fresh, t, settings)
     new_links = linked.select("ticket_id", "issue_key").join(links, ["ticket_id", "issue_key"], "left_anti")
 
     store.write("issues", batch, folded)
-    store.write("comments", batch, posted.drop("txn_id"))
+    store.write("comments", batch, posted.drop("txn_id").unionByName(fold.transition_comments(changes, fresh)))
     store.write("posted", batch, posted.select("txn_id", "issue_key", "comment_id"))
     store.write("links", batch, new_links)
     store.write("watchers", batch, watchers)
@@ -275,12 +261,10 @@ def fold_issue_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = feed.dedup_history_rows(t.ticket_history.where((F.col("created") > ts_lit(mark)) & not_system()))
     links = recover_ticket_links(t.issues, t.issue_comments).join(t.issues.select("issue_key"), "issue_key")
     tickets = feed.current_tickets(t.raw_tickets)
-    placed = not_yet_posted(fold.issue_entries(entries, links, tickets), t.issue_comments)
+    placed = fold.first_ticket_only(not_yet_posted(fold.issue_entries(entries, links, tickets), t.issue_comments))
     changes = fold.issue_changes(placed, t.issues, t.directory_users, t.user_aliases, t.workflow_transitions,
                                  t.resolutions)
-    inferred = identity.infer_assignee(t.issues, t.issue_comments, entries, t.directory_users,
-                                       t.user_aliases)
-    return fold.fold_issue_state(t.issues, placed, changes, inferred).select(
+    return fold.fold_issue_state(t.issues, placed, changes).select(
         "issue_key", "status", "resolution", "assignee", "security_level", "labels", "updated")
 
 

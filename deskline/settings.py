@@ -39,6 +39,10 @@ class Settings:
     # On: a change away from `resolved` reopens the issue instead.
     reopen: bool = False
     resolve_resolution: str = "Fixed"
+    # What a transition leaves on the issue: a comment and, on resolving, fixed custom fields.
+    resolve_comment: str = "Resolving ticket."
+    reopen_comment: str = "Reopening ticket."
+    resolve_fields: tuple[tuple[str, str], ...] = (("customfield_10902", "None"),)
     acted_resolution: str = "Fixed"
     dropped_resolution: str = "Task Dropped"
     origin_field: str = "origin_ticket"

@@ -37,12 +37,11 @@ SCHEMAS: dict[str, T.StructType] = {
                                     ("to_status", S)),
     "resolutions": _schema(("position", I), ("id", S), ("name", S)),
     "feed_marks": _schema(("feed", S), ("batch_id", L), ("mark", TS)),
+    "fetched_history": _schema(("entry_id", L), ("ticket_id", L), ("ticket_updated", TS), ("seq", L), ("created", TS),
+                               ("creator", S), ("description", S), ("content", S)),
+    "template_issues": _schema(("issue_key", S), ("description", S)),
 }
 
-# Tables that do not grow with the data; they are safe to broadcast.
-DIMENSIONS = ("user_aliases", "workflow_transitions", "resolutions", "feed_marks")
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

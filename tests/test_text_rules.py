@@ -143,8 +143,9 @@ def test_reopen_is_opt_in(spark):
     ).select("issue_key", "description", F.lit(None).cast("string").alias("creator"),
              F.lit(None).cast("string").alias("content"), F.lit(None).cast("string").alias("title"),
              F.lit(1).cast("long").alias("ticket_id"), F.lit(None).cast("timestamp").alias("created"),
-             F.struct(F.col("n")).alias("ord"))
-    issues = spark.createDataFrame([("ENG-1", "Resolved", None)], "issue_key string, status string, security_level string")
+             F.lit(1).cast("long").alias("txn_id"), F.struct(F.col("n")).alias("ord"))
+    issues = spark.createDataFrame([("ENG-1", "Resolved", None, {})],
+                                   "issue_key string, status string, assignee string, custom_fields map<string,string>")
     users = spark.createDataFrame([], "user_id long, name string, projects array<string>")
     aliases = spark.createDataFrame([], "source_name string, target_name string")
     transitions = spark.createDataFrame(
@@ -154,7 +155,7 @@ def test_reopen_is_opt_in(spark):
 
     def changes(reopen):
         rows = issue_changes(placed, issues, users, aliases, transitions, resolutions, Settings(reopen=reopen)).collect()
-        return sorted((r["field"], r["value"]) for r in rows)
+        return [(r["to_status"], r["resolution"]) for r in rows]
 
-    assert changes(False) == [("resolution", "Fixed"), ("status", "Resolved")]
-    assert changes(True) == [("resolution", None), ("status", "Open")]
+    assert changes(False) == [("Resolved", "Fixed")]
+    assert changes(True) == [("Open", None)]
