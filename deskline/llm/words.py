@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are hashed in chunks of about this many bytes; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 21
@@ -35,6 +37,7 @@ def _byte_codes() -> np.ndarray:
 
 
 _CODES = _byte_codes()
+_EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -47,10 +50,10 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
-def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[str | None], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): the words of text i are ``hashes[bounds[i]:bounds[i + 1]]``.
 
-    A missing text has no words.
+    A missing text has no words.  With ``fold`` off, A-Z differ from a-z.
     """
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     joined = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
@@ -63,11 +66,30 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
     sums = np.concatenate((np.zeros(1, np.uint64),
-                           np.cumsum(_CODES[joined] * _power("up", _BASE, len(joined)), dtype=np.uint64)))
+                           np.cumsum((_CODES if fold else _EXACT_CODES)[joined] * _power("up", _BASE, len(joined)), dtype=np.uint64)))
     raw = (sums[ends] - sums[starts]) * _power("down", _INVERSE, len(joined))[starts]
     return mix(raw + (ends - starts).astype(np.uint64)), bounds
 
 
+def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` successive values, whatever the width in one pass."""
+    n = len(hashes) - width + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _power("up", _BASE, len(hashes)), dtype=np.uint64)))
+    return mix((sums[width:] - sums[:-width]) * _power("down", _INVERSE, n))
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of ``column``, and one row at least."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1), len(lengths)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def chunks(texts: Iterable[str | None]) -> Iterator[slice]:
     """Slices of a list of texts, each of about CHUNK_BYTES."""
     start = size = n = 0
