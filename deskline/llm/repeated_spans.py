@@ -5,10 +5,12 @@ a document is a walk through it.  Where every document that takes one edge also
 takes the next, the two belong to one path: a passage that many documents share
 is one path, however many windows and copies it has.
 
-1. A window is looked at only if it can occur in two documents.  Its anchor, the
-   smallest hash among its ``ANCHOR``-word runs, is the same wherever the window
-   occurs, so windows whose anchor no second document has are left out early.
-2. Edges are counted, with a checksum of the places where they start and one of
+1. Successive windows are taken together by their anchor, the smallest hash among
+   a window's runs of ``ANCHOR`` words.  The anchor is the same wherever the
+   window occurs.  So windows whose anchor no second document has are unique, and
+   where all documents have the same words around an anchor, its windows are one
+   long edge.  Only around the other anchors is each window an edge of its own.
+2. Edges are grouped, with a checksum of the places where they start and one of
    the places where the next edge starts.  A join of these checksums finds the
    edges that start or end a path.
 3. Only the ends of paths go back to the documents, where they mark spans.  Each
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskline.llm.scratch import stored
-from deskline.llm.words import hash_runs, hash_words, small_batches
+from deskline.llm.words import hash_runs, hash_spans, hash_words, small_batches
 
 WIDTH = 50
 ANCHOR = 16
@@ -59,7 +61,7 @@ def _table(places: pa.RecordBatch, of_row: np.ndarray, **columns: np.ndarray | p
 
 
 def _anchored_runs(width: int):
-    """For each document, its successive windows with the same anchor as one row."""
+    """For each document, its successive windows with the same anchor as one row, with a hash of their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashes, bounds = hash_words(batch["text"].to_pylist(), fold=False)
@@ -72,8 +74,10 @@ def _anchored_runs(width: int):
                 continue
             anchors, row, first = anchors[whole], row[whole], whole - bounds[row[whole]]
             cuts = np.concatenate(([0], np.flatnonzero((np.diff(row) != 0) | (anchors[1:] != anchors[:-1])) + 1))
-            yield _table(batch, row[cuts], anchor=anchors[cuts].view(np.int64), first=first[cuts].astype(np.int32),
-                         n=np.diff(np.append(cuts, len(row))).astype(np.int32))
+            n = np.diff(np.append(cuts, len(row)))
+            words = hash_spans(hashes, whole[cuts], whole[cuts] + n + width - 1)
+            yield _table(batch, row[cuts], anchor=anchors[cuts].view(np.int64), words=words.view(np.int64),
+                         first=first[cuts].astype(np.int32), n=n.astype(np.int32))
     return run
 
 
@@ -85,7 +89,7 @@ def _windows(width: int):
             edges = hash_runs(hashes, width)
             runs = batch["runs"].flatten()
             row = np.repeat(np.arange(len(batch)), np.diff(batch["runs"].offsets.to_numpy()))
-            first, n = (runs.field(c).to_numpy() for c in ("first", "n"))
+            first, n = runs.field("first").to_numpy(), runs.field("end").to_numpy() - runs.field("first").to_numpy()
             each = np.repeat(np.arange(len(n)), n)
             at = first[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
             yield _table(batch, row[each], edge=edges[bounds[row[each]] + at].view(np.int64), at=at.astype(np.int32))
@@ -128,7 +132,7 @@ def _kept(width: int, names: list[str]):
     return run
 
 
-def _path_ends(windows: DataFrame) -> DataFrame:
+def _path_ends(edges: DataFrame) -> DataFrame:
     """Edges that start or end a path which two documents share: ``edge``, ``starts``, ``ends``.
 
     Two edges follow one another in every document when the places after the
@@ -136,9 +140,9 @@ def _path_ends(windows: DataFrame) -> DataFrame:
     halves of their hashes, which cannot overflow.
     """
     sums = [F.sum(half.cast("long")).alias(f"{side}_{n}")
-            for side, step in (("here", 0), ("next", 1)) for place in [F.xxhash64(*PLACE, F.col("at") + step)]
+            for side, step in (("here", F.lit(0)), ("next", F.col("n"))) for place in [F.xxhash64(*PLACE, F.col("at") + step)]
             for n, half in enumerate((place.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(place, 32)))]
-    edges = stored(windows.groupBy("edge").agg(F.min(PLACE[0]).alias("low"), F.max(PLACE[0]).alias("high"), *sums)
+    edges = stored(edges.groupBy("edge").agg(F.min(PLACE[0]).alias("low"), F.max(PLACE[0]).alias("high"), *sums)
                    .where("low < high"), "edges")
     before = edges.select("low", F.col("next_0").alias("here_0"), F.col("next_1").alias("here_1"), F.lit(False).alias("starts"))
     after = edges.select("low", F.col("here_0").alias("next_0"), F.col("here_1").alias("next_1"), F.lit(False).alias("ends"))
@@ -155,15 +159,22 @@ def shared_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     texts = docs.select(*_place(), "text").where(F.col("text").isNotNull())
     place = ", ".join(f"{c} long" for c in PLACE)
-    runs = texts.mapInArrow(_anchored_runs(width), f"{place}, anchor long, first int, n int")
-    common = runs.groupBy("anchor").agg(F.min(PLACE[0]).alias("low"), F.max(PLACE[0]).alias("high")).where("low < high")
-    runs = stored(runs.join(common.select("anchor"), "anchor").groupBy(*PLACE)
-                  .agg(F.collect_set(F.struct("first", "n")).alias("runs")), "runs")
-    windows = texts.join(runs, PLACE).mapInArrow(_windows(width), f"{place}, edge long, at int")
-    marks = windows.join(stored(_path_ends(windows), "path-ends"), "edge")
+    runs = texts.mapInArrow(_anchored_runs(width), f"{place}, anchor long, words long, first int, n int")
+    common = (runs.groupBy("anchor").agg(F.min(PLACE[0]).alias("low"), F.max(PLACE[0]).alias("high"),
+                                         (F.min("words") == F.max("words")).alias("uniform"))
+              .where("low < high").select("anchor", "uniform"))
+    runs = stored(runs.join(common, "anchor").drop("anchor"), "runs")
+    starts, ends = F.collect_set("first"), F.collect_set(F.col("first") + F.col("n"))
+    mixed = runs.where("not uniform").groupBy(*PLACE).agg(F.arrays_zip(  # runs that touch become one
+        F.array_sort(F.array_except(starts, ends)).alias("first"), F.array_sort(F.array_except(ends, starts)).alias("end")).alias("runs"))
+    windows = texts.join(stored(mixed, "mixed-runs"), PLACE).mapInArrow(_windows(width), f"{place}, edge long, at int")
+    edges = windows.withColumn("n", F.lit(1)).unionByName(
+        runs.where("uniform").select(*PLACE, F.col("words").alias("edge"), F.col("first").alias("at"), "n"))
+    marks = edges.join(stored(_path_ends(edges), "path-ends"), "edge")
     onward = Window.partitionBy(*PLACE).orderBy("at").rowsBetween(0, Window.unboundedFollowing)
-    spans = (marks.withColumn("last", F.first(F.when(F.col("ends"), F.col("at")), ignorenulls=True).over(onward))
-             .where("starts").groupBy(*PLACE).agg(F.collect_set(F.struct(F.col("at").alias("first"), "last")).alias("spans")))
+    last = F.first(F.when(F.col("ends"), F.col("at") + F.col("n") - 1), ignorenulls=True)
+    spans = (marks.withColumn("last", last.over(onward)).where("starts")
+             .groupBy(*PLACE).agg(F.collect_set(F.struct(F.col("at").alias("first"), "last")).alias("spans")))
     said = stored(texts.join(stored(spans, "spans"), PLACE).mapInArrow(
         _digests(width), f"{place}, first int, last int, digest binary"), "said")
     sources = said.groupBy("digest").agg(F.min(PLACE[0]).alias("source"))

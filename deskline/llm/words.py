@@ -71,13 +71,16 @@ def hash_words(texts: list[str | None], fold: bool = True) -> tuple[np.ndarray,
     return mix(raw + (ends - starts).astype(np.uint64)), bounds
 
 
-def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each run of ``width`` successive values, whatever the width in one pass."""
-    n = len(hashes) - width + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
+def hash_spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start up to its end, whatever their number."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _power("up", _BASE, len(hashes)), dtype=np.uint64)))
-    return mix((sums[width:] - sums[:-width]) * _power("down", _INVERSE, n))
+    return mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+
+
+def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` successive values."""
+    starts = np.arange(max(0, len(hashes) - width + 1))
+    return hash_spans(hashes, starts, starts + width)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
