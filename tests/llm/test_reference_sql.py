@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from deskline.llm import chat_format, exact_dedup, url_filter
+from deskline.llm import chat_format, exact_dedup, lexical_search, url_filter
 
 
 def reads_back(spark, folder):
@@ -15,10 +15,11 @@ def reads_back(spark, folder):
 
 @pytest.mark.parametrize(("job", "sql"), [(exact_dedup.exact_copies, exact_dedup.EXACT_COPIES),
                                           (url_filter.page_verdicts, url_filter.PAGE_VERDICTS),
+                                          (lexical_search.benchmark_search, lexical_search.BENCHMARK_SEARCH),
                                           (reads_back, chat_format.CHATS_READ_BACK)])
 def test_job_equals_sql(spark, any_dir, job, sql):
     with duckdb.connect() as db:
-        for table in ("documents", "pages", "conversations"):
+        for table in ("documents", "pages", "conversations", "benchmark"):
             db.execute(f"create view {table} as select * from '{any_dir}/{table}.parquet'")
         want = sorted(map(str, db.execute(sql).fetchall()))
     assert sorted(str(tuple(r)) for r in job(spark, any_dir).collect()) == want
