@@ -5,7 +5,8 @@ oldest issue whose summary holds all its search tokens and whose id range,
 widened by the band, holds the ticket id; failing that, the oldest in-band
 issue whose description names the ticket; failing that, it opens a new
 issue whose range is its own id.  A ticket that joins an issue widens the
-issue's range, so the outcome depends on order and cannot be one join.
+issue's range as soon as one of its entries is posted there, so the outcome
+depends on order and cannot be one join.
 
 The work is split into blocks that cannot affect each other:
 
@@ -18,78 +19,89 @@ The work is split into blocks that cannot affect each other:
    Sorting the component by range start and cutting at such gaps gives
    islands.
 
-Each (component, island) block is folded in order by a small Python loop
-(``fold_blocks``) through ``applyInPandas``; blocks with one ticket and no
-issue open a new issue without leaving the JVM.  Tickets already linked to an
-issue keep it.
+Rows are then sorted by block and feed order, and each task walks its rows once
+(``fold_blocks``) with the issues of the current block in memory, never more.
+Blocks with one ticket and no issue open a new issue without leaving the JVM.
+Tickets already linked to an issue keep it.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskline.functions import text as tx
+from deskline.functions.time import ts_lit
 from deskline.operators.common import connected_components, gap_islands, match_all_tokens
+from deskline.operators.history import not_system
+from deskline.operators.ranges import IdRange, RangeIndex
 from deskline.settings import DEFAULT, Settings
 
 LINK_SCHEMA = T.StructType([T.StructField("ticket_id", T.LongType()), T.StructField("issue_key", T.StringType()),
                             T.StructField("is_new", T.BooleanType())])
 
-BLOCK_SCHEMA = T.StructType([
-    T.StructField("block", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("ticket_id", T.LongType()), T.StructField("last_updated", T.TimestampType()),
-    T.StructField("terms", T.ArrayType(T.StringType())), T.StructField("stokens", T.ArrayType(T.StringType())),
-    T.StructField("issue_key", T.StringType()), T.StructField("created", T.TimestampType()),
-    T.StructField("min_id", T.LongType()), T.StructField("max_id", T.LongType()),
-    T.StructField("refs", T.ArrayType(T.LongType())),
-])
+
+class IssueRange(IdRange):
+    """An issue as tickets look for it."""
+
+    __slots__ = ("created", "key", "refs", "tokens")
+
+    def __init__(self, key: str, created: int, tokens: list[str], low: int, high: int, refs: list[int]):
+        super().__init__(low, high)
+        self.key, self.created, self.tokens, self.refs = key, created, frozenset(tokens), frozenset(refs)
 
 
-def fold_blocks(rows: pd.DataFrame, band: int, project: str) -> pd.DataFrame:
-    """Link the tickets of the blocks of one hash bucket in feed order (see
-    the module notes).
+def fold_blocks(band: int, project: str):
+    """Links tickets to issues in one walk over sorted rows (see the module notes).
 
-    ``rows`` holds tickets (kind ``t``: ticket_id, last_updated, terms,
-    stokens) and issues with a range (kind ``i``: issue_key, created,
-    stokens, min_id, max_id, refs), each with its ``block``.  The bucket is
-    sorted once and walked in one pass; blocks never share issues.
+    Rows come block by block, each block's issues (``issue_key`` set) before its
+    tickets, and the tickets in feed order.
     """
-    issues: dict[str, list[dict]] = {}
-    for r in rows[rows["kind"] == "i"].itertuples(index=False):
-        issues.setdefault(r.block, []).append(
-            {"key": r.issue_key, "created": r.created, "tokens": set(r.stokens), "lo": int(r.min_id),
-             "hi": int(r.max_id), "refs": set(int(x) for x in r.refs)})
-    tickets = rows[rows["kind"] == "t"].sort_values(["block", "last_updated", "ticket_id"])
-    out_id, out_key, out_new = [], [], []
-    for t in tickets.itertuples(index=False):
-        tid, terms = int(t.ticket_id), set(t.terms)
-        own = issues.setdefault(t.block, [])
-        near = [x for x in own if x["lo"] - band <= tid <= x["hi"] + band]
-        hits = [x for x in near if terms and terms <= x["tokens"]]
-        if not hits:
-            hits = [x for x in near if tid in x["refs"]]
-        if hits:
-            x = min(hits, key=lambda x: (x["created"], x["key"]))
-            x["lo"], x["hi"] = min(x["lo"], tid), max(x["hi"], tid)
-            out_id.append(tid), out_key.append(x["key"]), out_new.append(False)
-        else:
-            key = f"{project}-{tid}"
-            own.append({"key": key, "created": t.last_updated, "tokens": set(t.stokens),
-                        "lo": tid, "hi": tid, "refs": set()})
-            out_id.append(tid), out_key.append(key), out_new.append(True)
-    return pd.DataFrame({"ticket_id": pd.Series(out_id, dtype="int64"), "issue_key": pd.Series(out_key, dtype="object"),
-                         "is_new": pd.Series(out_new, dtype="bool")})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, issues = None, RangeIndex(band)
+        for batch in batches:
+            linked = []
+            for r in batch.to_pylist():
+                if r["block"] != block:
+                    block, issues = r["block"], RangeIndex(band)
+                if r["issue_key"] is not None:
+                    issues.add(IssueRange(r["issue_key"], r["at"], r["stokens"], r["min_id"], r["max_id"], r["refs"]))
+                    continue
+                ticket, terms = r["ticket_id"], frozenset(r["terms"])
+                near = list(issues.near(ticket))
+                hits = [x for x in near if terms and terms <= x.tokens] or [x for x in near if ticket in x.refs]
+                if hits:
+                    issue = min(hits, key=lambda x: (x.created, x.key))
+                    if r["posts"]:
+                        issues.widen(issue, ticket)
+                else:
+                    issue = IssueRange(f"{project}-{ticket}", r["at"], r["stokens"], ticket, ticket, [])
+                    issues.add(issue)
+                linked.append({"ticket_id": ticket, "issue_key": issue.key, "is_new": not hits})
+            yield pa.RecordBatch.from_pylist(linked, pa.schema([("ticket_id", pa.int64()), ("issue_key", pa.string()),
+                                                                ("is_new", pa.bool_())]))
+    return run
+
+
+def mark_posting(tickets: DataFrame, history: DataFrame, mark: dt.datetime, settings: Settings = DEFAULT) -> DataFrame:
+    """``tickets`` with ``posts``: whether the ticket has an entry after ``mark`` that becomes a comment."""
+    echo = F.coalesce(F.col("description").contains(f"Comments added by {settings.bot}"), F.lit(False))
+    posting = (history.where((F.col("created") > ts_lit(mark)) & not_system(settings) & ~echo)
+               .select("ticket_id").distinct().withColumn("posts", F.lit(True)))
+    return tickets.join(posting, "ticket_id", "left").withColumn("posts", F.coalesce("posts", F.lit(False)))
 
 
 def ticket_features(tickets: DataFrame) -> DataFrame:
-    """ticket_id, last_updated, ``terms`` (title search tokens) and
+    """ticket_id, last_updated, posts, ``terms`` (title search tokens) and
     ``stokens`` (tokens of the summary a new issue would get)."""
     title = tx.strip_subject_prefix("subject")
     return tickets.select(
-        "ticket_id", "last_updated",
+        "ticket_id", "last_updated", "posts",
         tx.token_set(tx.search_terms(title)).alias("terms"),
         tx.token_set(tx.issue_summary(title, "ticket_id")).alias("stokens"))
 
@@ -157,8 +169,8 @@ def _blocks(todo: DataFrame, feats: DataFrame, band: int) -> tuple[DataFrame, Da
 def correlate_tickets(tickets: DataFrame, issues: DataFrame, ranges: DataFrame, links: DataFrame,
                       settings: Settings = DEFAULT, known: DataFrame | None = None) -> DataFrame:
     """(ticket_id, issue_key, is_new) for every ticket of ``tickets``
-    (ticket_id, subject, last_updated), against the in-scope ``issues`` with
-    their ``ranges``.
+    (ticket_id, subject, last_updated, posts; see ``mark_posting``), against
+    the in-scope ``issues`` with their ``ranges``.
 
     Tickets in ``links`` keep the oldest issue they are linked to among
     ``known`` (issue_key, created: every issue of the tracker, in scope or
@@ -180,13 +192,11 @@ def correlate_tickets(tickets: DataFrame, issues: DataFrame, ranges: DataFrame,
     opened = alone.select("ticket_id", F.concat(F.lit(settings.project + "-"), F.col("ticket_id").cast("string"))
                           .alias("issue_key"), F.lit(True).alias("is_new"))
     busy = t_blk.where((F.col("_nt") > 1) | (F.col("_ni") > 0))
-    rows = (busy.select("block", F.lit("t").alias("kind"), "ticket_id", "last_updated", "terms", "stokens")
+    rows = (busy.select("block", F.unix_micros("last_updated").alias("at"), "ticket_id", "posts", "terms", "stokens")
             .unionByName(i_blk.join(busy.select("block").distinct(), "block")
-                         .select("block", F.lit("i").alias("kind"), "issue_key", "created", "stokens",
-                                 "min_id", "max_id", "refs"), allowMissingColumns=True)
-            .select(*BLOCK_SCHEMA.names))
-    band, project = settings.band, settings.project
-    buckets = int(tickets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (rows.withColumn("_bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
-              .groupBy("_bucket").applyInPandas(lambda pdf: fold_blocks(pdf, band, project), LINK_SCHEMA))
+                         .select("block", F.unix_micros("created").alias("at"), "issue_key", "stokens", "min_id", "max_id",
+                                 "refs"), allowMissingColumns=True))
+    # Issues have no ticket_id and so come first.
+    in_order = rows.repartition("block").sortWithinPartitions("block", F.col("ticket_id").isNotNull(), "at", "ticket_id")
+    folded = in_order.mapInArrow(fold_blocks(settings.band, settings.project), LINK_SCHEMA)
     return kept.select("ticket_id", "issue_key", "is_new").unionByName(opened).unionByName(folded)

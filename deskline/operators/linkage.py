@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from deskline.functions import text as tx
 from deskline.operators.common import connected_components, gap_islands, in_scope, marker_links, match_all_tokens
+from deskline.operators.ranges import cell, cell_size
 from deskline.settings import DEFAULT, Settings
 
-#: Ticket ids in one bucket of the join with id ranges.
-BUCKET_IDS = 256
-
 
 def recover_ticket_links(issues: DataFrame, comments: DataFrame) -> DataFrame:
     """Distinct (ticket_id, issue_key) named by description or comment
@@ -76,15 +74,19 @@ def title_matches_in_band(subjects: DataFrame, issues: DataFrame, ranges: DataFr
                           settings: Settings = DEFAULT) -> DataFrame:
     """Distinct (ticket_id, issue_key, min_id, max_id): title matches whose issue range, widened, holds the ticket.
 
-    Tickets meet issues by token set and bucket of ids, so a common title
-    does not pair all its tickets with all its issues.
+    Tickets meet issues by token set and cell of ids, so a common title does not
+    pair all its tickets with all its issues.  An issue has two cells at most,
+    however wide its range is; tickets look in cells of the sizes that issues of
+    their token set use.
     """
     keyed = with_term_key(subjects)
     low, high = F.col("min_id") - settings.band, F.col("max_id") + settings.band
-    spans = (title_hits(keyed, issues, settings).join(ranges, "issue_key")
-             .withColumn("bucket", F.explode(F.sequence(F.floor(low / BUCKET_IDS), F.floor(high / BUCKET_IDS)))))
-    tickets = keyed.select("term_key", "ticket_id", F.floor(F.col("ticket_id") / BUCKET_IDS).alias("bucket")).distinct()
-    return (tickets.join(spans, ["term_key", "bucket"]).where(F.col("ticket_id").between(low, high))
+    spans = (title_hits(keyed, issues, settings).join(ranges, "issue_key").withColumn("size", cell_size(low, high))
+             .withColumn("cell", F.explode(F.array_distinct(F.array(cell(low, F.col("size")), cell(high, F.col("size")))))))
+    sizes = spans.select("term_key", "size").distinct()
+    tickets = (keyed.select("term_key", "ticket_id").distinct().join(sizes, "term_key")
+               .withColumn("cell", cell(F.col("ticket_id"), F.col("size"))))
+    return (tickets.join(spans, ["term_key", "size", "cell"]).where(F.col("ticket_id").between(low, high))
             .select("ticket_id", "issue_key", "min_id", "max_id").distinct())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskline.functions import text as tx
 from deskline.functions.time import UTC, ts_lit
 from deskline.operators import history as hist
-from deskline.operators import identity, lifecycle, linkage, replies
+from deskline.operators import correlate, identity, lifecycle, linkage, replies
 from deskline.operators.common import in_scope, linked_tickets
 from deskline.operators.normalize import ticket_subjects
 from deskline.settings import DEFAULT
@@ -256,12 +256,11 @@ def clear_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correlate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every changed support ticket linked, in feed order, to an existing or
     a new issue."""
-    from deskline.operators.correlate import correlate_tickets as correlate
-
     t = Tables(spark, tables_dir)
-    changed = feed.queue_tickets(t.raw_tickets, DEFAULT.feed).where(
-        F.col("last_updated") > ts_lit(hist.read_mark(t.feed_marks, DEFAULT.feed)))
+    mark = hist.read_mark(t.feed_marks, DEFAULT.feed)
+    changed = feed.queue_tickets(t.raw_tickets, DEFAULT.feed).where(F.col("last_updated") > ts_lit(mark))
     scope = in_scope(t.issues, DEFAULT)
     ranges = linkage.issue_id_range(t.issues, t.issue_comments)
     links = linkage.recover_ticket_links(t.issues, t.issue_comments)
-    return correlate(changed.select("ticket_id", "subject", "last_updated"), scope, ranges, links, known=t.issues)
+    tickets = correlate.mark_posting(changed.select("ticket_id", "subject", "last_updated"), t.ticket_history, mark)
+    return correlate.correlate_tickets(tickets, scope, ranges, links, known=t.issues)

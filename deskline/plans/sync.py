@@ -15,7 +15,7 @@ from deskline.functions.time import EPOCH, ts_lit
 from deskline.operators import fold, identity, lifecycle
 from deskline.operators import history as hist
 from deskline.operators.common import in_scope
-from deskline.operators.correlate import correlate_tickets
+from deskline.operators.correlate import correlate_tickets, mark_posting
 from deskline.operators.fold import not_yet_posted
 from deskline.operators.history import comment_body, description_links, not_system, render_descriptions
 from deskline.operators.linkage import issue_id_range
@@ -77,6 +77,30 @@ def unique_new_keys(linked: DataFrame, issues: DataFrame, batch: int) -> DataFra
     return linked.join(taken, "issue_key", "left").select("ticket_id", renamed.alias("issue_key"), "is_new")
 
 
+def open_issues(state: DeskState, changed: DataFrame, issues: DataFrame, links: DataFrame, rows: DataFrame,
+                mark: dt.datetime, batch: int, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Link the ``changed`` tickets to issues in feed order and make the issues that are missing.
+
+    Returns the links, the tickets that open an issue, and the new issues' full rows.
+    """
+    t = state.tables
+    tickets = mark_posting(changed.select("ticket_id", "subject", "last_updated"), t.ticket_history, mark, settings)
+    linked = correlate_tickets(tickets, in_scope(issues, settings), issue_id_range(issues, state.comments()), links,
+                               settings, known=issues)
+    linked = unique_new_keys(linked, issues, batch).checkpoint(eager=True)
+    opened = changed.join(linked.where("is_new").select("ticket_id", "issue_key"), "ticket_id").checkpoint(eager=True)
+    created = new_issue_rows(opened, rows, t.ticket_history, t.directory_users, settings).checkpoint(eager=True)
+    return linked, opened, created
+
+
+def sync_new_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full rows of the issues that one sync run opens."""
+    state = DeskState(spark, tables_dir, fresh_store(spark, "new-issues"))
+    rows, mark = state.tables.raw_tickets, state.mark(DEFAULT.feed)
+    changed = feed.queue_tickets(rows, DEFAULT.feed).where(F.col("last_updated") > ts_lit(mark)).checkpoint(eager=True)
+    return open_issues(state, changed, state.issues(), state.links(), rows, mark, state.store.next_batch())[2]
+
+
 def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime | None = None,
              as_of: dt.datetime | None = None, lookback_days: int | None = None, job: str = "sync",
              feed_rows: DataFrame | None = None, marks_table: str = "marks") -> int:
@@ -99,15 +123,8 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     changed = changed.checkpoint(eager=True)
 
     issues = state.issues().checkpoint(eager=True)
-    comments = state.comments()
-    links = state.links()
-    linked = correlate_tickets(changed.select("ticket_id", "subject", "last_updated"), in_scope(issues, settings),
-                               issue_id_range(issues, comments), links, settings, known=issues)
-    linked = unique_new_keys(linked, issues, batch).checkpoint(eager=True)
-
-    opened = changed.join(linked.where("is_new").select("ticket_id", "issue_key"), "ticket_id").checkpoint(eager=True)
-    created = new_issue_rows(opened, rows, t.ticket_history, t.directory_users, settings)
-    created = created.checkpoint(eager=True)
+    comments, links = state.comments(), state.links()
+    linked, opened, created = open_issues(state, changed, issues, links, rows, old_mark, batch, settings)
 
     survivors = (t.ticket_history.join(changed.select("ticket_id"), "ticket_id", "left_semi")
                  .where((F.col("created") > ts_lit(old_mark)) & not_system(settings)))

@@ -8,14 +8,17 @@ links.  Components are checked against a union-find over all pairs.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from deskline.functions import text as tx
 from deskline.operators import linkage
 from deskline.operators.common import in_scope
-from deskline.operators.correlate import correlate_tickets, issue_features, ticket_features
+from deskline.operators.correlate import correlate_tickets, issue_features, mark_posting, ticket_features
 from deskline.operators.history import read_mark
 from deskline.operators.normalize import search_terms, ticket_subjects
+from deskline.operators.ranges import IdRange, RangeIndex
 from deskline.plans import issue_jobs
 from deskline.settings import DEFAULT
 from deskline.sources import feed
@@ -37,7 +40,8 @@ def sequential_correlation(tickets, issues, kept, band):
             hits = [x for x in near if tid in x["refs"]]
         if hits:
             best = min(hits, key=lambda x: (x["created"], x["key"]))
-            best["lo"], best["hi"] = min(best["lo"], tid), max(best["hi"], tid)
+            if t["posts"]:
+                best["lo"], best["hi"] = min(best["lo"], tid), max(best["hi"], tid)
             out[tid] = best["key"]
         else:
             key = f"{DEFAULT.project}-{tid}"
@@ -52,6 +56,8 @@ def test_correlation_equals_sequential_model(spark, any_dir):
     mark = read_mark(t.feed_marks, DEFAULT.feed)
     changed = (feed.queue_tickets(t.raw_tickets, DEFAULT.feed).where(F.col("last_updated") > F.lit(mark))
                .select("ticket_id", "subject", "last_updated"))
+    changed = mark_posting(changed, t.ticket_history, mark)
+    assert {r["posts"] for r in changed.select("posts").distinct().collect()} == {False, True}
     scope = in_scope(t.issues, DEFAULT)
     ranges = linkage.issue_id_range(t.issues, t.issue_comments)
     links = linkage.recover_ticket_links(t.issues, t.issue_comments)
@@ -75,6 +81,19 @@ def test_correlation_equals_sequential_model(spark, any_dir):
     assert got == want
 
 
+def test_ranges_are_found_by_any_id_near_them():
+    rng = random.Random(6)
+    index, items = RangeIndex(10), []
+    for _ in range(300):
+        low = rng.randrange(5000)
+        items.append(IdRange(low, low + rng.choice([0, 3, 40, 2000, 10**9])))
+        index.add(items[-1])
+        index.widen(rng.choice(items), rng.randrange(-20, 7000))
+        at = rng.randrange(-50, 8000)
+        assert set(map(id, index.near(at))) == {id(x) for x in items if x.low - 10 <= at <= x.high + 10}
+    assert max(len(x.cells) for x in items) < 40
+
+
 def test_stream_threads_equal_sequential_model(spark, any_dir):
     got = {r["ticket_id"]: r["thread_id"] for r in threads.stream_correlate(spark, any_dir).collect()}
     rows = (Tables(spark, any_dir).raw_tickets.where(F.col("queue") == DEFAULT.feed)

@@ -1,5 +1,5 @@
 """Physical plans: no Cartesian products or nested-loop joins anywhere, and
-Python runs only inside the order-dependent folds (as grouped pandas calls)."""
+Python runs only inside the order-dependent folds (on batches of sorted rows)."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ FOLDS = {"issue_jobs.correlate_tickets"}
 @pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
 def test_plan_has_no_pairs_and_no_row_python(spark, small_dir, name, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                     "FlatMapGroupsInPandas"):
         assert operator not in plan
     if name not in FOLDS:
-        assert "FlatMapGroupsInPandas" not in plan
+        assert "MapInArrow" not in plan
