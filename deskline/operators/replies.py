@@ -76,23 +76,50 @@ def issue_text_tokens(issues: DataFrame, comments: DataFrame) -> DataFrame:
     return own.unionByName(said).distinct()
 
 
+def _term_sets(targets: DataFrame) -> DataFrame:
+    """(issue_key, q, term_key): the query words of each target that has any."""
+    q = query_terms(targets).select("issue_key", tx.token_set("terms").alias("q"))
+    return q.where(F.size("q") > 0).withColumn("term_key", F.array_join("q", " "))
+
+
+def _term_hits(q: DataFrame, candidates: DataFrame, comments: DataFrame) -> DataFrame:
+    """(term_key, related_key): the candidates whose text holds every word of a term set."""
+    query_tokens = q.select("term_key", F.explode("q").alias("token")).distinct()
+    docs = issue_text_tokens(candidates, comments).withColumnRenamed("issue_key", "related_key")
+    return match_all_tokens(query_tokens, docs, query="term_key", doc="related_key")
+
+
 def match_related_issues(targets: DataFrame, issues: DataFrame, comments: DataFrame,
                          settings: Settings = DEFAULT) -> DataFrame:
     """(issue_key, related_key, related_updated): other public in-scope
     issues whose text holds every query token of the target's summary."""
-    q = query_terms(targets).select("issue_key", tx.token_set("terms").alias("q"))
-    q = q.where(F.size("q") > 0).withColumn("term_key", F.array_join("q", " "))
-    query_tokens = q.select("term_key", F.explode("q").alias("token")).distinct()
-    candidates = public_issues(issues, settings)
-    docs = issue_text_tokens(candidates, comments).withColumnRenamed("issue_key", "related_key")
-    hits = match_all_tokens(query_tokens, docs, query="term_key", doc="related_key")
-    return (q.select("issue_key", "term_key").join(hits, "term_key")
+    q, candidates = _term_sets(targets), public_issues(issues, settings)
+    return (q.select("issue_key", "term_key").join(_term_hits(q, candidates, comments), "term_key")
             .where(F.col("issue_key") != F.col("related_key"))
             .join(candidates.select(F.col("issue_key").alias("related_key"),
                                     F.col("updated").alias("related_updated")), "related_key")
             .select("issue_key", "related_key", "related_updated"))
 
 
+def latest_related_issues(targets: DataFrame, issues: DataFrame, comments: DataFrame,
+                          settings: Settings = DEFAULT) -> DataFrame:
+    """The ``top_k`` most recently updated related issues per target, with rank, summary and status.
+
+    Targets with the same words have the same hits but for themselves, so the
+    latest ``top_k + 1`` are found once per set of words, and only those meet the
+    targets.
+    """
+    q, candidates = _term_sets(targets), public_issues(issues, settings)
+    info = candidates.select(F.col("issue_key").alias("related_key"), F.col("updated").alias("_updated"), "summary", "status")
+    newest = F.col("_updated").desc(), F.col("related_key")
+    latest = (_term_hits(q, candidates, comments).join(info, "related_key")
+              .withColumn("rank", F.row_number().over(Window.partitionBy("term_key").orderBy(*newest)))
+              .where(F.col("rank") <= settings.top_k + 1).drop("rank"))
+    return (q.select("issue_key", "term_key").join(latest, "term_key").where(F.col("issue_key") != F.col("related_key"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("issue_key").orderBy(*newest)))
+            .where(F.col("rank") <= settings.top_k).select("issue_key", "rank", "related_key", "summary", "status"))
+
+
 def top_related_issues(related: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The ``top_k`` most recently updated related issues per target."""
     w = Window.partitionBy("issue_key").orderBy(F.col("related_updated").desc(), F.col("related_key"))
@@ -155,15 +182,21 @@ DEFAULT_TEMPLATE = "\n".join(f"{name}=%({name})s" for name in TEMPLATE_FIELDS)
 
 
 def fill_template(template: str, values: dict[str, F.Column]) -> F.Column:
-    """One ``concat`` of the template's literal pieces and value columns;
-    an unknown placeholder is an error."""
+    """One ``concat`` of the template's literal pieces and value columns.
+
+    `%(name)s` stands for a value and `%%` for a percent sign; inserted text stays
+    as it is.  An unknown placeholder is an error.
+    """
     pieces, pos = [], 0
-    for m in re.finditer(r"%\((\w+)\)s", template):
+    for m in re.finditer(r"%\((\w+)\)s|%%", template):
         pieces.append(F.lit(template[pos:m.start()]))
+        pos = m.end()
+        if m.group() == "%%":
+            pieces.append(F.lit("%"))
+            continue
         if m.group(1) not in values:
             raise KeyError(f"reply template names unknown field {m.group(1)!r}")
         pieces.append(F.coalesce(values[m.group(1)], F.lit("")))
-        pos = m.end()
     pieces.append(F.lit(template[pos:]))
     return F.concat(*pieces)
 

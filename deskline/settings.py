@@ -47,6 +47,8 @@ class Settings:
     dropped_resolution: str = "Task Dropped"
     origin_field: str = "origin_ticket"
     queue_field: str = "source_queue"
+    # Issue whose description is the template of replies.
+    template_issue: str = "ENG-1"
     # Suggestions per reply list.
     top_k: int = 5
     stale_days: int = 5

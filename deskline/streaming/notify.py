@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.operators import replies
+from deskline.plans.reply import fill_replies, stored_template
 from deskline.plans.state import OUTPUTS, fresh_store
 from deskline.settings import DEFAULT, Settings
 from deskline.sources.store import Store
@@ -14,8 +15,8 @@ from deskline.sources.tables import Tables, stream_table
 from deskline.streaming.runner import run_available
 
 
-def notify_batch(store: Store, targets: DataFrame, notified: DataFrame, comments: DataFrame, batch_id: int,
-                 settings: Settings = DEFAULT) -> None:
+def notify_batch(store: Store, targets: DataFrame, notified: DataFrame, texts: DataFrame, comments: DataFrame,
+                 batch_id: int, settings: Settings = DEFAULT) -> None:
     """Ledger and outbox rows for requesters found in one micro-batch of
     comments, minus every address already answered on the issue (in stored
     ledger lines or in earlier batches); written and committed together."""
@@ -28,8 +29,8 @@ def notify_batch(store: Store, targets: DataFrame, notified: DataFrame, comments
     due = due.checkpoint(eager=True)
     outbox = (due.groupBy("issue_key", "ticket_id").agg(F.array_join(F.array_sort(F.collect_set("address")), ", ")
                                                            .alias("cc"))
-              .select("issue_key", "ticket_id", F.lit("comment").alias("action"), "cc", F.lit("").alias("bcc"),
-                      F.lit(None).cast("string").alias("text")))
+              .join(texts, "issue_key", "left")
+              .select("issue_key", "ticket_id", F.lit("comment").alias("action"), "cc", F.lit("").alias("bcc"), "text"))
     store.write("ledger", batch_id, due.select("issue_key", "address", "ticket_id"))
     store.write("outbox", batch_id, outbox)
     store.commit(batch_id, "notify_once_stream")
@@ -39,8 +40,10 @@ def notify_once_into(spark: SparkSession, tables_dir: str, store: Store, setting
     t = Tables(spark, tables_dir)
     targets = replies.flagged_with_origin(t.issues, settings).checkpoint(eager=True)
     notified = replies.issue_notified(t.issue_comments, settings).checkpoint(eager=True)
+    texts = fill_replies(targets, t.issues, t.issue_comments, stored_template(t.template_issues, settings),
+                         settings).checkpoint(eager=True)
     run_available(stream_table(spark, tables_dir, "issue_comments"), store, "notify",
-                  lambda df, b: notify_batch(store, targets, notified, df, b, settings))
+                  lambda df, b: notify_batch(store, targets, notified, texts, df, b, settings))
 
 
 def notify_once_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

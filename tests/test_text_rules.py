@@ -159,3 +159,21 @@ def test_reopen_is_opt_in(spark):
 
     assert changes(False) == [("Resolved", "Fixed")]
     assert changes(True) == [("Open", None)]
+
+
+def test_template_marks(spark):
+    from deskline.operators.replies import fill_template
+
+    values = {"key": F.lit("E-1"), "title": F.lit("50%% off %(key)s")}
+    assert one(spark, fill_template("%(key)s: 9%% %(title)s %(key)s%", values), "") == "E-1: 9% 50%% off %(key)s E-1%"
+    with pytest.raises(KeyError):
+        fill_template("%(other)s", values)
+
+
+def test_replies_need_their_template(spark):
+    from deskline.plans.reply import stored_template
+
+    templates = spark.createDataFrame([("ENG-1", "Hello"), ("ENG-2", "Hallo")], "issue_key string, description string")
+    assert stored_template(templates) == "Hello"
+    with pytest.raises(LookupError, match="ENG-1"):
+        stored_template(templates.where("issue_key = 'ENG-2'"))
