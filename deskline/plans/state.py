@@ -44,6 +44,10 @@ OUTPUTS: dict[str, T.StructType] = {
 }
 
 
+# What identifies a row of the tables that keep versions; the others only grow.
+KEYS = {"issues": ["issue_key"], "marks": ["feed"], "tickets": ["ticket_id"], "threads": ["thread_id"]}
+
+
 class DeskState:
     """Input tables of ``tables_dir`` overlaid with the committed batches of
     ``store``.  Every read is lazy; nothing is copied."""
@@ -71,6 +75,12 @@ class DeskState:
         recovered = marker_links(self.issues(), self.comments()).select("ticket_id", "issue_key")
         return recovered.unionByName(self.stored("links").drop("batch_id")).distinct()
 
+    def compact(self, batches: int = 1) -> None:
+        """Gather each table with more than ``batches`` batches since its last snapshot into a new one."""
+        for table, schema in OUTPUTS.items():
+            if len(self.store.since_snapshot(table)) > batches:
+                self.store.compact(table, schema, KEYS.get(table))
+
     def mark(self, feed: str) -> dt.datetime:
         """The current high-water mark of ``feed``; never run means the epoch."""
         base = self.tables.feed_marks.select("feed", "mark", F.lit(0).cast("long").alias("batch_id"))

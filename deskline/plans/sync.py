@@ -157,6 +157,7 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     store.write(marks_table, batch,
                 state.spark.createDataFrame([(settings.feed, new_mark)], "feed string, mark timestamp"))
     store.commit(batch, job)
+    state.compact(settings.compact_after)
     return batch
 
 

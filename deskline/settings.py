@@ -53,6 +53,8 @@ class Settings:
     top_k: int = 5
     stale_days: int = 5
     lookback_days: int = 5
+    # A sync run gathers stored tables into a snapshot once so many runs have added to them.
+    compact_after: int = 50
     epoch: dt.datetime = field(default=dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
 
     @property

@@ -71,6 +71,9 @@ def stream_new_history_into(spark: SparkSession, tables_dir: str, store: Store,
     The mark is read once and fixed for the run; entries at or before it are
     dropped however late they arrive.  Repeats are removed by the stream's
     own de-duplication state, which the checkpoint keeps across restarts.
+
+    Micro-batches are stored under even batch ids and the mark under the odd id
+    after them, so neither publishes what the other has only half written.
     """
     state = DeskState(spark, tables_dir, store)
     mark = state.mark(settings.feed)
@@ -79,8 +82,8 @@ def stream_new_history_into(spark: SparkSession, tables_dir: str, store: Store,
                .dropDuplicates(["txn_id"]))
 
     def append(df: DataFrame, batch_id: int) -> None:
-        store.write("history", batch_id, df)
-        store.commit(batch_id, "stream_new_history")
+        store.write("history", 2 * batch_id, df)
+        store.commit(2 * batch_id, "stream_new_history")
 
     run_available(entries, store, "new_history", append)
     latest = (state.stored("history").agg(F.max(F.unix_micros("created")).alias("m")).first()["m"])
@@ -88,7 +91,7 @@ def stream_new_history_into(spark: SparkSession, tables_dir: str, store: Store,
         import datetime as dt
 
         new_mark = max(mark, EPOCH + dt.timedelta(microseconds=latest))
-        batch = store.next_batch()
+        batch = store.committed(refresh=True)[-1] | 1
         store.write("marks", batch, spark.createDataFrame([(settings.feed, new_mark)], "feed string, mark timestamp"))
         store.commit(batch, "stream_new_history_mark")
 
