@@ -165,7 +165,7 @@ def triage_stale_issues(stale: DataFrame, comments: DataFrame, transitions: Data
     acted = issue_acted_upon(stale, comments, settings)
     ways = first_transitions(transitions, settings.resolve_transition)
     choices = first_resolution(resolutions, settings.acted_resolution).unionByName(
-        first_resolution(resolutions, settings.dropped_resolution))
+        first_resolution(resolutions, settings.dropped_resolution)).distinct()
     want = F.when(F.col("acted"), F.lit(settings.acted_resolution)).otherwise(F.lit(settings.dropped_resolution))
     message = F.when(F.col("acted"), F.lit(settings.acted_message())).otherwise(F.lit(settings.dropped_message()))
     return (stale.select("issue_key", "status").join(acted, "issue_key")

@@ -66,14 +66,17 @@ def query_terms(issues: DataFrame) -> DataFrame:
     return issues.withColumn("terms", tx.search_terms("summary"))
 
 
-def issue_text_tokens(issues: DataFrame, comments: DataFrame) -> DataFrame:
-    """Distinct (issue_key, token) over summary, description and comments."""
+def comment_tokens(comments: DataFrame) -> DataFrame:
+    """Distinct (issue_key, token) of comment texts."""
+    return comments.select("issue_key", F.explode(tx.token_set("body")).alias("token")).distinct()
+
+
+def issue_text_tokens(issues: DataFrame, said: DataFrame) -> DataFrame:
+    """Distinct (issue_key, token) over summary, description and comments; ``said`` has those of comments."""
     own = issues.select("issue_key", F.explode(F.array_union(tx.token_set("summary"),
                                                              tx.token_set(F.coalesce("description", F.lit(""))))
                                                ).alias("token"))
-    said = (comments.join(issues.select("issue_key"), "issue_key", "left_semi")
-            .select("issue_key", F.explode(tx.token_set("body")).alias("token")))
-    return own.unionByName(said).distinct()
+    return own.unionByName(said.join(issues.select("issue_key"), "issue_key", "left_semi")).distinct()
 
 
 def _term_sets(targets: DataFrame) -> DataFrame:
@@ -82,10 +85,10 @@ def _term_sets(targets: DataFrame) -> DataFrame:
     return q.where(F.size("q") > 0).withColumn("term_key", F.array_join("q", " "))
 
 
-def _term_hits(q: DataFrame, candidates: DataFrame, comments: DataFrame) -> DataFrame:
+def _term_hits(q: DataFrame, candidates: DataFrame, said: DataFrame) -> DataFrame:
     """(term_key, related_key): the candidates whose text holds every word of a term set."""
     query_tokens = q.select("term_key", F.explode("q").alias("token")).distinct()
-    docs = issue_text_tokens(candidates, comments).withColumnRenamed("issue_key", "related_key")
+    docs = issue_text_tokens(candidates, said).withColumnRenamed("issue_key", "related_key")
     return match_all_tokens(query_tokens, docs, query="term_key", doc="related_key")
 
 
@@ -94,17 +97,19 @@ def match_related_issues(targets: DataFrame, issues: DataFrame, comments: DataFr
     """(issue_key, related_key, related_updated): other public in-scope
     issues whose text holds every query token of the target's summary."""
     q, candidates = _term_sets(targets), public_issues(issues, settings)
-    return (q.select("issue_key", "term_key").join(_term_hits(q, candidates, comments), "term_key")
+    return (q.select("issue_key", "term_key").join(_term_hits(q, candidates, comment_tokens(comments)), "term_key")
             .where(F.col("issue_key") != F.col("related_key"))
             .join(candidates.select(F.col("issue_key").alias("related_key"),
                                     F.col("updated").alias("related_updated")), "related_key")
             .select("issue_key", "related_key", "related_updated"))
 
 
-def latest_related_issues(targets: DataFrame, issues: DataFrame, comments: DataFrame,
+def latest_related_issues(targets: DataFrame, issues: DataFrame, said: DataFrame,
                           settings: Settings = DEFAULT) -> DataFrame:
     """The ``top_k`` most recently updated related issues per target, with rank, summary and status.
 
+    ``said`` has the words of comments (see ``comment_tokens``).
+
     Targets with the same words have the same hits but for themselves, so the
     latest ``top_k + 1`` are found once per set of words, and only those meet the
     targets.
@@ -112,7 +117,7 @@ def latest_related_issues(targets: DataFrame, issues: DataFrame, comments: DataF
     q, candidates = _term_sets(targets), public_issues(issues, settings)
     info = candidates.select(F.col("issue_key").alias("related_key"), F.col("updated").alias("_updated"), "summary", "status")
     newest = F.col("_updated").desc(), F.col("related_key")
-    latest = (_term_hits(q, candidates, comments).join(info, "related_key")
+    latest = (_term_hits(q, candidates, said).join(info, "related_key")
               .withColumn("rank", F.row_number().over(Window.partitionBy("term_key").orderBy(*newest)))
               .where(F.col("rank") <= settings.top_k + 1).drop("rank"))
     return (q.select("issue_key", "term_key").join(latest, "term_key").where(F.col("issue_key") != F.col("related_key"))

@@ -21,10 +21,10 @@ def stored_template(templates: DataFrame, settings: Settings = DEFAULT) -> str:
     return row["description"]
 
 
-def fill_replies(targets: DataFrame, issues: DataFrame, comments: DataFrame,
+def fill_replies(targets: DataFrame, issues: DataFrame, said: DataFrame,
                  template: str = replies.DEFAULT_TEMPLATE, settings: Settings = DEFAULT) -> DataFrame:
-    """Filled reply template of each target issue."""
-    related = replies.latest_related_issues(targets, issues, comments, settings)
+    """Filled reply template of each target issue; ``said`` has the words of comments."""
+    related = replies.latest_related_issues(targets, issues, said, settings)
     recent = replies.top_recent_issues(targets, issues, settings)
     return replies.render_replies(
         targets, replies.result_digest(targets, related, "related_key", settings),
@@ -34,21 +34,28 @@ def fill_replies(targets: DataFrame, issues: DataFrame, comments: DataFrame,
 
 def run_reply(state: DeskState, settings: Settings = DEFAULT) -> int:
     """One reply run committed as one batch: outbox messages with the stored
-    template's text, ledger comments and label updates are published together."""
+    template's text, ledger comments and label updates are published together.
+
+    So are the words of comments that no run had indexed yet: each comment is
+    split into words once, however many runs search it.
+    """
     store, template = state.store, stored_template(state.tables.template_issues, settings)
     batch = store.next_batch()
     issues = state.issues().checkpoint(eager=True)
     comments = state.comments()
+    new_words = replies.comment_tokens(state.unindexed_comments()).checkpoint(eager=True)
+    said = state.stored("words").drop("batch_id").unionByName(new_words)
     targets = replies.flagged_with_origin(issues, settings).checkpoint(eager=True)
     pending = replies.pending_recipients(targets, comments, settings).checkpoint(eager=True)
     texts = fill_replies(targets.join(pending.select("issue_key").distinct(), "issue_key", "left_semi"),
-                         issues, comments, template, settings)
+                         issues, said, template, settings)
     outbox = replies.reply_outbox(targets, pending, texts)
     ledger = replies.render_notified_markers(pending)
     notes = ledger.select(F.xxhash64(F.lit("ledger"), "issue_key", F.lit(batch)).alias("comment_id"), "issue_key",
                           F.current_timestamp().alias("created"), "body")
     unflagged = targets.select(*[replies.cleared_labels(settings).alias("labels") if c == "labels" else F.col(c)
                                  for c in issues.columns])
+    store.write("words", batch, new_words)
     store.write("outbox", batch, outbox)
     store.write("comments", batch, notes)
     store.write("ledger", batch, pending.join(targets.select("issue_key", F.col("origin_ticket_id").alias("ticket_id")),
@@ -79,13 +86,14 @@ def reply_to_requestors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reply text of every flagged issue."""
     t = Tables(spark, tables_dir)
-    return fill_replies(replies.flagged(t.issues), t.issues, t.issue_comments)
+    return fill_replies(replies.flagged(t.issues), t.issues, replies.comment_tokens(t.issue_comments))
 
 
 def reply_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message that the requesters of each flagged issue get, from the stored template."""
     t = Tables(spark, tables_dir)
-    return fill_replies(replies.flagged_with_origin(t.issues), t.issues, t.issue_comments, stored_template(t.template_issues))
+    return fill_replies(replies.flagged_with_origin(t.issues), t.issues, replies.comment_tokens(t.issue_comments),
+                        stored_template(t.template_issues))
 
 
 def reply_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +101,7 @@ def reply_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     targets = replies.flagged_with_origin(t.issues)
     pending = replies.pending_recipients(targets, t.issue_comments)
-    return replies.reply_outbox(targets, pending, fill_replies(targets, t.issues, t.issue_comments))
+    return replies.reply_outbox(targets, pending, fill_replies(targets, t.issues, replies.comment_tokens(t.issue_comments)))
 
 
 #: The same messages as ``reply_texts``, with every issue compared with every flagged one.

@@ -38,6 +38,7 @@ OUTPUTS: dict[str, T.StructType] = {
     "history": SCHEMAS["ticket_history"],
     "posted": _schema(("txn_id", L), ("issue_key", S), ("comment_id", L)),
     "requests": _schema(("issue_key", S), ("entry_id", L)),
+    "words": _schema(("issue_key", S), ("token", S)),
     "ledger": _schema(("issue_key", S), ("address", S), ("ticket_id", L)),
     "threads": _schema(("term_key", S), ("thread_id", L), ("min_id", L), ("max_id", L),
                        ("made_batch", L), ("made_at", T.TimestampType()), ("made_id", L)),
@@ -69,6 +70,17 @@ class DeskState:
     def comments(self) -> DataFrame:
         return self.tables.issue_comments.unionByName(self.stored("comments").drop("batch_id"))
 
+    def unindexed_comments(self) -> DataFrame:
+        """Comments whose words are not in the stored table ``words``.
+
+        A batch with words holds those of all comments from the batches before it.
+        """
+        indexed = self.store.since_snapshot("words")
+        stored = self.stored("comments")
+        if not indexed:
+            return self.tables.issue_comments.unionByName(stored.drop("batch_id"))
+        return stored.where(F.col("batch_id") >= indexed[-1]).drop("batch_id")
+
     def links(self) -> DataFrame:
         """(ticket_id, issue_key): links written by earlier runs and those
         recovered from markers in issue and comment text."""

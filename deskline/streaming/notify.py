@@ -40,8 +40,8 @@ def notify_once_into(spark: SparkSession, tables_dir: str, store: Store, setting
     t = Tables(spark, tables_dir)
     targets = replies.flagged_with_origin(t.issues, settings).checkpoint(eager=True)
     notified = replies.issue_notified(t.issue_comments, settings).checkpoint(eager=True)
-    texts = fill_replies(targets, t.issues, t.issue_comments, stored_template(t.template_issues, settings),
-                         settings).checkpoint(eager=True)
+    texts = fill_replies(targets, t.issues, replies.comment_tokens(t.issue_comments),
+                         stored_template(t.template_issues, settings), settings).checkpoint(eager=True)
     run_available(stream_table(spark, tables_dir, "issue_comments"), store, "notify",
                   lambda df, b: notify_batch(store, targets, notified, texts, df, b, settings))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskline.functions.time import EPOCH
+from deskline.operators.replies import comment_tokens
 from deskline.plans import reply, sync
 from deskline.plans.issue_jobs import TRIAGE_AS_OF
 from deskline.plans.state import DeskState, fresh_store
@@ -33,10 +34,16 @@ def test_sync_rerun_and_replay_add_nothing(spark, any_dir):
 def test_reply_rerun_sends_nothing(spark, any_dir):
     state = DeskState(spark, any_dir, fresh_store(spark, "reply-test"))
     first = reply.run_reply(state)
-    sent = state.stored("outbox").where(F.col("batch_id") == first).count()
-    assert sent > 0
+    sent = state.stored("outbox").where(F.col("batch_id") == first).select("issue_key", "text").collect()
+    texts = {r["issue_key"]: r["text"] for r in reply.reply_texts(spark, any_dir).collect()}
+    assert sent and all(r["text"] == texts[r["issue_key"]] for r in sent)
+    notes = state.stored("comments").drop("batch_id")
+    assert sorted(map(str, state.unindexed_comments().collect())) == sorted(map(str, notes.collect()))
     second = reply.run_reply(state)
     assert state.stored("outbox").where(F.col("batch_id") == second).count() == 0
+    assert state.unindexed_comments().count() == 0
+    words = state.stored("words").drop("batch_id").distinct()
+    assert sorted(map(tuple, words.collect())) == sorted(map(tuple, comment_tokens(state.comments()).collect()))
 
 
 def test_stream_restarts_keep_one_row_per_key(spark, small_dir):
@@ -49,6 +56,7 @@ def test_stream_restarts_keep_one_row_per_key(spark, small_dir):
     ledger = fresh_store(spark, "notify-test")
     notify.notify_once_into(spark, small_dir, ledger)
     once = ledger.read("ledger", notify.OUTPUTS["ledger"]).count()
+    assert ledger.read("outbox", notify.OUTPUTS["outbox"]).where("text is null").isEmpty()
     notify.notify_once_into(spark, small_dir, ledger)
     assert ledger.read("ledger", notify.OUTPUTS["ledger"]).count() == once
 
