@@ -9,73 +9,78 @@ or a later row of the same ticket changes nothing.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskline.functions import text as tx
 from deskline.operators.common import gap_islands
-from deskline.plans.state import OUTPUTS, fresh_store
+from deskline.operators.ranges import IdRange, RangeIndex
+from deskline.plans.state import KEYS, OUTPUTS, fresh_store
 from deskline.settings import DEFAULT, Settings
 from deskline.sources.store import Store, latest_version
 from deskline.sources.tables import stream_table
 from deskline.streaming.runner import run_available
 
 LINKS = T.StructType([T.StructField("ticket_id", T.LongType()), T.StructField("thread_id", T.LongType())])
-FOLD_IN = ["kind", "term_key", "ticket_id", "last_updated", "thread_id", "min_id", "max_id", "made_batch", "made_at",
-           "made_id"]
-FOLD_OUT = T.StructType([T.StructField("kind", T.StringType()), T.StructField("term_key", T.StringType()),
-                         T.StructField("ticket_id", T.LongType()), T.StructField("thread_id", T.LongType()),
-                         T.StructField("min_id", T.LongType()), T.StructField("max_id", T.LongType()),
-                         T.StructField("made_batch", T.LongType()), T.StructField("made_at", T.TimestampType()),
-                         T.StructField("made_id", T.LongType())])
-
-
-def fold_thread_blocks(rows: pd.DataFrame, band: int, batch_id: int) -> pd.DataFrame:
-    """Fold the blocks of one hash bucket.  Within a block (one token key's
-    island of close ids), new tickets (kind ``t``) are taken in
-    (last_updated, ticket_id) order: a ticket joins the earliest made thread
-    (kind ``s``) whose range widened by ``band`` holds it, else starts one.
-    Threads are made in batch order, then in ticket order within a batch.
-    Returns the links and every thread of the bucket's blocks.
-
-    The bucket is sorted once and walked in one pass, so many small blocks
-    cost one frame, not one each.
+FOLD_OUT = T.StructType([T.StructField("term_key", T.StringType()), *(
+    T.StructField(name, T.LongType())
+    for name in ("ticket_id", "thread_id", "min_id", "max_id", "made_batch", "made_at", "made_id"))])
+
+
+class Thread(IdRange):
+    """A thread as tickets look for it; ``made`` orders threads by when they began."""
+
+    __slots__ = ("made", "thread_id")
+
+    def __init__(self, thread_id: int, low: int, high: int, made: tuple[int, int, int]):
+        super().__init__(low, high)
+        self.thread_id, self.made = thread_id, made
+
+
+def fold_threads(band: int, batch_id: int):
+    """Links tickets to threads in one walk over sorted rows.
+
+    Rows come block by block (a token key's island of close ids), each block's
+    stored threads (``thread_id`` set) before its new tickets, and the tickets by
+    last update.  A ticket joins the earliest made thread whose range widened by
+    ``band`` holds it, else starts one.  Returned are a row per ticket, and one
+    without ``ticket_id`` per thread that began or changed.  Only the current
+    block is in memory.
     """
-    threads: dict[str, list[dict]] = {}
-    made = rows[rows["kind"] == "s"].sort_values(["block", "made_batch", "made_at", "made_id"])
-    for r in made.itertuples(index=False):
-        threads.setdefault(r.block, []).append(
-            {"term_key": r.term_key, "thread_id": int(r.thread_id), "min_id": int(r.min_id),
-             "max_id": int(r.max_id), "made_batch": int(r.made_batch), "made_at": r.made_at,
-             "made_id": int(r.made_id)})
-    out = {name: [] for name in FOLD_OUT.names}
-    new = rows[rows["kind"] == "t"].sort_values(["block", "last_updated", "ticket_id"])
-    for t in new.itertuples(index=False):
-        tid = int(t.ticket_id)
-        own = threads.setdefault(t.block, [])
-        home = next((x for x in own if x["min_id"] - band <= tid <= x["max_id"] + band), None)
-        if home is None:
-            home = {"term_key": t.term_key, "thread_id": tid, "min_id": tid, "max_id": tid,
-                    "made_batch": batch_id, "made_at": t.last_updated, "made_id": tid}
-            own.append(home)
-        home["min_id"], home["max_id"] = min(home["min_id"], tid), max(home["max_id"], tid)
-        for name, value in (("kind", "l"), ("term_key", t.term_key), ("ticket_id", tid),
-                            ("thread_id", home["thread_id"]), ("min_id", None), ("max_id", None),
-                            ("made_batch", None), ("made_at", None), ("made_id", None)):
-            out[name].append(value)
-    for own in threads.values():
-        for x in own:
-            out["kind"].append("s")
-            out["ticket_id"].append(None)
-            for name in ("term_key", "thread_id", "min_id", "max_id", "made_batch", "made_at", "made_id"):
-                out[name].append(x[name])
-    frame = pd.DataFrame(out, columns=FOLD_OUT.names)
-    for name in ("ticket_id", "thread_id", "min_id", "max_id", "made_batch", "made_id"):
-        frame[name] = frame[name].astype("Int64")
-    frame["made_at"] = pd.to_datetime(frame["made_at"])
-    return frame
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, key = None, None
+        threads, touched = RangeIndex(band), {}
+
+        def changed() -> list[dict]:
+            return [{"term_key": key, "thread_id": x.thread_id, "min_id": x.low, "max_id": x.high,
+                     **dict(zip(("made_batch", "made_at", "made_id"), x.made))} for x in touched.values()]
+
+        columns = pa.schema([(f.name, pa.string() if f.name == "term_key" else pa.int64()) for f in FOLD_OUT.fields])
+        for batch in batches:
+            out = []
+            for r in batch.to_pylist():
+                if r["block"] != block:
+                    out += changed()
+                    block, key, threads, touched = r["block"], r["term_key"], RangeIndex(band), {}
+                if r["thread_id"] is not None:
+                    threads.add(Thread(r["thread_id"], r["min_id"], r["max_id"], (r["made_batch"], r["made_at"], r["made_id"])))
+                    continue
+                ticket = r["ticket_id"]
+                home = min(threads.near(ticket), key=lambda x: x.made, default=None)
+                if home is None:
+                    home = Thread(ticket, ticket, ticket, (batch_id, r["at"], ticket))
+                    threads.add(home)
+                threads.widen(home, ticket)
+                touched[home.thread_id] = home
+                out.append({"term_key": key, "ticket_id": ticket, "thread_id": home.thread_id})
+            yield pa.RecordBatch.from_pylist(out, columns)
+        yield pa.RecordBatch.from_pylist(changed(), columns)
+
+    return run
 
 
 def link_batch(store: Store, rows: DataFrame, batch_id: int, settings: Settings = DEFAULT) -> None:
@@ -96,28 +101,24 @@ def link_batch(store: Store, rows: DataFrame, batch_id: int, settings: Settings
     prior = (store.read("threads", OUTPUTS["threads"]).where(F.col("batch_id") < batch_id)
              .join(keyed.select("term_key").distinct(), "term_key", "left_semi"))
     threads = latest_version(prior, ["thread_id"]).drop("batch_id")
-    both = (keyed.select(F.lit("t").alias("kind"), "term_key", "ticket_id", "last_updated",
+    both = (keyed.select("term_key", "ticket_id", F.unix_micros("last_updated").alias("at"),
                          F.col("ticket_id").alias("lo"), F.col("ticket_id").alias("hi"))
-            .unionByName(threads.select(F.lit("s").alias("kind"), "term_key", "thread_id", "min_id", "max_id",
-                                        "made_batch", "made_at", "made_id", F.col("min_id").alias("lo"),
-                                        F.col("max_id").alias("hi")), allowMissingColumns=True))
+            .unionByName(threads.withColumns({"made_at": F.unix_micros("made_at"), "lo": F.col("min_id"), "hi": F.col("max_id")}),
+                         allowMissingColumns=True))
     # Tickets and threads of one token key can only meet within an island of
-    # close ids, so islands are folded independently; many small islands
-    # share one pandas call through a hash bucket.
-    band = settings.band
-    blocks = (gap_islands(both, "term_key", "lo", "hi", band)
-              .withColumn("block", F.concat_ws("#", "term_key", F.col("island").cast("string")))
-              .drop("lo", "hi", "island"))
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (blocks.withColumn("_bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
-              .select("_bucket", "block", *FOLD_IN)
-              .groupBy("_bucket").applyInPandas(lambda pdf: fold_thread_blocks(pdf.drop(columns=["_bucket"]), band, batch_id),
-                                                FOLD_OUT))
-    folded = folded.checkpoint(eager=True)
-    links = folded.where(F.col("kind") == "l").select("ticket_id", "thread_id").unionByName(alone)
+    # close ids, so islands are independent blocks.
+    blocks = (gap_islands(both, "term_key", "lo", "hi", settings.band)
+              .withColumn("block", F.concat_ws("#", "term_key", F.col("island").cast("string"))).drop("lo", "hi", "island"))
+    in_order = blocks.repartition("block").sortWithinPartitions("block", F.col("thread_id").isNull(), "at", "ticket_id")
+    folded = in_order.mapInArrow(fold_threads(settings.band, batch_id), FOLD_OUT).checkpoint(eager=True)
+    links = folded.where(F.col("ticket_id").isNotNull()).select("ticket_id", "thread_id").unionByName(alone)
+    changed = folded.where(F.col("ticket_id").isNull()).withColumn("made_at", F.timestamp_micros("made_at"))
     store.write("links", batch_id, links)
-    store.write("threads", batch_id, folded.where(F.col("kind") == "s").select(*OUTPUTS["threads"].names))
+    store.write("threads", batch_id, changed.select(*OUTPUTS["threads"].names))
     store.commit(batch_id, "stream_correlate")
+    for table, schema, key in (("threads", OUTPUTS["threads"], KEYS["threads"]), ("links", LINKS, None)):
+        if len(store.since_snapshot(table)) > settings.compact_after:
+            store.compact(table, schema, key)
 
 
 def stream_correlate_into(spark: SparkSession, tables_dir: str, store: Store, settings: Settings = DEFAULT) -> None:

@@ -13,9 +13,11 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from deskline.plans import feed_jobs
 from deskline.plans.state import DeskState, fresh_store
+from deskline.settings import Settings
 from deskline.streaming import feeds
 
 
@@ -56,8 +58,6 @@ def test_ticket_feed_independent_of_batches(spark, small_dir):
 
 
 def test_stream_threads_keep_state_across_batches(spark, small_dir):
-    from pyspark.sql import functions as F
-
     from deskline.functions import text as tx
     from deskline.sources.tables import Tables
     from deskline.streaming import threads
@@ -109,3 +109,19 @@ def test_stream_sync_rerun_adds_nothing(spark, small_dir):
     stream_sync.stream_sync_into(spark, folder, store)
     assert state.stored("comments").count() == comments
     assert state.stored("links").count() == links
+
+
+def test_threads_need_only_the_snapshot(spark, small_dir):
+    from deskline.sources.tables import Tables
+    from deskline.streaming import threads
+
+    raw = Tables(spark, small_dir).raw_tickets
+    links = []
+    for after in (1, 100):
+        store = fresh_store(spark, "threads-snapshot")
+        for batch in range(4):
+            part = raw.where(F.pmod(F.xxhash64("id"), F.lit(4)) == batch)
+            threads.link_batch(store, part, batch, Settings(compact_after=after))
+        assert len(store.since_snapshot("threads")) == (1 if after == 1 else 4)
+        links.append(rows_of(store.read("links", threads.LINKS)))
+    assert links[0] == links[1]
