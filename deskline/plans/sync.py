@@ -77,19 +77,19 @@ def unique_new_keys(linked: DataFrame, issues: DataFrame, batch: int) -> DataFra
     return linked.join(taken, "issue_key", "left").select("ticket_id", renamed.alias("issue_key"), "is_new")
 
 
-def open_issues(state: DeskState, changed: DataFrame, issues: DataFrame, links: DataFrame, rows: DataFrame,
-                mark: dt.datetime, batch: int, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Link the ``changed`` tickets to issues in feed order and make the issues that are missing.
+def open_issues(state: DeskState, changed: DataFrame, history: DataFrame, issues: DataFrame, links: DataFrame,
+                rows: DataFrame, mark: dt.datetime, batch: int, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Link the ``changed`` tickets, whose entries ``history`` holds, to issues in feed order and make the issues
+    that are missing.
 
     Returns the links, the tickets that open an issue, and the new issues' full rows.
     """
-    t = state.tables
-    tickets = mark_posting(changed.select("ticket_id", "subject", "last_updated"), t.ticket_history, mark, settings)
+    tickets = mark_posting(changed.select("ticket_id", "subject", "last_updated"), history, mark, settings)
     linked = correlate_tickets(tickets, in_scope(issues, settings), issue_id_range(issues, state.comments()), links,
                                settings, known=issues)
     linked = unique_new_keys(linked, issues, batch).checkpoint(eager=True)
     opened = changed.join(linked.where("is_new").select("ticket_id", "issue_key"), "ticket_id").checkpoint(eager=True)
-    created = new_issue_rows(opened, rows, t.ticket_history, t.directory_users, settings).checkpoint(eager=True)
+    created = new_issue_rows(opened, rows, history, state.tables.directory_users, settings).checkpoint(eager=True)
     return linked, opened, created
 
 
@@ -98,7 +98,8 @@ def sync_new_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = DeskState(spark, tables_dir, fresh_store(spark, "new-issues"))
     rows, mark = state.tables.raw_tickets, state.mark(DEFAULT.feed)
     changed = feed.queue_tickets(rows, DEFAULT.feed).where(F.col("last_updated") > ts_lit(mark)).checkpoint(eager=True)
-    return open_issues(state, changed, state.issues(), state.links(), rows, mark, state.store.next_batch())[2]
+    history = state.tables.ticket_history.join(changed, "ticket_id", "left_semi")
+    return open_issues(state, changed, history, state.issues(), state.links(), rows, mark, state.store.next_batch())[2]
 
 
 def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime | None = None,
@@ -123,14 +124,15 @@ def run_sync(state: DeskState, settings: Settings = DEFAULT, mark: dt.datetime |
     changed = changed.checkpoint(eager=True)
 
     issues = state.issues().checkpoint(eager=True)
-    comments, links = state.comments(), state.links()
-    linked, opened, created = open_issues(state, changed, issues, links, rows, old_mark, batch, settings)
-
-    survivors = (t.ticket_history.join(changed.select("ticket_id"), "ticket_id", "left_semi")
-                 .where((F.col("created") > ts_lit(old_mark)) & not_system(settings)))
-    latest = survivors.agg(F.max(F.unix_micros("created")).alias("m")).first()["m"]
+    comments, links = state.comments(), state.links().checkpoint(eager=True)
+    # The history of the changed tickets is picked out once; everything below reads only that.
+    history = (feed.dedup_history_rows(t.ticket_history.join(changed.select("ticket_id"), "ticket_id", "left_semi"))
+               .checkpoint(eager=True))
+    linked, opened, created = open_issues(state, changed, history, issues, links, rows, old_mark, batch, settings)
+
+    entries = history.where((F.col("created") > ts_lit(old_mark)) & not_system(settings))
+    latest = entries.agg(F.max(F.unix_micros("created")).alias("m")).first()["m"]
     new_mark = max(old_mark, EPOCH + dt.timedelta(microseconds=latest)) if latest is not None else old_mark
-    entries = feed.dedup_history_rows(survivors)
     placed = fold.issue_entries(entries, linked, changed)
     # Entries this store already posted are skipped by id as well, which also
     # covers entries whose header key cannot be recovered (no author).
