@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskline.functions.time import EPOCH
 from deskline.operators.replies import comment_tokens
-from deskline.plans import reply, sync
+from deskline.plans import reply, sync, upkeep
 from deskline.plans.issue_jobs import TRIAGE_AS_OF
 from deskline.plans.state import DeskState, fresh_store
 from deskline.sources.store import Store
@@ -94,3 +94,11 @@ def test_unreadable_store_is_an_error(spark, tmp_path):
     (tmp_path / "_commits" / "part-0.parquet").write_text("not a table")  # made up: a damaged file
     with pytest.raises(Exception, match="(?i)parquet|file"):
         Store(spark, str(tmp_path)).next_batch()
+
+
+def test_mended_statuses_stay(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "statuses-test"))
+    changed = {r["issue_key"]: (r["to_status"], r["resolution"]) for r in upkeep.mend_statuses(state).collect()}
+    stored = {r["issue_key"]: (r["status"], r["resolution"]) for r in state.issues().collect()}
+    assert changed and {k: stored[k] for k in changed} == changed
+    assert upkeep.mend_statuses(state).isEmpty()
