@@ -67,8 +67,8 @@ def query_terms(issues: DataFrame) -> DataFrame:
 
 
 def comment_tokens(comments: DataFrame) -> DataFrame:
-    """Distinct (issue_key, token) of comment texts."""
-    return comments.select("issue_key", F.explode(tx.token_set("body")).alias("token")).distinct()
+    """The distinct words of each comment: comment_id, issue_key, token."""
+    return comments.select("comment_id", "issue_key", F.explode(tx.token_set("body")).alias("token"))
 
 
 def issue_text_tokens(issues: DataFrame, said: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def issue_text_tokens(issues: DataFrame, said: DataFrame) -> DataFrame:
     own = issues.select("issue_key", F.explode(F.array_union(tx.token_set("summary"),
                                                              tx.token_set(F.coalesce("description", F.lit(""))))
                                                ).alias("token"))
-    return own.unionByName(said.join(issues.select("issue_key"), "issue_key", "left_semi")).distinct()
+    return own.unionByName(said.select("issue_key", "token").join(issues.select("issue_key"), "issue_key", "left_semi")).distinct()
 
 
 def _term_sets(targets: DataFrame) -> DataFrame:

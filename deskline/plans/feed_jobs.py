@@ -25,11 +25,6 @@ def ingest_ticket_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.ingest_ticket_feed(Tables(spark, tables_dir).raw_tickets)[0]
 
 
-def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows that cannot be typed, with the reason."""
-    return feed.ingest_ticket_feed(Tables(spark, tables_dir).raw_tickets)[1]
-
-
 def parse_ticket_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed columns of the key/value ticket records."""
     return feed.parse_ticket_records(Tables(spark, tables_dir).ticket_records)

@@ -44,7 +44,7 @@ def run_reply(state: DeskState, settings: Settings = DEFAULT) -> int:
     issues = state.issues().checkpoint(eager=True)
     comments = state.comments()
     new_words = replies.comment_tokens(state.unindexed_comments()).checkpoint(eager=True)
-    said = state.stored("words").drop("batch_id").unionByName(new_words)
+    said = state.words().unionByName(new_words)
     targets = replies.flagged_with_origin(issues, settings).checkpoint(eager=True)
     pending = replies.pending_recipients(targets, comments, settings).checkpoint(eager=True)
     texts = fill_replies(targets.join(pending.select("issue_key").distinct(), "issue_key", "left_semi"),

@@ -38,7 +38,9 @@ OUTPUTS: dict[str, T.StructType] = {
     "history": SCHEMAS["ticket_history"],
     "posted": _schema(("txn_id", L), ("issue_key", S), ("comment_id", L)),
     "requests": _schema(("issue_key", S), ("entry_id", L)),
-    "words": _schema(("issue_key", S), ("token", S)),
+    "moved_comments": _schema(("comment_id", L), ("issue_key", S)),
+    "merged_issues": _schema(("issue_key", S), ("merged_into", S)),
+    "words": _schema(("comment_id", L), ("issue_key", S), ("token", S)),
     "ledger": _schema(("issue_key", S), ("address", S), ("ticket_id", L)),
     "threads": _schema(("term_key", S), ("thread_id", L), ("min_id", L), ("max_id", L),
                        ("made_batch", L), ("made_at", T.TimestampType()), ("made_id", L)),
@@ -46,7 +48,8 @@ OUTPUTS: dict[str, T.StructType] = {
 
 
 # What identifies a row of the tables that keep versions; the others only grow.
-KEYS = {"issues": ["issue_key"], "marks": ["feed"], "tickets": ["ticket_id"], "threads": ["thread_id"]}
+KEYS = {"issues": ["issue_key"], "marks": ["feed"], "tickets": ["ticket_id"], "threads": ["thread_id"],
+        "moved_comments": ["comment_id"]}
 
 
 class DeskState:
@@ -63,12 +66,28 @@ class DeskState:
 
     def issues(self) -> DataFrame:
         """Current issue rows: the latest stored version of each key, the
-        given snapshot counting as version 0."""
+        given snapshot counting as version 0.  Merged issues are gone."""
         base = self.tables.issues.withColumn("batch_id", F.lit(0).cast("long"))
-        return latest_version(base.unionByName(self.stored("issues")), ["issue_key"]).drop("batch_id")
+        rows = latest_version(base.unionByName(self.stored("issues")), ["issue_key"]).drop("batch_id")
+        if self.store.has("merged_issues"):
+            rows = rows.join(self.stored("merged_issues"), "issue_key", "left_anti")
+        return rows
+
+    def _as_moved(self, rows: DataFrame) -> DataFrame:
+        """Rows about comments, each with the issue that its comment was last moved to."""
+        if not self.store.has("moved_comments"):
+            return rows
+        moved = latest_version(self.stored("moved_comments"), ["comment_id"]).select(
+            "comment_id", F.col("issue_key").alias("_moved_to"))
+        return (rows.join(moved, "comment_id", "left").withColumn("issue_key", F.coalesce("_moved_to", "issue_key"))
+                .select(rows.columns))
 
     def comments(self) -> DataFrame:
-        return self.tables.issue_comments.unionByName(self.stored("comments").drop("batch_id"))
+        return self._as_moved(self.tables.issue_comments.unionByName(self.stored("comments").drop("batch_id")))
+
+    def words(self) -> DataFrame:
+        """Stored words of comments (comment_id, issue_key, token)."""
+        return self._as_moved(self.stored("words").drop("batch_id"))
 
     def unindexed_comments(self) -> DataFrame:
         """Comments whose words are not in the stored table ``words``.
@@ -85,7 +104,10 @@ class DeskState:
         """(ticket_id, issue_key): links written by earlier runs and those
         recovered from markers in issue and comment text."""
         recovered = marker_links(self.issues(), self.comments()).select("ticket_id", "issue_key")
-        return recovered.unionByName(self.stored("links").drop("batch_id")).distinct()
+        written = self.stored("links").drop("batch_id")
+        if self.store.has("moved_comments"):  # a ticket belongs where its comments are now
+            written = written.join(recovered, "ticket_id", "left_anti")
+        return recovered.unionByName(written).distinct()
 
     def compact(self, batches: int = 1) -> None:
         """Gather each table with more than ``batches`` batches since its last snapshot into a new one."""

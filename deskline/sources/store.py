@@ -82,6 +82,10 @@ class Store:
         upto = self._snapshots.get(table)
         return sorted(b for b, tables in done.items() if table in tables and (upto is None or b > upto))
 
+    def has(self, table: str) -> bool:
+        """Whether anything was ever published for ``table``."""
+        return bool(self.since_snapshot(table)) or table in self._snapshots
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """Rows of the committed batches of ``table``, with ``batch_id``.
 

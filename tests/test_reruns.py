@@ -42,8 +42,7 @@ def test_reply_rerun_sends_nothing(spark, any_dir):
     second = reply.run_reply(state)
     assert state.stored("outbox").where(F.col("batch_id") == second).count() == 0
     assert state.unindexed_comments().count() == 0
-    words = state.stored("words").drop("batch_id").distinct()
-    assert sorted(map(tuple, words.collect())) == sorted(map(tuple, comment_tokens(state.comments()).collect()))
+    assert sorted(map(tuple, state.words().collect())) == sorted(map(tuple, comment_tokens(state.comments()).collect()))
 
 
 def test_stream_restarts_keep_one_row_per_key(spark, small_dir):
@@ -102,3 +101,32 @@ def test_mended_statuses_stay(spark, any_dir):
     stored = {r["issue_key"]: (r["status"], r["resolution"]) for r in state.issues().collect()}
     assert changed and {k: stored[k] for k in changed} == changed
     assert upkeep.mend_statuses(state).isEmpty()
+
+
+def tickets_of(state):
+    links = upkeep.whole_line_links(state.issues(), state.comments()).collect()
+    return {r["ticket_id"] for r in links}
+
+
+def test_merged_issues_hand_over_their_comments(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "merge-test"))
+    keys, tickets = {r["issue_key"] for r in state.issues().collect()}, tickets_of(state)
+    comments = state.comments().count()
+    merged = {r["issue_key"]: r["merged_into"] for r in upkeep.merge_issues(state).collect()}
+    assert merged and {r["issue_key"] for r in state.issues().collect()} == keys - merged.keys()
+    assert tickets_of(state) == tickets
+    assert state.comments().join(state.issues(), "issue_key", "left_anti").where(F.col("issue_key").isin(list(merged))).isEmpty()
+    assert state.comments().count() == comments + state.stored("comments").count()
+    assert upkeep.merge_issues(state).isEmpty()
+
+
+def test_split_issues_take_their_comments(spark, any_dir):
+    state = DeskState(spark, any_dir, fresh_store(spark, "split-test"))
+    tickets, issues, comments = tickets_of(state), state.issues().count(), state.comments().count()
+    left = upkeep.split_issues(state, band=2).collect()
+    groups = {(r["issue_key"], r["origin_ticket"]) for r in left}
+    assert left and state.issues().count() == issues + len(groups)
+    assert tickets_of(state) == tickets and state.comments().count() == comments
+    where = {r["comment_id"]: r["issue_key"] for r in state.comments().select("comment_id", "issue_key").collect()}
+    assert all(where[r["comment_id"]] == f"{r['issue_key']}-{r['origin_ticket']}" for r in left)
+    assert upkeep.split_issues(state, band=2).isEmpty()
