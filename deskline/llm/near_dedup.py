@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from deskline.llm.groups import components, in_tiles, map_groups
 from deskline.llm.scratch import ROW, numbered, stored
-from deskline.llm.words import chunks, mix, shingle_sets
+from deskline.llm.words import mix, shingle_sets, small_batches
 
 SHINGLE_WORDS = 5
 #: Percent of the union that two sets must share.
@@ -94,16 +94,14 @@ def _values(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
 def sketches(docs: DataFrame) -> DataFrame:
     """(row, doc_id, n_shingles, set_sum, set_xor, sketch) of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in chunks(texts):
-                sets = shingle_sets(texts[part], SHINGLE_WORDS)
-                totals = np.array([(mix(s).sum(dtype=np.uint64), np.bitwise_xor.reduce(s)) for s in sets], np.uint64)
-                yield pa.record_batch([
-                    *(batch[c].slice(part.start, len(sets)) for c in ("row", "doc_id")), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(totals[:, 0].view(np.int64)), pa.array(totals[:, 1].view(np.int64)),
-                    pa.array([row.tobytes() for row in _sketch(sets)], pa.binary())],
-                    ["row", "doc_id", "n_shingles", "set_sum", "set_xor", "sketch"])
+        for batch in small_batches(batches):
+            sets = shingle_sets(batch["text"].to_pylist(), SHINGLE_WORDS)
+            totals = np.array([(mix(s).sum(dtype=np.uint64), np.bitwise_xor.reduce(s)) for s in sets], np.uint64)
+            yield pa.record_batch([
+                batch["row"], batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(totals[:, 0].view(np.int64)), pa.array(totals[:, 1].view(np.int64)),
+                pa.array([row.tobytes() for row in _sketch(sets)], pa.binary())],
+                ["row", "doc_id", "n_shingles", "set_sum", "set_xor", "sketch"])
 
     return docs.select("row", "doc_id", "text").mapInArrow(
         run, "row long, doc_id long, n_shingles long, set_sum long, set_xor long, sketch binary")
@@ -186,16 +184,21 @@ def linked(one: np.ndarray, other: np.ndarray, threshold: int) -> bool:
 
 
 def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(row, shingles) of the documents in ``ids``."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in chunks(texts):
-                rows = [s.tobytes() for s in shingle_sets(texts[part], SHINGLE_WORDS)]
-                yield pa.record_batch([batch["row"].slice(part.start, len(rows)), pa.array(rows, pa.binary())],
-                                      ["row", "shingles"])
+    """(row, shingles) of the documents in ``ids``.
 
-    some = docs.select("row", "text").join(ids, "row", "left_semi")
+    The ids are stored as one bit for each row number, so that the planner can
+    send them to the texts instead of shuffling the texts.
+    """
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows = [s.tobytes() for s in shingle_sets(batch["text"].to_pylist(), SHINGLE_WORDS)]
+            yield pa.record_batch([batch["row"], pa.array(rows, pa.binary())], ["row", "shingles"])
+
+    word, bit = F.expr("shiftright(row, 6)"), F.expr("cast(row & 63 as int)")
+    wanted = stored(ids.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+                    .groupBy("word").agg(F.bit_or("bits").alias("bits")), "wanted")
+    some = (docs.select("row", "text", word.alias("word")).join(wanted, "word")
+            .where(F.call_function("shiftright", "bits", bit).bitwiseAND(1) == 1))
     return stored(some.mapInArrow(sets, "row long, shingles binary"), "shingles")
 
 
@@ -217,7 +220,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
                         out.append((a, b))
             yield pa.record_batch([pa.array([p[i] for p in out], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("row"))
     full = _shingles(docs, ids)
     share = F.pmod(F.xxhash64("b"), F.lit(16)).alias("share")  # a document with very many partners is several tasks
     partners = pairs.select("a", share, "b")

@@ -58,7 +58,9 @@ def test_exact_copies(docs, rows):
         assert r["text_sha256"] == hashlib.sha256(plain[i].encode()).hexdigest()
 
 
-def test_near_copies(docs, rows):
+@pytest.mark.parametrize("tile_rows", [8, near_dedup.TILE_ROWS])
+def test_near_copies(docs, rows, monkeypatch, tile_rows):
+    monkeypatch.setattr(near_dedup, "TILE_ROWS", tile_rows)
     sets = {}
     for i, text, *_ in rows:
         w = words(text)
