@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm.words import chunks, hash_words
+from deskline.llm.words import hash_words, small_batches
 
 WORD_INPUTS = 1024
 STATISTICS = 12
@@ -112,12 +112,9 @@ def fit_machine(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS
         chosen = some if chosen is None else chosen.unionByName(some)
 
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in chunks(texts):
-                x = text_inputs(texts[part]).astype(np.float16)
-                yield pa.record_batch([batch["quality"].slice(part.start, len(x)), pa.array([r.tobytes() for r in x], pa.binary())],
-                                      ["quality", "x"])
+        for batch in small_batches(batches):
+            x = text_inputs(batch["text"].to_pylist()).astype(np.float16)
+            yield pa.record_batch([batch["quality"], pa.array([r.tobytes() for r in x], pa.binary())], ["quality", "x"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text")
             .mapInArrow(inputs, "quality int, x binary").toArrow())
@@ -135,12 +132,9 @@ def score_quality(docs: DataFrame, machine: Machine) -> DataFrame:
     kind = docs.withColumn("score", F.lit(0.0)).schema
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch["text"].to_pylist()
-            scores = [np.zeros(0)]
-            for part in chunks(texts):
-                for at in range(part.start, part.stop, ROWS_AT_ONCE):
-                    scores.append(machine.scores(text_inputs(texts[at:min(at + ROWS_AT_ONCE, part.stop)])))
+            scores = [machine.scores(text_inputs(texts[at:at + ROWS_AT_ONCE])) for at in range(0, len(texts), ROWS_AT_ONCE)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores).astype(np.float64))],
                                              [*batch.schema.names, "score"])
 
