@@ -66,3 +66,24 @@ def test_a_head_ends_where_other_elements_begin():
     for rest in ("<body><p>Story</p></body></html>", "\n<p>Story", "Story", "</head><body><p>Story", "<noscript><body><p>Story"):
         assert html_text.main_text(head + rest, set()) == "Story", rest
     assert html_text.main_text(head + "<body><main><p>Story</main><p>more", set()) == "Story"
+
+
+def test_omitted_end_tags_close_left_out_elements():
+    for html, text in {
+        "<table><tr><td class='share'>Share<td>Real text": "Real text",
+        "<p class=share>Share<h2>Heading": "Heading",
+        "<ul><li class='ad'>Buy<li>Point one<li>Point two</ul>": "Point one\nPoint two",
+        "<ul><li>One<ul><li class=ad>Buy</ul>after<li>Two</ul>": "One\nafter\nTwo",
+        "<dl><dt class=promo>Buy<dd>Meaning<dt>Term</dl>": "Meaning\nTerm",
+        "<table><tr class=ad><td>Buy<tr><td>Cell<tbody><tr><th>Head</table>after": "Cell\nHead\nafter",
+        "<article><table><tr><td>In</article> cell</table>after</article>": "In\ncell\nafter",
+        "<div class=ad>Buy<table><tr><td>x</div>y</table></div>Story": "Story",
+        "<p class=ad>Buy<table><tr><td><p>Cell</table>": "Cell",
+    }.items():
+        assert html_text.main_text(html, set()) == text, html
+
+
+def test_deep_and_unclosed_pages_are_read_in_step_with_their_length():
+    points = 100_000
+    assert html_text.main_text("<ul>" + "<li>x" * points, set()).count("x") == points
+    assert html_text.main_text("<div>" * points + "x" + "</span></div>" * points + "y", set()) == "x\ny"
