@@ -10,8 +10,8 @@ scored once, in the window where it has the longest past.
 Counts of words, ids and neighbouring ids cover the whole training corpus.
 Pairs of neighbours are a stored table; the ``KEPT_PAIRS`` most frequent ones at
 most are looked up in memory, the others by a join.
-The attention weights are trained by every task on all windows of its own
-documents, and averaged, so training grows with the corpus.  What reaches the driver is bounded by vocabulary, classes and ``KEPT_PAIRS``.
+The attention weights are trained on all windows of each shard of the corpus,
+and averaged, so training grows with the corpus.  What reaches the driver is bounded by vocabulary, classes and ``KEPT_PAIRS``.
 
 Beside the model's score stands a baseline: single words with their counts.
 """
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskline.llm.groups import map_groups
 from deskline.llm.scratch import ROW, numbered, stored
 from deskline.llm.tokens import WordEncoder, tokenizer_file
 from deskline.llm.words import chunks, hash_words
@@ -45,6 +46,8 @@ WINDOW, STRIDE, WIDTH = 32, 16, 16
 STEP_WINDOWS, LEAST_STEPS = 128, 200
 #: Windows that a task gathers and shuffles before it learns from them.
 SHUFFLED = STEP_WINDOWS * LEAST_STEPS
+#: Attention weights are trained on shards of about this many ids, and averaged.
+SHARD_IDS = 1 << 20
 #: Windows scored at once; their scores fit a core's cache.
 SCORED_WINDOWS = 128
 #: Words that make up at least this part of all tokens are looked up in memory: at most its inverse.
@@ -280,21 +283,22 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
 def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray, after: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(i, weight, total): trained weights, ``WIDTH`` at a time, times the number of windows, and that number.
 
-    Embeddings that the task's documents don't use are left out.  ``after`` counts how often each class follows each id in the whole corpus.
+    Embeddings that the documents don't use are left out.  ``after`` counts how often each class follows each id in the whole corpus.
     """
     rates = class_rates(after)
+    logs = np.log(after + rates)
     p, seen = first_weights(classes), 0
     used = np.zeros(VOCABULARY + 1, np.int64)
     first, second = ({n: np.zeros_like(x) for n, x in p.items()} for _ in range(2))
     for step, (before, target, new) in enumerate(_steps(batches), 1):
         seen += new
         target = np.where(target >= 0, classes[target], -1)
-        others = after[np.minimum(before[:, WINDOW - STRIDE:], VOCABULARY - 1)]
-        own = np.maximum(target, 0)[..., None]  # a token does not count as evidence for itself
-        np.put_along_axis(others, own, np.maximum(np.take_along_axis(others, own, 2) - 1, 0), 2)
+        last, own = np.minimum(before[:, WINDOW - STRIDE:], VOCABULARY - 1), np.maximum(target, 0)
+        others = logs[last]  # a token does not count as evidence for itself
+        np.put_along_axis(others, own[..., None], np.log(np.maximum(after[last, own] - 1, 0) + rates[own])[..., None], 2)
         ids = np.unique(before)
         used[ids] += new
-        for name, g in gradients(p, np.log(others + rates), before, target).items():
+        for name, g in gradients(p, others, before, target).items():
             rows = ids if name == "embed" else slice(None)  # embeddings of other ids stay
             one, two = 0.9 * first[name][rows] + 0.1 * g[rows], 0.99 * second[name][rows] + 0.01 * g[rows] ** 2
             first[name][rows], second[name][rows] = one, two
@@ -307,10 +311,19 @@ def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray, after: np.nda
                               ["i", "weight", *TOTALS])
 
 
-def train_model(encoded: DataFrame, vocabulary: Vocabulary, after: np.ndarray) -> dict[str, np.ndarray]:
-    """Weights averaged over all tasks that learnt them."""
+def train_model(encoded: DataFrame, vocabulary: Vocabulary, after: np.ndarray, n_ids: float) -> dict[str, np.ndarray]:
+    """Weights averaged over shards of about ``SHARD_IDS`` of the ``n_ids`` ids in all.
+
+    Documents are dealt and ordered by hashes of what they hold, so the
+    weights do not depend on how the table is split.
+    """
+    def train(rows: pa.Table) -> pa.RecordBatch | None:
+        in_order = rows.select(["key", "ids"]).sort_by("key").combine_chunks()
+        return next(_train(iter(in_order.to_batches()), vocabulary.classes, after), None)
+
+    shard = F.pmod(F.xxhash64("key"), F.lit(-(-int(n_ids) // SHARD_IDS) or 1)).alias("shard")
     kind = ", ".join(["i long", "weight double", *(f"{c} double" for c in TOTALS)])
-    sums = (encoded.select("ids").mapInArrow(lambda b: _train(b, vocabulary.classes, after), kind)
+    sums = (map_groups(encoded.select(shard, "key", "ids"), "shard", train, kind)
             .groupBy("i").agg(*((F.sum(c) / F.sum("weight")).alias(c) for c in TOTALS)).toArrow())
     p = first_weights(vocabulary.classes)
     means = np.concatenate([p[n].reshape(-1, WIDTH) for n in SHAPES])
@@ -375,8 +388,8 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
             encoder.learn(texts[part])
             ids = [np.frombuffer(encoder.encode(t), "<u4").astype(np.uint16).tobytes() for t in texts[part]]
             n = len(ids)
-            yield pa.record_batch([batch["row"].slice(part.start, n), batch["held_out"].slice(part.start, n),
-                                   pa.array(ids, pa.binary())], ["row", "held_out", "ids"])
+            yield pa.record_batch([*(batch[c].slice(part.start, n) for c in ("row", "held_out", "key")), pa.array(ids, pa.binary())],
+                                  ["row", "held_out", "key", "ids"])
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -454,18 +467,20 @@ def score_documents(docs: DataFrame, tokenizer: str, kept_pairs: int = KEPT_PAIR
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are not read.  Rows
     that repeat a doc_id or have none are documents of their own.  Null and
-    empty texts consist of their end only.  Scores do not depend on
-    ``kept_pairs``, the pairs of ids held in memory at most.
+    empty texts consist of their end only.  Scores depend neither on how the
+    rows are split and ordered nor on ``kept_pairs``, the pairs of ids held in
+    memory at most.
     """
     docs = numbered(docs.select(F.col("doc_id").cast("long"), "text", held_out(F.col("doc_id")).alias("held_out")))
     docs = docs.withColumnRenamed(ROW, "row")
-    encoded = stored(docs.mapInArrow(lambda b: _encode(b, tokenizer), "row long, held_out boolean, ids binary"), "ids")
+    encoded = stored(docs.select("row", "held_out", F.xxhash64("doc_id", "text").alias("key"), "text")
+                     .mapInArrow(lambda b: _encode(b, tokenizer), "row long, held_out boolean, key long, ids binary"), "ids")
     learnt = encoded.where("not held_out")
     counts = _id_counts(learnt)
     vocabulary = make_vocabulary(counts)
     pairs = count_neighbours(learnt)
     known, after, least = gather_neighbours(pairs, vocabulary.classes, kept_pairs)
-    p = train_model(learnt, vocabulary, after)
+    p = train_model(learnt, vocabulary, after, counts.sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -209,6 +209,13 @@ def test_scores_do_not_depend_on_how_many_pairs_are_in_memory(docs):
     assert few == pytest.approx(all_pairs)
 
 
+def test_scores_do_not_depend_on_how_the_table_is_split(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_IDS", 4000)  # several shards
+    one, eight = ({r["doc_id"]: r["score"] for r in language_model.score_documents(split, tokenizer_file()).collect()}
+                  for split in (docs.coalesce(1), docs.repartition(8, "text")))
+    assert one == pytest.approx(eight, rel=1e-6)
+
+
 def test_every_window_is_trained_on(monkeypatch):
     monkeypatch.setattr(language_model, "SHUFFLED", 300)
     texts = [np.arange(i, i + 1 + i % 90, dtype=np.uint16) for i in range(500)]
