@@ -102,7 +102,10 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     ``vectors`` needs ``vec_id``, ``embedding`` and ``label``; other columns
     are not read.  Only vectors of equal labels are compared.  Vectors that are
     null, empty, zero or hold null or non-finite parts, and those without a
-    label, have no links.  Equal vectors are compared once and counted each.
+    label, have no links, nor have vectors of different lengths.  Equal vectors
+    are compared once and counted each.  Rows that repeat a vec_id or have none
+    are vectors of their own; ``component_id`` is null where no vector that
+    links reach has an id.
     """
     number = F.transform("embedding", lambda v: v.cast("double"))
     usable = (F.col("label").isNotNull() & (F.size("embedding") > 0)
@@ -110,8 +113,14 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
               & F.exists(number, lambda v: v != 0))
     keyed = vectors.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
     classes = stored(keyed.where("usable").groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    axes = principal_axes(classes)
+        F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("vec_id", F.monotonically_increasing_id()), "vectors")  # ids may be missing or repeated; numbers are not
+    size = F.size("embedding")
+    shortest, longest = classes.agg(F.min(size), F.max(size)).first()
+    filled = F.col("embedding") if shortest == longest else F.concat(
+        F.transform("embedding", lambda v: v.cast("double")), F.array_repeat(F.lit(0.0), F.lit(longest) - size))
+    points = classes.select("vec_id", F.xxhash64("label", size).alias("label"), "copies", filled.alias("embedding"))
+    axes = principal_axes(points)
     width = float(np.sqrt(2 - 2 * threshold)) + SLACK
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,19 +133,20 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
                 yield pa.record_batch([batch["vec_id"], batch["label"], batch["copies"], flat, pa.array(cells[:, 0]),
                                        pa.array(cells[:, 1])], ["vec_id", "label", "copies", "turned", "x", "y"])
 
-    kind = classes.schema["label"].dataType.simpleString()
-    dealt = (classes.select("vec_id", "label", "copies", "embedding")
-             .mapInArrow(turn, f"vec_id long, label {kind}, copies long, turned array<double>, x long, y long")
+    dealt = (points.mapInArrow(turn, "vec_id long, label long, copies long, turned array<double>, x long, y long")
              .withColumn("group_x", F.explode(F.array("x", F.col("x") + 1)))
              .withColumn("group_y", F.explode(F.array("y", F.col("y") + 1)))
              .withColumn("cell", F.xxhash64("label", "group_x", "group_y")))
     found = stored(map_groups(in_tiles(dealt, "cell", "vec_id", TILE_ROWS), "tile", lambda rows: _compare(rows, threshold),
                               "vec_id long, other long, n long"), "similar")
     reached = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
+    least = (reached.join(classes.select(F.col("vec_id").alias("node"), "least_id"), "node")
+             .groupBy("component").agg(F.min("least_id").alias("component_id")))
+    reached = reached.join(least, "component").select("node", "component_id")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
     whole = (classes.join(counts, "vec_id", "left").join(reached, F.col("vec_id") == reached["node"], "left")
              .select("label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "vec_id").alias("component_id")))
+                     F.coalesce("component_id", "least_id").alias("component_id")))
     answered = keyed.where("usable").join(whole, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     others = keyed.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                               F.col("vec_id").alias("component_id"))

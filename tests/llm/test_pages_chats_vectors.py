@@ -49,6 +49,15 @@ def test_vectors_link_as_in_full_comparison(spark):
     assert embedding_dedup.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_any_length_and_without_ids(spark):
+    rows = [(5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (None, [1.0, 0.01], 1), (3, [1.0, 0.0, 0.0], 1), (2, [0.01, 1.0], 1),
+            (None, [-1.0, 0.0], 1), (9, [1.0, 0.0, 0.0], 1), (9, [1.0, 0.0, 0.0], 1), (1, [], 1)]
+    got = embedding_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (5, 1, 5, True), (5, 1, 2, False), (None, 1, 5, False), (3, 2, 3, True), (2, 1, 2, True), (None, 0, None, True),
+        (9, 2, 3, False), (9, 2, 3, False), (1, 0, 1, True)]))
+
+
 def test_template_text_is_left_out(spark):
     # Made up: one host marks its articles; the other has plain boxes and a line that all its pages share.
     marked = ("<html><head><title>t</title></head><body><nav><a>Menu</a></nav><article><h1>Head {0}</h1><p>One&amp;two\n {0}<p>Same"
