@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from deskline.llm.groups import map_groups
 from deskline.llm.scratch import ROW, numbered, stored
 from deskline.llm.tokens import WordEncoder, tokenizer_file
-from deskline.llm.words import chunks, hash_words
+from deskline.llm.words import CHUNK_BYTES, chunks, hash_words, small_batches
 
 VOCABULARY = 49408
 #: Stands before and after each text.
@@ -41,6 +41,8 @@ PRIOR = 5
 KEPT_PAIRS = 1 << 22
 #: Neighbours gathered before they are counted.
 GATHERED = 1 << 21
+#: Words gathered before they are counted.
+GATHERED_WORDS = 1 << 19
 WINDOW, STRIDE, WIDTH = 32, 16, 16
 #: Windows of a training step, and the steps of a task at least; a task with few documents passes over them again.
 STEP_WINDOWS, LEAST_STEPS = 128, 200
@@ -118,52 +120,63 @@ _HIDDEN = np.float32(-1e9)
 _LATER = (np.arange(WINDOW)[None, :] > np.arange(WINDOW - STRIDE, WINDOW)[:, None]) * _HIDDEN
 
 
+def _flat(x: np.ndarray) -> np.ndarray:
+    """All rows of a stack of matrices as one matrix, which is multiplied in one go."""
+    return x.reshape(-1, x.shape[-1])
+
+
+def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` for a stack of matrices and one matrix."""
+    return (_flat(x) @ weights).reshape(*x.shape[:-1], weights.shape[1])
+
+
 def forward(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray) -> dict[str, np.ndarray]:
     """Attention of the last ``STRIDE`` places over all earlier ones, and scores of the next class.
 
     The log-probability of a class is its score less ``total``.  ``past`` holds ids; ``after`` what the id at each of the last places says of the next class.
     """
-    h = p["embed"][past] + p["place"]
-    q, k, v = h[:, WINDOW - STRIDE:] @ (p["query"] / np.float32(WIDTH**0.5)), h @ p["key"], h @ p["value"]
+    h = p["embed"].take(past, 0)
+    h += p["place"]
+    q, k, v = _times(h[:, WINDOW - STRIDE:], p["query"] / np.float32(WIDTH**0.5)), _times(h, p["key"]), _times(h, p["value"])
     weights = q @ k.transpose(0, 2, 1)
     np.clip(weights, -_BOUND, _BOUND, out=weights)
     weights += _LATER
     weights += ((past == PAD) * _HIDDEN)[:, None]
     np.exp(weights, out=weights)
-    weights /= weights @ np.ones((WINDOW, 1), weights.dtype)
+    weights /= _times(weights, np.ones((WINDOW, 1), weights.dtype))
     mixed = weights @ v
-    scores = mixed @ p["out"]
+    scores = _times(mixed, p["out"])
     np.clip(scores, -_BOUND, _BOUND, out=scores)
     scores += after
-    total = np.log(np.exp(scores) @ np.ones((CLASSES, 1), scores.dtype))
-    return {"h": h, "q": q, "k": k, "v": v, "weights": weights, "mixed": mixed, "scores": scores, "total": total}
+    powers = np.exp(scores)
+    sums = _times(powers, np.ones((CLASSES, 1), scores.dtype))
+    return {"h": h, "q": q, "k": k, "v": v, "weights": weights, "mixed": mixed, "scores": scores, "total": np.log(sums),
+            "powers": powers, "sums": sums}
 
 
 def gradients(p: dict[str, np.ndarray], after: np.ndarray, past: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean loss over targets that are not negative."""
     f = forward(p, after, past)
     known = target >= 0
-    d = np.exp(f["scores"] - f["total"])
-    np.put_along_axis(d, np.maximum(target, 0)[..., None], np.take_along_axis(d, np.maximum(target, 0)[..., None], 2) - 1, 2)
-    d *= (known / max(known.sum(), 1))[..., None].astype(np.float32)
-    mixed = d @ p["out"].T
+    share = (known / max(known.sum(), 1)).astype(np.float32)
+    d = f["powers"]
+    d *= share[..., None] / f["sums"]
+    _flat(d)[np.arange(target.size), np.maximum(target, 0).ravel()] -= share.ravel()
+    mixed = _times(d, p["out"].T)
     weights = mixed @ f["v"].transpose(0, 2, 1)
-    weights = f["weights"] * (weights - (weights * f["weights"]).sum(2, keepdims=True))
+    weights -= np.einsum("nij,nij->ni", weights, f["weights"])[..., None]
+    weights *= f["weights"]
     q, k, v = weights @ f["k"], weights.transpose(0, 2, 1) @ f["q"], f["weights"].transpose(0, 2, 1) @ mixed
-    h = k @ p["key"].T + v @ p["value"].T
+    h = _times(k, p["key"].T) + _times(v, p["value"].T)
     q /= np.float32(WIDTH**0.5)
-    h[:, WINDOW - STRIDE:] += q @ p["query"].T
+    h[:, WINDOW - STRIDE:] += _times(q, p["query"].T)
     order = np.argsort(past, axis=None, kind="stable")
     ids = past.ravel()[order]
     starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
     embed = np.zeros(p["embed"].shape, h.dtype)
-    embed[ids[starts]] = np.add.reduceat(h.reshape(-1, WIDTH)[order], starts)
-
-    def flat(x: np.ndarray) -> np.ndarray:
-        return x.reshape(-1, x.shape[-1])
-
-    return {"embed": embed, "place": h.sum(0), "query": flat(f["h"][:, WINDOW - STRIDE:]).T @ flat(q),
-            "key": flat(f["h"]).T @ flat(k), "value": flat(f["h"]).T @ flat(v), "out": flat(f["mixed"]).T @ flat(d)}
+    embed[ids[starts]] = np.add.reduceat(_flat(h)[order], starts)
+    return {"embed": embed, "place": h.sum(0), "query": _flat(f["h"][:, WINDOW - STRIDE:]).T @ _flat(q),
+            "key": _flat(f["h"]).T @ _flat(k), "value": _flat(f["h"]).T @ _flat(v), "out": _flat(f["mixed"]).T @ _flat(d)}
 
 
 def first_weights(classes: np.ndarray) -> dict[str, np.ndarray]:
@@ -294,8 +307,8 @@ def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray, after: np.nda
         seen += new
         target = np.where(target >= 0, classes[target], -1)
         last, own = np.minimum(before[:, WINDOW - STRIDE:], VOCABULARY - 1), np.maximum(target, 0)
-        others = logs[last]  # a token does not count as evidence for itself
-        np.put_along_axis(others, own[..., None], np.log(np.maximum(after[last, own] - 1, 0) + rates[own])[..., None], 2)
+        others = logs.take(last, 0)  # a token does not count as evidence for itself
+        _flat(others)[np.arange(own.size), own.ravel()] = np.log(np.maximum(after[last, own] - 1, 0) + rates[own]).ravel()
         ids = np.unique(before)
         used[ids] += new
         for name, g in gradients(p, others, before, target).items():
@@ -365,7 +378,7 @@ def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.n
     for at in range(0, len(past), SCORED_WINDOWS):
         part, nxt = past[at:at + SCORED_WINDOWS], following[at:at + SCORED_WINDOWS]
         before = np.minimum(part[:, WINDOW - STRIDE:], VOCABULARY - 1)
-        f = forward(p, known.pairs[before], part)
+        f = forward(p, known.pairs.take(before, 0), part)
         row, place = np.nonzero(nxt >= 0)
         real = nxt[row, place]
         found = ((f["scores"][row, place, vocabulary.classes[real]] - f["total"][row, place, 0]) / np.log(10)
@@ -382,7 +395,7 @@ def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.n
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     encoder = WordEncoder(tokenizer)
-    for batch in batches:
+    for batch in small_batches(batches, size=CHUNK_BYTES):
         texts = batch["text"].to_pylist()
         for part in chunks(texts):
             encoder.learn(texts[part])
@@ -393,12 +406,22 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, n) of each chunk of texts."""
-    for batch in batches:
-        texts = batch["text"].to_pylist()
-        for part in chunks(texts):
-            words, n = np.unique(hash_words(texts[part])[0].view(np.int64), return_counts=True)
-            yield pa.record_batch([pa.array(np.append(words, _END_WORD)), pa.array(np.append(n, part.stop - part.start))], ["word", "n"])
+    """(word, n), counted about ``GATHERED_WORDS`` at a time; only small slices of texts are taken apart at once."""
+    held, gathered, texts = [], 0, 0
+
+    def counted() -> pa.RecordBatch:
+        words, n = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        return pa.record_batch([pa.array(np.append(words, _END_WORD)), pa.array(np.append(n, texts))], ["word", "n"])
+
+    for batch in small_batches(batches):
+        held.append(hash_words(batch["text"].to_pylist())[0].view(np.int64))
+        gathered, texts = gathered + len(held[-1]), texts + len(batch)
+        if gathered > GATHERED_WORDS:
+            yield counted()
+            gathered = texts = 0
+    if held:
+        yield counted()
 
 
 def _id_counts(encoded: DataFrame) -> np.ndarray:
@@ -429,7 +452,7 @@ def baseline(docs: DataFrame) -> DataFrame:
     logs = np.log10(n + 0.5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, ids = batch["text"].to_pylist(), batch["row"].to_pylist()
             for part in chunks(texts):
                 hashes, bounds = hash_words(texts[part])
