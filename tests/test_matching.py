@@ -2,7 +2,37 @@
 
 from __future__ import annotations
 
-from deskline.operators.common import match_all_tokens
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from deskline.operators.common import join_in_blocks, match_all_tokens
+from deskline.operators.linkage import match_summary_text
+from deskline.settings import DEFAULT
+
+ISSUE = ("issue_key string, project string, component string, summary string, description string, status string, "
+         "security_level string, updated timestamp")
+
+
+def issues(spark, summaries):
+    """Public issues in scope, made up for the tests, each updated a day after the one before."""
+    return spark.createDataFrame(
+        [(f"ENG-{i}", DEFAULT.project, DEFAULT.component, s, None, "Open", None, dt.datetime(2024, 1, 1) + dt.timedelta(i))
+         for i, s in enumerate(summaries, 1)], ISSUE)
+
+
+def last_join(df) -> str:
+    """The plan from its end back to the join that was made last."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[:plan.index("\n", plan.index("Join "))]
+
+
+def test_join_in_blocks_gives_each_pair_once(spark):
+    left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("b", 1), ("c", 2), (None, 3)], "k string, x int")
+    right = spark.createDataFrame([("a", i) for i in range(31)] + [("b", 7), ("d", 8), (None, 9)], "k string, y int")
+    got = join_in_blocks(left, right, "k", size=4)
+    assert sorted(got.collect()) == sorted(left.join(right, "k").collect())
+    assert got.where("k = 'a'").select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_match_all_tokens(spark):
@@ -15,3 +45,11 @@ def test_match_all_tokens(spark):
     got = match_all_tokens(table(queries, "query"), table(docs, "doc")).collect()
     assert sorted(map(tuple, got)) == sorted((q, d) for q, a in queries.items() for d, b in docs.items()
                                              if set(a.split()) <= set(b.split()))
+
+
+def test_title_matches_are_distinct_before_they_are_paired(spark):
+    subjects = spark.createDataFrame([(1, "disk full", ["disk", "full"]), (1, "full", ["full"]), (2, "full", ["full"]), (3, "a", [])],
+                                     "ticket_id long, subject string, terms array<string>")
+    got = match_summary_text(subjects, issues(spark, ["Disk is full", "Full house", "Other"]))
+    assert sorted(map(tuple, got.collect())) == [(1, "ENG-1"), (1, "ENG-2"), (2, "ENG-1"), (2, "ENG-2")]
+    assert "Exchange" not in last_join(got) and "_left" in last_join(got)
