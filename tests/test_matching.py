@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deskline.operators.common import join_in_blocks, match_all_tokens
 from deskline.operators.linkage import match_summary_text
+from deskline.operators.replies import match_related_issues
 from deskline.settings import DEFAULT
 
 ISSUE = ("issue_key string, project string, component string, summary string, description string, status string, "
@@ -21,6 +22,10 @@ def issues(spark, summaries):
          for i, s in enumerate(summaries, 1)], ISSUE)
 
 
+def no_comments(spark):
+    return spark.createDataFrame([], "comment_id string, issue_key string, body string")
+
+
 def last_join(df) -> str:
     """The plan from its end back to the join that was made last."""
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -53,3 +58,10 @@ def test_title_matches_are_distinct_before_they_are_paired(spark):
     got = match_summary_text(subjects, issues(spark, ["Disk is full", "Full house", "Other"]))
     assert sorted(map(tuple, got.collect())) == [(1, "ENG-1"), (1, "ENG-2"), (2, "ENG-1"), (2, "ENG-2")]
     assert "Exchange" not in last_join(got) and "_left" in last_join(got)
+
+
+def test_related_issues_are_paired_last(spark):
+    some = issues(spark, ["Printer jammed"] * 4)
+    got = match_related_issues(some, some, no_comments(spark))
+    assert got.count() == 12
+    assert "Exchange" not in last_join(got) and "_left" in last_join(got)
