@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deskline.operators.common import join_in_blocks, match_all_tokens
 from deskline.operators.linkage import match_summary_text
-from deskline.operators.replies import match_related_issues
+from deskline.operators.replies import match_related_issues, top_related_issues
 from deskline.settings import DEFAULT
 
 ISSUE = ("issue_key string, project string, component string, summary string, description string, status string, "
@@ -65,3 +65,12 @@ def test_related_issues_are_paired_last(spark):
     got = match_related_issues(some, some, no_comments(spark))
     assert got.count() == 12
     assert "Exchange" not in last_join(got) and "_left" in last_join(got)
+
+
+def test_only_the_latest_related_issues_are_paired(spark):
+    some = issues(spark, ["Printer jammed"] * 20)
+    related = match_related_issues(some, some, no_comments(spark), latest=2)
+    assert related.count() == 20 * 3 - 3
+    top = {(r["issue_key"], r["rank"]): r["related_key"] for r in top_related_issues(related, some).where("rank <= 2").collect()}
+    assert len(top) == 40
+    assert [top["ENG-20", 1], top["ENG-20", 2], top["ENG-19", 1], top["ENG-1", 2]] == ["ENG-19", "ENG-18", "ENG-20", "ENG-19"]
