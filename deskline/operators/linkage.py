@@ -35,9 +35,9 @@ def issue_id_range(issues: DataFrame, comments: DataFrame) -> DataFrame:
         F.greatest("d", F.coalesce("cmax", "d")).alias("max_id"))
 
 
-def summary_tokens(issues: DataFrame) -> DataFrame:
-    """Distinct (issue_key, token) of issue summaries."""
-    return (issues.select("issue_key", F.explode(tx.token_set("summary")).alias("token")).distinct())
+def with_summary_key(issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """(issue_key, summary_key) of in-scope issues, ``summary_key`` being the summary's token set as one text."""
+    return in_scope(issues, settings).select("issue_key", F.array_join(tx.token_set("summary"), " ").alias("summary_key"))
 
 
 def with_term_key(subjects: DataFrame) -> DataFrame:
@@ -45,14 +45,22 @@ def with_term_key(subjects: DataFrame) -> DataFrame:
     return subjects.where(F.size("terms") > 0).withColumn("term_key", F.array_join("terms", " "))
 
 
-def title_hits(keyed: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """(term_key, issue_key) where the in-scope issue summary holds every token of the key.
+def found_titles(keyed: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """(term_key, summary_key) where an in-scope summary holds every token of the title.
 
-    ``keyed`` comes from ``with_term_key``.  Each distinct token set is matched
-    once, however many tickets share it.
+    ``keyed`` comes from ``with_term_key``.  Equal token sets are matched once,
+    however many tickets and issues share them.
     """
     queries = keyed.select("term_key", F.explode("terms").alias("token")).distinct()
-    return match_all_tokens(queries, summary_tokens(in_scope(issues, settings)), query="term_key", doc="issue_key")
+    summaries = with_summary_key(issues, settings).select("summary_key").distinct()
+    held = summaries.select("summary_key", F.explode(F.split("summary_key", " ")).alias("token"))
+    return match_all_tokens(queries, held, query="term_key", doc="summary_key")
+
+
+def title_hits(keyed: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """(term_key, issue_key) where the in-scope issue summary holds every token of the key."""
+    return (found_titles(keyed, issues, settings).join(with_summary_key(issues, settings), "summary_key")
+            .select("term_key", "issue_key"))
 
 
 def match_summary_text(subjects: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -80,19 +88,23 @@ def title_matches_in_band(subjects: DataFrame, issues: DataFrame, ranges: DataFr
                           settings: Settings = DEFAULT) -> DataFrame:
     """Distinct (ticket_id, issue_key, min_id, max_id): title matches whose issue range, widened, holds the ticket.
 
-    Tickets meet issues by token set and cell of ids, so a common title does not
-    pair all its tickets with all its issues.  An issue has two cells at most,
-    however wide its range is; tickets look in cells of the sizes that issues of
-    their token set use.
+    Tickets meet issues by cell of ids and the rarest token of their title, so
+    neither a common title nor a common word pairs all tickets with all issues.
+    An issue has two cells at most, however wide its range is; tickets look in
+    cells of the sizes that issues with their token use.
     """
-    keyed = with_term_key(subjects)
     low, high = F.col("min_id") - settings.band, F.col("max_id") + settings.band
-    spans = (title_hits(keyed, issues, settings).join(ranges, "issue_key").withColumn("size", cell_size(low, high))
-             .withColumn("cell", F.explode(F.array_distinct(F.array(cell(low, F.col("size")), cell(high, F.col("size")))))))
-    sizes = spans.select("term_key", "size").distinct()
-    tickets = (keyed.select("term_key", "ticket_id").distinct().join(sizes, "term_key")
-               .withColumn("cell", cell(F.col("ticket_id"), F.col("size"))))
-    return (tickets.join(spans, ["term_key", "size", "cell"]).where(F.col("ticket_id").between(low, high))
+    spans = (with_summary_key(issues, settings).join(ranges, "issue_key").withColumn("size", cell_size(low, high))
+             .withColumn("held", F.split("summary_key", " ")).withColumn("token", F.explode("held")).drop("summary_key"))
+    uses = spans.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.collect_set("size").alias("sizes"))
+    titles = with_term_key(subjects).select("ticket_id", "terms", "term_key").distinct()
+    rarest = (titles.select("term_key", F.explode("terms").alias("token")).distinct().join(uses, "token", "left")
+              .groupBy("term_key").agg(F.min_by(F.struct("token", "sizes"), F.struct(F.coalesce("n", F.lit(0)), "token")).alias("r"))
+              .select("term_key", "r.token", F.explode("r.sizes").alias("size")))
+    tickets = titles.join(rarest, "term_key").withColumn("cell", cell(F.col("ticket_id"), F.col("size")))
+    cells = F.array_distinct(F.array(cell(low, F.col("size")), cell(high, F.col("size"))))
+    return (tickets.join(spans.withColumn("cell", F.explode(cells)), ["token", "size", "cell"])
+            .where(F.col("ticket_id").between(low, high) & (F.size(F.array_except("terms", "held")) == 0))
             .select("ticket_id", "issue_key", "min_id", "max_id").distinct())
 
 

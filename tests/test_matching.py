@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from deskline.operators.common import join_in_blocks, match_all_tokens
-from deskline.operators.linkage import match_summary_text
+from deskline.operators.linkage import band_candidates, first_matching_issue, match_summary_text
 from deskline.operators.replies import match_related_issues, top_related_issues
 from deskline.settings import DEFAULT
 
@@ -32,6 +32,22 @@ def last_join(df) -> str:
     return plan[:plan.index("\n", plan.index("Join "))]
 
 
+def join_rows(df) -> int:
+    """The most rows that a join made while ``df`` was computed."""
+    def walk(node):
+        name = node.nodeName()
+        inner = node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan() if name.endswith("QueryStage") else None
+        if inner is not None:
+            yield from walk(inner)
+        if "Join" in name:
+            yield node.metrics().apply("numOutputRows").value()
+        for i in range(node.children().size()):
+            yield from walk(node.children().apply(i))
+
+    df.collect()
+    return max(walk(df._jdf.queryExecution().executedPlan()))
+
+
 def test_join_in_blocks_gives_each_pair_once(spark):
     left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("b", 1), ("c", 2), (None, 3)], "k string, x int")
     right = spark.createDataFrame([("a", i) for i in range(31)] + [("b", 7), ("d", 8), (None, 9)], "k string, y int")
@@ -74,3 +90,15 @@ def test_only_the_latest_related_issues_are_paired(spark):
     top = {(r["issue_key"], r["rank"]): r["related_key"] for r in top_related_issues(related, some).where("rank <= 2").collect()}
     assert len(top) == 40
     assert [top["ENG-20", 1], top["ENG-20", 2], top["ENG-19", 1], top["ENG-1", 2]] == ["ENG-19", "ENG-18", "ENG-20", "ENG-19"]
+
+
+def test_titles_meet_only_issues_with_near_ids(spark):
+    words = [f"word{i}" for i in range(20)]
+    some = issues(spark, [" ".join(words)] * 100)
+    number = F.substring("issue_key", 5, 9).cast("long") * 1000
+    some = some.withColumn("description", F.format_string("Ticket ID: %d\n", number)).withColumn("created", F.col("updated"))
+    subjects = spark.createDataFrame([(i * 1000 + 10, words[i % 20], [words[i % 20]]) for i in range(1, 101)] + [(1011, "word1", ["word1"])],
+                                     "ticket_id long, subject string, terms array<string>")
+    first = first_matching_issue(band_candidates(subjects, some, no_comments(spark)), some)
+    assert sorted(map(tuple, first.collect())) == sorted((i * 1000 + 10, f"ENG-{i}") for i in range(1, 101))
+    assert join_rows(first) <= 200
