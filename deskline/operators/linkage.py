@@ -80,7 +80,7 @@ def match_summary_text(subjects: DataFrame, issues: DataFrame, settings: Setting
 def without_title_hit(subjects: DataFrame, issues: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """``subjects`` of tickets none of whose titles matches an issue; no pairs of tickets and issues are made."""
     keyed = with_term_key(subjects)
-    found = keyed.join(title_hits(keyed, issues, settings), "term_key", "left_semi")
+    found = keyed.join(found_titles(keyed, issues, settings), "term_key", "left_semi")
     return subjects.join(found, "ticket_id", "left_anti")
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from deskline.operators.common import join_in_blocks, match_all_tokens
-from deskline.operators.linkage import band_candidates, first_matching_issue, match_summary_text
+from deskline.operators.linkage import band_candidates, first_matching_issue, match_summary_text, unmatched_tickets
 from deskline.operators.replies import match_related_issues, top_related_issues
 from deskline.settings import DEFAULT
 
@@ -102,3 +102,6 @@ def test_titles_meet_only_issues_with_near_ids(spark):
     first = first_matching_issue(band_candidates(subjects, some, no_comments(spark)), some)
     assert sorted(map(tuple, first.collect())) == sorted((i * 1000 + 10, f"ENG-{i}") for i in range(1, 101))
     assert join_rows(first) <= 200
+    missing = unmatched_tickets(subjects.select("ticket_id", "subject"), some, no_comments(spark))
+    assert [r["ticket_id"] for r in missing.collect()] == [1011]
+    assert join_rows(missing) <= 200
