@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskline.session import new_run_dir
+from deskline.session import stored
+
+__all__ = ["ROW", "numbered", "stored"]
 
 #: Column that tells rows apart, also where ids are missing or repeated.
 ROW = "deskline_row"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under the folder of ``spark.checkpoint.dir`` and read back.
-
-    The written files cut the lineage, survive lost executors and give the
-    planner the true size of the table, so it broadcasts only small ones.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a number of its own for each row in ``ROW``, stored so that every later read finds the same numbers."""
     return stored(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.operators import replies
-from deskline.plans.state import DeskState, fresh_store
+from deskline.plans.state import OUTPUTS, DeskState, fresh_store
+from deskline.session import stored
 from deskline.settings import DEFAULT, Settings
 from deskline.sources.tables import Tables
 
@@ -41,12 +42,12 @@ def run_reply(state: DeskState, settings: Settings = DEFAULT) -> int:
     """
     store, template = state.store, stored_template(state.tables.template_issues, settings)
     batch = store.next_batch()
-    issues = state.issues().checkpoint(eager=True)
+    issues = stored(state.issues(), "issues")
     comments = state.comments()
-    new_words = replies.comment_tokens(state.unindexed_comments()).checkpoint(eager=True)
-    said = state.words().unionByName(new_words)
-    targets = replies.flagged_with_origin(issues, settings).checkpoint(eager=True)
-    pending = replies.pending_recipients(targets, comments, settings).checkpoint(eager=True)
+    store.write("words", batch, replies.comment_tokens(state.unindexed_comments()))
+    said = state.words().unionByName(store.written("words", batch, OUTPUTS["words"]))
+    targets = stored(replies.flagged_with_origin(issues, settings), "targets")
+    pending = stored(replies.pending_recipients(targets, comments, settings), "pending")
     texts = fill_replies(targets.join(pending.select("issue_key").distinct(), "issue_key", "left_semi"),
                          issues, said, template, settings)
     outbox = replies.reply_outbox(targets, pending, texts)
@@ -55,7 +56,6 @@ def run_reply(state: DeskState, settings: Settings = DEFAULT) -> int:
                           F.current_timestamp().alias("created"), "body")
     unflagged = targets.select(*[replies.cleared_labels(settings).alias("labels") if c == "labels" else F.col(c)
                                  for c in issues.columns])
-    store.write("words", batch, new_words)
     store.write("outbox", batch, outbox)
     store.write("comments", batch, notes)
     store.write("ledger", batch, pending.join(targets.select("issue_key", F.col("origin_ticket_id").alias("ticket_id")),

@@ -32,15 +32,15 @@ def last_join(df) -> str:
     return plan[:plan.index("\n", plan.index("Join "))]
 
 
-def join_rows(df) -> int:
-    """The most rows that a join made while ``df`` was computed."""
+def most_rows(df, kind: str, metric: str) -> int:
+    """The most rows in ``metric`` of the steps named ``kind``, while ``df`` was computed."""
     def walk(node):
         name = node.nodeName()
         inner = node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan() if name.endswith("QueryStage") else None
         if inner is not None:
             yield from walk(inner)
-        if "Join" in name:
-            yield node.metrics().apply("numOutputRows").value()
+        if kind in name and node.metrics().contains(metric):
+            yield node.metrics().apply(metric).value()
         for i in range(node.children().size()):
             yield from walk(node.children().apply(i))
 
@@ -48,6 +48,10 @@ def join_rows(df) -> int:
     return max(walk(df._jdf.queryExecution().executedPlan()))
 
 
+def join_rows(df) -> int:
+    return most_rows(df, "Join", "numOutputRows")
+
+
 def test_join_in_blocks_gives_each_pair_once(spark):
     left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("b", 1), ("c", 2), (None, 3)], "k string, x int")
     right = spark.createDataFrame([("a", i) for i in range(31)] + [("b", 7), ("d", 8), (None, 9)], "k string, y int")
@@ -105,3 +109,12 @@ def test_titles_meet_only_issues_with_near_ids(spark):
     missing = unmatched_tickets(subjects.select("ticket_id", "subject"), some, no_comments(spark))
     assert [r["ticket_id"] for r in missing.collect()] == [1011]
     assert join_rows(missing) <= 200
+
+
+def test_words_that_nobody_looks_for_are_not_shuffled(spark):
+    some = issues(spark, ["Printer jammed"] * 3)
+    said = spark.createDataFrame([(f"c{i}", f"ENG-{i}", " ".join(f"word{k}" for k in range(500)) + " printer") for i in range(1, 4)],
+                                 "comment_id string, issue_key string, body string")
+    related = match_related_issues(some, some, said)
+    assert related.count() == 6
+    assert most_rows(related, "Exchange", "shuffleRecordsWritten") <= 50
