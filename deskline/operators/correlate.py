@@ -40,6 +40,7 @@ from deskline.functions.time import ts_lit
 from deskline.operators.common import connected_components, gap_islands, match_all_tokens
 from deskline.operators.history import not_system
 from deskline.operators.ranges import IdRange, RangeIndex
+from deskline.session import stored
 from deskline.settings import DEFAULT, Settings
 
 LINK_SCHEMA = T.StructType([T.StructField("ticket_id", T.LongType()), T.StructField("issue_key", T.StringType()),
@@ -180,14 +181,13 @@ def correlate_tickets(tickets: DataFrame, issues: DataFrame, ranges: DataFrame,
     kept = (links.join(tickets.select("ticket_id"), "ticket_id").join(known_keys, "issue_key")
             .groupBy("ticket_id").agg(F.min_by("issue_key", F.struct("created", "issue_key")).alias("issue_key"))
             .withColumn("is_new", F.lit(False)))
-    todo = ticket_features(tickets.join(kept.select("ticket_id"), "ticket_id", "left_anti"))
-    todo = todo.checkpoint(eager=True)
-    feats = issue_features(issues, ranges).checkpoint(eager=True)
+    todo = stored(ticket_features(tickets.join(kept.select("ticket_id"), "ticket_id", "left_anti")), "todo")
+    feats = stored(issue_features(issues, ranges), "features")
     t_blk, i_blk = _blocks(todo, feats, settings.band)
     sizes = (t_blk.groupBy("block").agg(F.count(F.lit(1)).alias("_nt"))
              .join(i_blk.groupBy("block").agg(F.count(F.lit(1)).alias("_ni")), "block", "left")
              .fillna(0, ["_ni"]))
-    t_blk = t_blk.join(sizes, "block").checkpoint(eager=True)
+    t_blk = stored(t_blk.join(sizes, "block"), "blocks")
     alone = t_blk.where((F.col("_nt") == 1) & (F.col("_ni") == 0))
     opened = alone.select("ticket_id", F.concat(F.lit(settings.project + "-"), F.col("ticket_id").cast("string"))
                           .alias("issue_key"), F.lit(True).alias("is_new"))
@@ -199,4 +199,5 @@ def correlate_tickets(tickets: DataFrame, issues: DataFrame, ranges: DataFrame,
     # Issues have no ticket_id and so come first.
     in_order = rows.repartition("block").sortWithinPartitions("block", F.col("ticket_id").isNotNull(), "at", "ticket_id")
     folded = in_order.mapInArrow(fold_blocks(settings.band, settings.project), LINK_SCHEMA)
-    return kept.select("ticket_id", "issue_key", "is_new").unionByName(opened).unionByName(folded)
+    # Whoever reads the links more than once must not walk the tickets again.
+    return stored(kept.select("ticket_id", "issue_key", "is_new").unionByName(opened).unionByName(folded), "links")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from deskline.operators.common import join_in_blocks, match_all_tokens
+from deskline.operators.correlate import correlate_tickets
 from deskline.operators.linkage import band_candidates, first_matching_issue, match_summary_text, unmatched_tickets
 from deskline.operators.replies import match_related_issues, top_related_issues
 from deskline.settings import DEFAULT
@@ -118,3 +119,13 @@ def test_words_that_nobody_looks_for_are_not_shuffled(spark):
     related = match_related_issues(some, some, said)
     assert related.count() == 6
     assert most_rows(related, "Exchange", "shuffleRecordsWritten") <= 50
+
+
+def test_tickets_are_linked_once_however_often_links_are_read(spark):
+    some = issues(spark, ["Printer jammed"]).withColumn("created", F.col("updated"))
+    tickets = spark.createDataFrame([(n, "Printer jammed", dt.datetime(2024, 2, n), True) for n in (1, 2)],
+                                    "ticket_id long, subject string, last_updated timestamp, posts boolean")
+    ranges = spark.createDataFrame([("ENG-1", 1, 1)], "issue_key string, min_id long, max_id long")
+    linked = correlate_tickets(tickets, some, ranges, spark.createDataFrame([], "ticket_id long, issue_key string"))
+    assert sorted(map(tuple, linked.collect())) == [(1, "ENG-1", False), (2, "ENG-1", False)]
+    assert "MapInArrow" not in linked._jdf.queryExecution().toString()
