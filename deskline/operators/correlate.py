@@ -50,42 +50,55 @@ LINK_SCHEMA = T.StructType([T.StructField("ticket_id", T.LongType()), T.StructFi
 class IssueRange(IdRange):
     """An issue as tickets look for it."""
 
-    __slots__ = ("created", "key", "refs", "tokens")
+    __slots__ = ("created", "key", "refs", "summary", "tokens")
 
-    def __init__(self, key: str, created: int, tokens: list[str], low: int, high: int, refs: list[int]):
+    def __init__(self, key: str, created: int, summary: str, low: int, high: int, refs: list[int]):
         super().__init__(low, high)
-        self.key, self.created, self.tokens, self.refs = key, created, frozenset(tokens), frozenset(refs)
+        self.key, self.created, self.summary, self.refs = key, created, summary, refs
+        self.tokens: frozenset[str] | None = None
+
+    def holds(self, terms: frozenset[str]) -> bool:
+        """Whether the summary has all ``terms``; it is taken apart when a ticket first asks."""
+        if self.tokens is None:
+            self.tokens = frozenset(self.summary.split())
+        return terms <= self.tokens
 
 
 def fold_blocks(band: int, project: str):
     """Links tickets to issues in one walk over sorted rows (see the module notes).
 
     Rows come block by block, each block's issues (``issue_key`` set) before its
-    tickets, and the tickets in feed order.
+    tickets, and the tickets in feed order.  ``terms`` and ``stokens`` are words
+    joined by spaces.
     """
+    names = ("block", "issue_key", "ticket_id", "at", "posts", "terms", "stokens", "min_id", "max_id", "refs")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, issues = None, RangeIndex(band)
         for batch in batches:
-            linked = []
-            for r in batch.to_pylist():
-                if r["block"] != block:
-                    block, issues = r["block"], RangeIndex(band)
-                if r["issue_key"] is not None:
-                    issues.add(IssueRange(r["issue_key"], r["at"], r["stokens"], r["min_id"], r["max_id"], r["refs"]))
+            tickets, keys, new = [], [], []
+            for home, key, ticket, at, posts, terms, summary, low, high, refs in zip(*(batch[c].to_pylist() for c in names)):
+                if home != block:
+                    block, issues = home, RangeIndex(band)
+                if key is not None:
+                    issues.add(IssueRange(key, at, summary, low, high, refs))
                     continue
-                ticket, terms = r["ticket_id"], frozenset(r["terms"])
-                near = list(issues.near(ticket))
-                hits = [x for x in near if terms and terms <= x.tokens] or [x for x in near if ticket in x.refs]
+                hits = near = list(issues.near(ticket))
+                if near:
+                    asked = frozenset(terms.split())
+                    hits = [x for x in near if asked and x.holds(asked)] or [x for x in near if ticket in x.refs]
                 if hits:
                     issue = min(hits, key=lambda x: (x.created, x.key))
-                    if r["posts"]:
+                    if posts:
                         issues.widen(issue, ticket)
                 else:
-                    issue = IssueRange(f"{project}-{ticket}", r["at"], r["stokens"], ticket, ticket, [])
+                    issue = IssueRange(f"{project}-{ticket}", at, summary, ticket, ticket, [])
                     issues.add(issue)
-                linked.append({"ticket_id": ticket, "issue_key": issue.key, "is_new": not hits})
-            yield pa.RecordBatch.from_pylist(linked, pa.schema([("ticket_id", pa.int64()), ("issue_key", pa.string()),
-                                                                ("is_new", pa.bool_())]))
+                tickets.append(ticket)
+                keys.append(issue.key)
+                new.append(not hits)
+            yield pa.record_batch([pa.array(tickets, pa.int64()), pa.array(keys, pa.string()), pa.array(new, pa.bool_())],
+                                  ["ticket_id", "issue_key", "is_new"])
     return run
 
 
@@ -192,9 +205,11 @@ def correlate_tickets(tickets: DataFrame, issues: DataFrame, ranges: DataFrame,
     opened = alone.select("ticket_id", F.concat(F.lit(settings.project + "-"), F.col("ticket_id").cast("string"))
                           .alias("issue_key"), F.lit(True).alias("is_new"))
     busy = t_blk.where((F.col("_nt") > 1) | (F.col("_ni") > 0))
-    rows = (busy.select("block", F.unix_micros("last_updated").alias("at"), "ticket_id", "posts", "terms", "stokens")
+    summary = F.array_join("stokens", " ").alias("stokens")
+    rows = (busy.select("block", F.unix_micros("last_updated").alias("at"), "ticket_id", "posts",
+                        F.array_join("terms", " ").alias("terms"), summary)
             .unionByName(i_blk.join(busy.select("block").distinct(), "block")
-                         .select("block", F.unix_micros("created").alias("at"), "issue_key", "stokens", "min_id", "max_id",
+                         .select("block", F.unix_micros("created").alias("at"), "issue_key", summary, "min_id", "max_id",
                                  "refs"), allowMissingColumns=True))
     # Issues have no ticket_id and so come first.
     in_order = rows.repartition("block").sortWithinPartitions("block", F.col("ticket_id").isNotNull(), "at", "ticket_id")

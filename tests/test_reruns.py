@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskline.functions.time import EPOCH
+from deskline.operators.history import extract_comment_headers
 from deskline.operators.replies import comment_tokens
 from deskline.plans import reply, sync, upkeep
 from deskline.plans.issue_jobs import TRIAGE_AS_OF
@@ -31,6 +32,16 @@ def test_sync_rerun_and_replay_add_nothing(spark, any_dir):
     assert state.stored("links").groupBy("ticket_id").count().where("count > 1").count() == 0
 
 
+def test_comment_headers_are_read_once(spark, small_dir):
+    state = DeskState(spark, small_dir, fresh_store(spark, "headers-test"), fixed_tables=True)
+    given = set(state.comment_headers().inputFiles())
+    sync.run_sync(state)
+    headers = state.comment_headers()
+    assert given < set(headers.inputFiles())  # only new comments were searched
+    whole = extract_comment_headers(state.comments()).select(headers.columns)
+    assert sorted(map(str, headers.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_reply_rerun_sends_nothing(spark, any_dir):
     state = DeskState(spark, any_dir, fresh_store(spark, "reply-test"))
     first = reply.run_reply(state)
