@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from deskline.llm.groups import map_groups
 from deskline.llm.scratch import ROW, numbered, stored
-from deskline.llm.tokens import WordEncoder, tokenizer_file
+from deskline.llm.tokens import GROUP_BYTES, WordEncoder, tokenizer_file
 from deskline.llm.words import CHUNK_BYTES, chunks, hash_words, small_batches
 
 VOCABULARY = 49408
@@ -397,9 +397,8 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
     encoder = WordEncoder(tokenizer)
     for batch in small_batches(batches, size=CHUNK_BYTES):
         texts = batch["text"].to_pylist()
-        for part in chunks(texts):
-            encoder.learn(texts[part])
-            ids = [np.frombuffer(encoder.encode(t), "<u4").astype(np.uint16).tobytes() for t in texts[part]]
+        for part in chunks(texts, GROUP_BYTES):
+            ids = [np.frombuffer(x, "<u4").astype(np.uint16).tobytes() for x in encoder.encode_all(texts[part])]
             n = len(ids)
             yield pa.record_batch([*(batch[c].slice(part.start, n) for c in ("row", "held_out", "key")), pa.array(ids, pa.binary())],
                                   ["row", "held_out", "key", "ids"])

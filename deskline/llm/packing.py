@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskline.llm.scratch import stored
-from deskline.llm.tokens import WordEncoder, tokenizer_file
+from deskline.llm.tokens import GROUP_BYTES, WordEncoder, tokenizer_file
 from deskline.llm.words import chunks
 
 CAPACITY = 4096
@@ -132,11 +132,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
                             ("length", pa.int64()), ("ids_crc32", pa.int64())])
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for part in chunks(texts):
-                encoder.learn(texts[part])
+            for part in chunks(texts, GROUP_BYTES):
                 rows = []
-                for doc_id, text in zip(ids[part], texts[part]):
-                    tokens = encoder.encode(text) + END_ID.to_bytes(4, "little")
+                for doc_id, encoded in zip(ids[part], encoder.encode_all(texts[part])):
+                    tokens = encoded + END_ID.to_bytes(4, "little")
                     for piece, at in enumerate(range(0, len(tokens), 4 * capacity)):
                         some = tokens[at:at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(some) // 4, zlib.crc32(some)))

@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import json
 import os
-import re
+from collections.abc import Sequence
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept between batches; the store is emptied when it is full.
 KEPT_WORDS = 400_000
+#: Texts are best encoded in groups of about so many bytes, whose words are in memory at once.
+GROUP_BYTES = 1 << 19
 #: New words are encoded in strings of so many, with a mark between them that has one id.
 JOINED = 64
 _MARK = "\x01"
 #: Python takes these as white space, the tokenizer does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -46,9 +48,8 @@ class WordEncoder:
         self.mark = np.uint32(self.tokenizer.encode(_MARK, add_special_tokens=False).ids[0])
         self.known: dict[str, bytes] = {}
 
-    def learn(self, texts: list[str | None]) -> None:
-        """Encode the words of ``texts`` that are new, all at once."""
-        words = {w for t in texts if t for w in t.split()}
+    def _learn(self, words: set[str]) -> None:
+        """Encode those of ``words`` that are new, all at once."""
         new = words.difference(self.known)
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
@@ -70,13 +71,11 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a missing text has none."""
-        if not text:
-            return b""
-        if _SEPARATORS.search(text):
-            return self._ids(text)
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn([text])
-            return b"".join(map(self.known.__getitem__, words))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each text, with new words encoded together and each text taken apart once."""
+        whole = [self._ids(t) if t and any(s in t for s in _SEPARATORS) else None for t in texts]
+        words = [t.split() if t and ids is None else () for t, ids in zip(texts, whole)]
+        self._learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, some)) if ids is None else ids for some, ids in zip(words, whole)]

@@ -93,12 +93,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size:
                 yield batch.slice(start, end - start)
 
 
-def chunks(texts: Iterable[str | None]) -> Iterator[slice]:
-    """Slices of a list of texts, each of about CHUNK_BYTES."""
+def chunks(texts: Iterable[str | None], most: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of a list of texts, each of about ``most`` bytes."""
     start = size = n = 0
     for n, text in enumerate(texts, 1):
         size += len(text or "") + 1
-        if size >= CHUNK_BYTES:
+        if size >= most:
             yield slice(start, n)
             start, size = n, 0
     if start < n:

@@ -112,6 +112,14 @@ def test_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_have_the_ids_of_single_texts():
+    # Made up: control characters that only some programs take as white space.
+    texts = ["New words, new\x1cwords", None, "", "words \x01 and\tNEW words\n", "\x1f", "caf\u00e9 words"]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    found = [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(tokenizer_file()).encode_all(texts)]
+    assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_sentence_pieces_equal_the_library_and_decode_back(docs, rows):
     model = tokenizer_file(name="piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)
