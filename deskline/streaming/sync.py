@@ -26,7 +26,7 @@ from deskline.streaming.runner import run_available
 def stream_sync_into(spark: SparkSession, tables_dir: str, store: Store, settings: Settings = DEFAULT) -> int:
     """Sync every feed file not yet processed into ``store``; returns the
     batch id that published the new mark."""
-    state = DeskState(spark, tables_dir, store)
+    state = DeskState(spark, tables_dir, store, fixed_tables=True)
     mark = state.mark(settings.feed)
     started = max(store.committed(refresh=True), default=0)
 
