@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from deskline.llm.groups import map_groups
 from deskline.llm.scratch import ROW, numbered, stored
-from deskline.llm.tokens import GROUP_BYTES, WordEncoder, tokenizer_file
+from deskline.llm.tokens import GROUP_BYTES, tokenizer_file, word_encoder
 from deskline.llm.words import CHUNK_BYTES, chunks, hash_words, small_batches
 
 VOCABULARY = 49408
@@ -394,7 +394,7 @@ def text_scores(ids: list[np.ndarray], vocabulary: Vocabulary, p: dict[str, np.n
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer)
+    encoder = word_encoder(tokenizer)
     for batch in small_batches(batches, size=CHUNK_BYTES):
         texts = batch["text"].to_pylist()
         for part in chunks(texts, GROUP_BYTES):

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskline.llm.scratch import stored
-from deskline.llm.tokens import GROUP_BYTES, WordEncoder, tokenizer_file
+from deskline.llm.tokens import GROUP_BYTES, tokenizer_file, word_encoder
 from deskline.llm.words import chunks
 
 CAPACITY = 4096
@@ -127,7 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     A null or empty text is one piece that holds END_ID only.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                             ("length", pa.int64()), ("ids_crc32", pa.int64())])
         for batch in batches:

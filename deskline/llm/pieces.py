@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from deskline.llm.tokens import KEPT_WORDS, tokenizer_file
+from deskline.llm.tokens import KEPT_PARTS, tokenizer_file
 from deskline.llm.words import chunks
 
 MARK = "▁"
@@ -62,7 +62,7 @@ class PieceCoder:
                 if best is None:
                     break
                 parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            if len(self.follows) > 4 * KEPT_WORDS:
+            if len(self.follows) > 4 * KEPT_PARTS:
                 self.follows.clear()
             self.follows[key] = parts == ([before, piece] if before else [piece])
         return self.follows[key]
@@ -81,7 +81,7 @@ class PieceCoder:
         """Solve the words of ``texts`` that are new, in trie order."""
         words = {w for t in texts if t for w in _WORDS.findall(MARK + t.replace(" ", MARK))}
         new = words.difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
+        if len(self.known) + len(new) > KEPT_PARTS:
             self.known.clear()
             new = words
         last, previous = [""], ""  # last[i]: the last piece of the first i characters

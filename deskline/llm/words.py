@@ -50,6 +50,14 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A hash of the bytes from each start up to its end.  With ``fold`` on, A-Z count as a-z."""
+    sums = np.concatenate((np.zeros(1, np.uint64),
+                           np.cumsum((_CODES if fold else _EXACT_CODES)[data] * _power("up", _BASE, len(data)), dtype=np.uint64)))
+    raw = (sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data))[starts]
+    return mix(raw + (ends - starts).astype(np.uint64))
+
+
 def hash_words(texts: list[str | None], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): the words of text i are ``hashes[bounds[i]:bounds[i + 1]]``.
 
@@ -65,10 +73,7 @@ def hash_words(texts: list[str | None], fold: bool = True) -> tuple[np.ndarray,
     bounds = np.concatenate(([0], np.searchsorted(starts, ends_of_texts))).astype(np.int64)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
-    sums = np.concatenate((np.zeros(1, np.uint64),
-                           np.cumsum((_CODES if fold else _EXACT_CODES)[joined] * _power("up", _BASE, len(joined)), dtype=np.uint64)))
-    raw = (sums[ends] - sums[starts]) * _power("down", _INVERSE, len(joined))[starts]
-    return mix(raw + (ends - starts).astype(np.uint64)), bounds
+    return hash_slices(joined, starts, ends, fold), bounds
 
 
 def hash_spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

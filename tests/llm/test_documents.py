@@ -120,6 +120,12 @@ def test_texts_encoded_together_have_the_ids_of_single_texts():
     assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_parts_of_words_are_encoded_once():
+    encoder = WordEncoder(tokenizer_file())
+    encoder.encode_all(["Word word, (word) WORD! caf\u00e91", "word 1 caf\u00c9,"])
+    assert len(encoder.known.hashes) == len({"word", ",", "(", ")", "!", "caf\u00e9", "caf\u00c9", "1"})
+
+
 def test_sentence_pieces_equal_the_library_and_decode_back(docs, rows):
     model = tokenizer_file(name="piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)
