@@ -6,11 +6,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskline.llm.scratch import stored
 
+#: Links of a graph that a task takes, and the tasks at least; small graphs would lose their time in tasks without rows.
+TASK_LINKS, LEAST_TASKS = 500_000, 8
+
 
 def in_tiles(rows: DataFrame, group: str, row_id: str, size: int) -> DataFrame:
     """``rows`` dealt out so that any two rows of a group meet, in tiles of at most about ``2 * size`` rows.
@@ -63,18 +66,16 @@ def components(links: DataFrame) -> DataFrame:
     stars are left.  Rounds grow with the logarithm of a component's size, and
     no component is ever gathered in one place.
     """
-    pairs = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
-    before = None
+    pairs = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
+    tasks = max(LEAST_TASKS, pairs.count() // TASK_LINKS)  # links never get more
     while True:
-        state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if state == before or not state[0]:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = state
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        pairs = stored(smaller.unionByName(low.withColumnRenamed("low", "b")).distinct(), "links")
+        low, high = F.min("b"), F.max("b")
+        nodes = stored(both.groupBy("a").agg(F.least("a", low).alias("low"), ((low < F.col("a")) & (low < high)).alias("between"))
+                       .coalesce(tasks), "nodes")
+        if nodes.where("between").isEmpty():  # a leaf of a star has one neighbour, its centre only larger ones
+            return nodes.select(F.col("a").alias("node"), F.col("low").alias("component"))
+        larger = (both.where("b > a").join(nodes, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                  .repartition("a").distinct().withColumn("low", F.min("b").over(Window.partitionBy("a"))))
+        moved = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
+        pairs = stored(larger.select(moved.alias("a"), F.col("low").alias("b")).coalesce(tasks), "links")

@@ -254,7 +254,7 @@ def near_groups(rows: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     labelled = members.join(known, members["row"] == known["node"], "left").select(
         "bucket", "row", "sketch", F.coalesce("component", "row").alias("component"))
     more_links = _across_components(labelled, docs, threshold, limits)
-    reached = components(first_links.unionByName(more_links))
+    reached = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more_links))
 
     reached = stored(classes.join(reached, classes["row"] == reached["node"], "left").select(
         *same_set, "first", F.coalesce("component", "row").alias("component")), "reached")
