@@ -126,6 +126,14 @@ def test_parts_of_words_are_encoded_once():
     assert len(encoder.known.hashes) == len({"word", ",", "(", ")", "!", "caf\u00e9", "caf\u00c9", "1"})
 
 
+def test_sentence_pieces_are_solved_once_for_each_part():
+    coder = pieces.PieceCoder(tokenizer_file(name="piece_bpe_32k.model"))
+    first = coder.encode_all(["some words\n", None, "", "\u2581 words\n\nsome"])
+    known = len(coder.known.hashes)
+    assert coder.encode_all(["some words\n", None, "", "\u2581 words\n\nsome"]) == first
+    assert len(coder.known.hashes) == known == len({" some", " words", "\n", "   words", "some"})
+
+
 def test_sentence_pieces_equal_the_library_and_decode_back(docs, rows):
     model = tokenizer_file(name="piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)
